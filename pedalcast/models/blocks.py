@@ -46,25 +46,26 @@ class Problem(NamedTuple):
         return self.encoding.matrix(table), table[self.encoding.target].to_numpy(), (~held).sum()
 
 
-BuildBlock = Callable[[pa.Table, Problem], Any]
+# Per group, what turns a table of its rows into a block.
+Builders = Mapping[Hashable, Callable[[pa.Table], Any]]
 
 
 class TaskBlocks:
-    """The rows of one small group, inside the task that fits it. Keys number the problems."""
+    """The rows of one small group, inside the task that fits it."""
 
     exchanges = False
 
-    def __init__(self, table: pa.Table, problems: Sequence[Problem], build: BuildBlock):
-        self._blocks = [build(table, problem) for problem in problems]
+    def __init__(self, table: pa.Table, builders: Builders):
+        self._blocks = {group: build(table) for group, build in builders.items()}
 
-    def total(self, measure: Callable, asked: Mapping[int, Any], n_values: int) -> dict:
-        """``measure(block, asked[key])`` for each key."""
-        return {key: measure(self._blocks[key], question) for key, question in asked.items()}
+    def total(self, measure: Callable, asked: Mapping, n_values: int) -> dict:
+        """``measure(block, asked[group])``."""
+        return {group: measure(self._blocks[group], question) for group, question in asked.items()}
 
-    def update(self, change: Callable, given: Mapping[int, Any]) -> None:
-        """Apply ``change(block, given[key])`` for each key."""
-        for key, argument in given.items():
-            change(self._blocks[key], argument)
+    def update(self, change: Callable, given: Mapping) -> None:
+        """Apply ``change(block, given[group])``."""
+        for group, argument in given.items():
+            change(self._blocks[group], argument)
 
     def close(self) -> None:
         """Free the blocks."""
@@ -72,19 +73,18 @@ class TaskBlocks:
 
 
 class ClusterBlocks:
-    """The rows of groups of any size, cached across the executors. Keys number the problems.
+    """The rows of groups of any size, cached across the executors.
 
     Lost blocks are rebuilt from their lineage, which a reliable checkpoint cuts at intervals.
     """
 
     exchanges = True
 
-    def __init__(self, rows: DataFrame, problems: Sequence[Problem], build: BuildBlock):
+    def __init__(self, rows: DataFrame, builders: Builders):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group, table in _group_tables(batches):
-                for key, problem in enumerate(problems):
-                    if problem.group == group:
-                        yield pa.record_batch({"block": [pickle.dumps((key, build(table, problem)))]})
+                if group in builders:
+                    yield pa.record_batch({"block": [pickle.dumps((group, builders[group](table)))]})
 
         self._spark = rows.sparkSession
         enable_checkpoints(self._spark)
@@ -94,15 +94,16 @@ class ClusterBlocks:
         self._checkpoint: str | None = None
         self._n_updates = 0
 
-    def total(self, measure: Callable, asked: Mapping[int, Any], n_values: int) -> dict:
-        """The sum of ``measure(block, asked[key])`` over each key's blocks, in one Spark job.
+    def total(self, measure: Callable, asked: Mapping, n_values: int) -> dict:
+        """The sum of ``measure(block, asked[group])`` over each group's blocks, in one Spark job.
 
         ``n_values`` is the size of all answers together. If one set of them per partition is too
         much to collect, the executors add them up in two steps first.
         """
 
-        def partial_sums(blocks: Iterable[tuple[int, Any]]) -> Iterable[tuple[int, np.ndarray]]:
-            return _add_up((k, measure(block, asked[k])) for k, block in blocks if k in asked).items()
+        def partial_sums(blocks: Iterable[tuple]) -> Iterable[tuple]:
+            wanted = ((group, block) for group, block in blocks if group in asked)
+            return _add_up((group, measure(block, asked[group])) for group, block in wanted).items()
 
         partials = self._blocks.mapPartitions(partial_sums)
         n_partitions = partials.getNumPartitions()
@@ -112,13 +113,13 @@ class ClusterBlocks:
         self._release_outdated()
         return sums
 
-    def update(self, change: Callable, given: Mapping[int, Any]) -> None:
-        """Apply ``change(block, given[key])`` to each key's blocks, as part of the next job."""
+    def update(self, change: Callable, given: Mapping) -> None:
+        """Apply ``change(block, given[group])`` to each group's blocks, as part of the next job."""
 
-        def apply(keyed: tuple[int, Any]) -> tuple[int, Any]:
-            key, block = keyed
-            if key in given:
-                change(block, given[key])
+        def apply(keyed: tuple) -> tuple:
+            group, block = keyed
+            if group in given:
+                change(block, given[group])
             return keyed
 
         self._outdated.append(self._blocks)
@@ -146,14 +147,14 @@ class ClusterBlocks:
 
 
 Blocks = TaskBlocks | ClusterBlocks
-OpenBlocks = Callable[[Sequence[Problem], BuildBlock], Blocks]
+OpenBlocks = Callable[[Builders], Blocks]
 
 
 def _persist(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _add_up(pairs: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+def _add_up(pairs: Iterable[tuple[Hashable, np.ndarray]]) -> dict[Hashable, np.ndarray]:
     sums = {}
     for key, value in pairs:
         sums[key] = sums[key] + value if key in sums else value
@@ -192,4 +193,4 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Hashable, pa
         runs = pc.run_end_encode(batch[GROUP])
         bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
         for group, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
-            yield group, batch.slice(start, end - start)
+            yield group, batch.take(np.arange(start, end))

@@ -12,10 +12,9 @@ which run the same method and give the same models:
 import functools
 import itertools
 import math
-from abc import ABC, abstractmethod
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import ClassVar
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,88 +25,22 @@ from pyspark.sql.types import StructType
 
 from pedalcast.errors import FitError
 from pedalcast.features.encoding import Encoding, learn_statistics
-from pedalcast.features.spec import Design, FeatureSpec
+from pedalcast.features.spec import Design
 from pedalcast.features.statistics import holdout_folds
-from pedalcast.functions.tweedie import DEFAULT_POWER
-from pedalcast.models.blocks import (
-    BLOCK_ROWS,
-    GROUP,
-    ClusterBlocks,
-    OpenBlocks,
-    Problem,
-    TaskBlocks,
-)
-from pedalcast.models.loss import check_fit_power
-from pedalcast.models.settings import Settings
-from pedalcast.operators.skew import BROADCAST_ROWS
+from pedalcast.models.blocks import GROUP, ClusterBlocks, OpenBlocks, Problem, TaskBlocks
+from pedalcast.models.learner import Learner
+from pedalcast.operators.skew import attach_summary
 from pedalcast.operators.splits import FOLD
-from pedalcast.runtime import cached, materialise, ship_package, spread
+from pedalcast.runtime import cached, localise, materialise, ship_package, spread
 from pedalcast.schema import require_columns
 
-TASK_ROWS = 500_000
-TASKS_PER_CORE = 8
-BLOCKS_PER_PARTITION = 16
+TASKS_PER_CORE = 2
+PARTITIONS_PER_CORE = 8
+# A row counts once for every fold and portion of candidates that is fitted on it.
+ROWS_PER_PARTITION = 2_000_000
 
-_RESULT_COLUMNS = """
-    fold int, candidate int, fit_deviance double, held_deviance double,
-    fit_baseline double, held_baseline double, model string"""
-
-
-@dataclass(frozen=True)
-class Learner(ABC):
-    """A fitting method with the candidate settings to try, which are numbered from 1."""
-
-    candidates: tuple[Settings, ...]
-    power: float = DEFAULT_POWER
-    spec: FeatureSpec = field(default_factory=FeatureSpec)
-    keep_models: bool = False
-    task_rows: int = TASK_ROWS
-
-    result_columns: ClassVar[str]
-    needs_few_passes: ClassVar[bool]
-
-    def __post_init__(self) -> None:
-        check_fit_power(self.power)
-        if not self.candidates:
-            raise ValueError("at least one candidate is needed")
-
-    @property
-    def numbered(self) -> dict[int, Settings]:
-        """The candidates by number."""
-        return dict(enumerate(self.candidates, 1))
-
-    def portions(self) -> list[list[int]]:
-        """The smallest sets of candidates that are worth a task each, the costliest first."""
-        return [list(self.numbered)]
-
-    @abstractmethod
-    def design(self, frame: DataFrame) -> Design:
-        """The features that this method takes from ``frame``."""
-
-    @abstractmethod
-    def problems_per_wave(self) -> int:
-        """How many problems can be fitted together in a bounded amount of memory."""
-
-    @abstractmethod
-    def fit(self, problems: Sequence[Problem], open_blocks: OpenBlocks) -> Iterator[dict]:
-        """One :func:`fit_result` per problem and candidate."""
-
-
-def fit_result(
-    problem: Problem, candidate: int, baseline: Sequence[float], final: Sequence[float]
-) -> dict:
-    """A result row from two triples: deviance summed over fitted rows, the same over held-out
-    rows, and the number of those. The baseline predicts the fitted rows' mean."""
-    n_fit, n_held = problem.encoding.n_rows, final[2]
-    return {
-        GROUP: problem.group,
-        FOLD: problem.fold,
-        "candidate": candidate,
-        "fit_deviance": final[0] / n_fit,
-        "fit_baseline": baseline[0] / n_fit,
-        "held_deviance": final[1] / n_held if n_held else None,
-        "held_baseline": baseline[1] / n_held if n_held else None,
-    }
+_RESULT_COLUMNS = """fold int, candidate int, n_fit bigint, n_held bigint, fit_deviance double,
+    held_deviance double, fit_baseline double, held_baseline double, model string"""
 
 
 def fit_models(
@@ -125,28 +58,22 @@ def fit_models(
     positive target there is no model, and the row holds only its counts. ``choices`` (``by`` and
     ``candidate``) restricts each group to its own candidate, or to none if it has no row there.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
+    ship_package(rows.sparkSession)
     require_columns(rows, [FOLD, by] if by else [FOLD])
     design = learner.design(rows)
     group = F.col(by) if by else F.lit(0)
     with cached(rows.select(group.alias(GROUP), FOLD, *design.columns())) as inputs:
-        wanted = _fold_sizes(inputs, n_folds)
+        statistics = learn_statistics(inputs, design, n_folds, [GROUP])
+        orders = _fold_sizes(inputs, n_folds).join(statistics, [GROUP, FOLD], "left")
         if choices is None:
-            wanted = wanted.withColumn("candidates", F.lit(list(learner.numbered)))
+            orders = orders.withColumn("candidates", F.lit(list(learner.numbered)))
         else:
-            chosen = choices.select(F.col(by).alias(GROUP), F.col("candidate").alias("candidates"))
-            wanted = wanted.join(chosen, GROUP, "left").withColumn("candidates", F.array("candidates"))
-        wanted = materialise(
-            wanted.join(learn_statistics(inputs, design, n_folds, [GROUP]), [GROUP, FOLD], "left")
-        )
-        task_rows = 0 if learner.needs_few_passes and not by else learner.task_rows
-        fits = _Fits(inputs, wanted, learner, design, n_folds).run(task_rows)
-        results = materialise(
-            wanted.select(GROUP, FOLD, F.explode("candidates").alias("candidate"), "n_fit", "n_held")
-            .join(fits, [GROUP, FOLD, "candidate"], "left")
-        )
-    return results.withColumnRenamed(GROUP, by) if by else results.drop(GROUP)
+            orders = orders.join(choices.select(group.alias(GROUP), "candidate"), GROUP, "left")
+            orders = orders.withColumn("candidates", F.array("candidate")).drop("candidate")
+        routes = _Routes(inputs, learner, design, n_folds)
+        if by is None:
+            return routes.fit_whole_table(orders).drop(GROUP)
+        return routes.fit_groups(materialise(orders)).withColumnRenamed(GROUP, by)
 
 
 def fit_holdout(samples: DataFrame, learner: Learner) -> DataFrame:
@@ -155,8 +82,9 @@ def fit_holdout(samples: DataFrame, learner: Learner) -> DataFrame:
 
 
 def require_models(fits: DataFrame) -> DataFrame:
-    """Stop unless every fit gave a model."""
-    if not fits.agg(F.bool_and(F.col("fit_deviance").isNotNull())).first()[0]:
+    """Stop unless every fit of an ungrouped table gave a model."""
+    deviances = [row[0] for row in fits.select("fit_deviance").collect()]
+    if not deviances or None in deviances:
         raise FitError("a model needs at least one training row with a positive count")
     return fits
 
@@ -167,120 +95,123 @@ def _fold_sizes(inputs: DataFrame, n_folds: int) -> DataFrame:
         inputs.groupBy(GROUP)
         .agg(F.count("*").alias("size"), held.alias("held"))
         .select(GROUP, "size", F.posexplode("held").alias(FOLD, "n_held"))
-        .withColumn("n_fit", F.col("size") - F.col("n_held"))
     )
 
 
 @dataclass(frozen=True)
-class _Fits:
-    """The two routes. ``wanted`` has one row per group and fold, with its size and statistics."""
+class _Routes:
+    """Fills *orders*: rows with a group, its size, a fold, its statistics and its candidates."""
 
     inputs: DataFrame
-    wanted: DataFrame
     learner: Learner
     design: Design
     n_folds: int
 
-    def run(self, task_rows: int) -> DataFrame:
-        size = F.col("size")
-        groups = self.wanted.where(F.col(FOLD) == 0)
-        n_null, n_small, small_rows, n_large = groups.agg(
+    def fit_whole_table(self, orders: DataFrame) -> DataFrame:
+        orders = localise(orders)
+        listed = orders.collect()
+        size = listed[0]["size"] if listed else 0
+        if 0 < size <= self.learner.task_rows and not self.learner.needs_few_passes:
+            return localise(self._in_tasks(orders, 1, size))
+        return self._on_cluster(listed, spread(self.inputs))
+
+    def fit_groups(self, orders: DataFrame) -> DataFrame:
+        is_small = F.col("size") <= self.learner.task_rows
+        groups = orders.where(F.col(FOLD) == 0).select(GROUP, "size")
+        n_nameless, n_small, small_rows = groups.agg(
             F.count_if(F.col(GROUP).isNull()),
-            F.count_if(size <= task_rows),
-            F.sum(F.when(size <= task_rows, size)),
-            F.count_if(size > task_rows),
+            F.count_if(is_small),
+            F.zeroifnull(F.sum(F.when(is_small, F.col("size")))),
         ).first()
-        if n_null:
+        if n_nameless:
             raise FitError("rows without a group cannot be fitted by group")
-        large = groups.where(size > task_rows).select(GROUP, "size")
-        fits = self._on_cluster(large, whole_table=n_small + n_large == 1) if n_large else []
-        if n_small:
-            large = F.broadcast(large) if n_large <= BROADCAST_ROWS else large
-            small = self.inputs.join(large, GROUP, "anti") if n_large else self.inputs
-            wanted = self.wanted.where(size <= task_rows)
-            fits.append(self._in_tasks(small, wanted, n_small, small_rows))
-        return functools.reduce(DataFrame.unionByName, fits or [self._frame([])])
-
-    @functools.cached_property
-    def schema(self) -> StructType:
-        results = StructType.fromDDL(f"{_RESULT_COLUMNS}, {self.learner.result_columns}")
-        return StructType([self.inputs.schema[GROUP], *results]).toNullable()
-
-    @property
-    def cores(self) -> int:
-        return self.inputs.sparkSession.sparkContext.defaultParallelism
-
-    def _in_tasks(
-        self, rows: DataFrame, wanted: DataFrame, n_groups: int, n_rows: int
-    ) -> DataFrame:
-        """Send each small group to one task per fold, or to more while cores would idle."""
-        portions = self.learner.portions()
-        n_tasks = n_groups * self.n_folds
-        n_shares = min(len(portions), math.ceil(TASKS_PER_CORE * self.cores / n_tasks))
-        shares = [set(itertools.chain(*portions[k::n_shares])) for k in range(n_shares)]
-        share = F.explode(F.lit(list(range(n_shares))))
-        keys = ["_share", GROUP, "_held_fold"]
-        copies = rows.withColumn("_held_fold", F.explode(F.lit(list(range(self.n_folds)))))
-        # The statistics travel as one more row of the group, not as a column of all its rows.
-        headers = wanted.select(
-            GROUP, FOLD, F.col(FOLD).alias("_held_fold"), "candidates", "statistics"
-        )
+        fits = [materialise(self._in_tasks(orders.where(is_small), n_small, small_rows))]
+        per_wave = max(1, self.learner.problems_per_wave() // self.n_folds)
+        for wave in itertools.batched(groups.where(~is_small).toLocalIterator(), per_wave):
+            sizes = dict(wave)
+            listed = orders.where(F.col(GROUP).isin(*sizes)).collect()
+            fits.append(materialise(self._on_cluster(listed, self._dealt(sizes))))
+        return functools.reduce(DataFrame.union, fits)
+
+    def _in_tasks(self, orders: DataFrame, n_groups: int, n_rows: int) -> DataFrame:
+        """Send each group to one task. A group with much of the work is copied to several, which
+        share out its folds and candidates; the largest groups start first."""
+        learner, design, schema = self.learner, self.design, self._schema
+        units = list(itertools.product(learner.portions(), range(self.n_folds)))
+        rows_per_share = min(n_rows / (TASKS_PER_CORE * self._cores), ROWS_PER_PARTITION / len(units))
+        n_shares = F.least(F.ceil(F.col("size") / max(rows_per_share, 1)), F.lit(len(units)))
+
+        def fit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+            share, n_shares = key[-2].as_py(), key[-1].as_py()
+            mine = defaultdict(set)
+            for portion, fold in units[share::n_shares]:
+                mine[fold].update(portion)
+            is_order = pc.is_valid(table["_order"])
+            listed = table.filter(is_order)["_order"].to_pylist()
+            for order in listed:
+                wanted = mine[order[FOLD]] if share else {None, *mine[order[FOLD]]}
+                order["candidates"] = [number for number in order["candidates"] if number in wanted]
+            open_blocks = functools.partial(TaskBlocks, table.filter(pc.invert(is_order)))
+            return _fill(listed, learner, design, open_blocks, schema)
+
+        sizes = orders.where(F.col(FOLD) == 0).select(GROUP, "size")
+        rows = attach_summary(self.inputs, sizes, [GROUP], n_keys=n_groups)
+        # An order travels as one more row of its group, not as a column of all its rows.
+        travelling = orders.select(GROUP, "size", F.struct("*").alias("_order"))
         n_partitions = max(
-            min(2 * n_tasks * n_shares - 1, 2 * TASKS_PER_CORE * self.cores),
-            math.ceil(n_rows * self.n_folds * n_shares / TASK_ROWS),
+            min(2 * n_groups * len(units) - 1, PARTITIONS_PER_CORE * self._cores),
+            math.ceil(n_rows * len(units) / ROWS_PER_PARTITION),
         )
-        learner, design, arrow_schema = self.learner, self.design, to_arrow_schema(self.schema)
-
-        def fit(table: pa.Table) -> pa.Table:
-            is_header = pc.is_valid(table["candidates"])
-            header = table.filter(is_header).to_pylist()
-            problems = _problems(header, design, shares[header[0]["_share"]])
-            open_blocks = functools.partial(TaskBlocks, table.filter(pc.invert(is_header)))
-            return pa.Table.from_pylist(list(learner.fit(problems, open_blocks)), arrow_schema)
-
         return (
-            copies.unionByName(headers, allowMissingColumns=True)
-            .withColumn("_share", share)
-            .repartitionByRange(n_partitions, *keys)
-            .groupBy(*keys)
-            .applyInArrow(fit, self.schema)
+            rows.unionByName(travelling, allowMissingColumns=True)
+            .withColumn("_n_shares", n_shares)
+            .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_n_shares") - 1)))
+            .repartitionByRange(max(n_partitions, 1), F.desc("size"), GROUP, "_share")
+            .groupBy("size", GROUP, "_share", "_n_shares")
+            .applyInArrow(fit, schema)
         )
 
-    def _on_cluster(self, groups: DataFrame, whole_table: bool) -> list[DataFrame]:
-        """Fit the large groups wave by wave, each spread evenly over the executors."""
-        per_wave = max(1, self.learner.problems_per_wave() // self.n_folds)
-        fits = []
-        for wave in itertools.batched(groups.toLocalIterator(), per_wave):
-            sizes = dict(wave)
-            wanted = self.wanted.where(F.col(GROUP).isin(*sizes)).collect()
-            problems = _problems(wanted, self.design, self.learner.numbered)
-            rows = spread(self.inputs) if whole_table else self._dealt(sizes)
-            open_blocks = functools.partial(ClusterBlocks, rows)
-            fits.append(self._frame(self.learner.fit(problems, open_blocks)))
-        return fits
+    def _on_cluster(self, orders: Iterable[Mapping], rows: DataFrame) -> DataFrame:
+        open_blocks = functools.partial(ClusterBlocks, rows)
+        fits = _fill(orders, self.learner, self.design, open_blocks, self._schema)
+        return rows.sparkSession.createDataFrame(fits, self._schema)
 
     def _dealt(self, sizes: Mapping[Hashable, int]) -> DataFrame:
-        n_partitions = max(self.cores, sum(sizes.values()) // (BLOCKS_PER_PARTITION * BLOCK_ROWS))
+        """The groups' rows in equal partitions, a large group filling many of them."""
+        n_partitions = max(self._cores, sum(sizes.values()) * self.n_folds // ROWS_PER_PARTITION)
         return (
             self.inputs.where(F.col(GROUP).isin(*sizes))
             .repartitionByRange(n_partitions, GROUP, F.hash(*self.inputs.columns))
             .sortWithinPartitions(GROUP)
         )
 
-    def _frame(self, results: Iterable[dict]) -> DataFrame:
-        table = pa.Table.from_pylist(list(results), to_arrow_schema(self.schema))
-        return self.inputs.sparkSession.createDataFrame(table, self.schema)
+    @functools.cached_property
+    def _schema(self) -> StructType:
+        results = StructType.fromDDL(f"{_RESULT_COLUMNS}, {self.learner.result_columns}")
+        return StructType([self.inputs.schema[GROUP], *results]).toNullable()
 
+    @property
+    def _cores(self) -> int:
+        return self.inputs.sparkSession.sparkContext.defaultParallelism
 
-def _problems(wanted: Iterable[Mapping], design: Design, share: Iterable[int]) -> list[Problem]:
-    """The problems that have candidates in ``share`` and something to fit them on."""
-    problems = [
-        Problem(
-            row[GROUP],
-            row[FOLD],
-            tuple(number for number in row["candidates"] if number in share),
-            Encoding.from_statistics(design, row["statistics"] or "[]"),
-        )
-        for row in wanted
-    ]
-    return [problem for problem in problems if problem.candidates and problem.encoding.mean_target]
+
+def _fill(
+    orders: Iterable[Mapping],
+    learner: Learner,
+    design: Design,
+    open_blocks: OpenBlocks,
+    schema: StructType,
+) -> pa.Table:
+    """One result per order and candidate; only the counts where there is nothing to fit."""
+    results, problems = {}, []
+    for order in orders:
+        group, fold, n_held = order[GROUP], order[FOLD], order["n_held"]
+        for number in order["candidates"]:
+            counts = {"n_fit": order["size"] - n_held, "n_held": n_held}
+            results[group, fold, number] = {GROUP: group, FOLD: fold, "candidate": number} | counts
+        encoding = Encoding.from_statistics(design, order["statistics"] or "[]")
+        if (candidates := tuple(filter(None, order["candidates"]))) and encoding.mean_target:
+            problems.append(Problem(group, fold, candidates, encoding))
+    for fitted in learner.fit(problems, open_blocks):
+        results[fitted[GROUP], fitted[FOLD], fitted["candidate"]] |= fitted
+    return pa.Table.from_pylist(list(results.values()), to_arrow_schema(schema))

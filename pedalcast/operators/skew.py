@@ -24,15 +24,20 @@ def attach_summary(
     summary: DataFrame,
     keys: Sequence[str],
     *,
+    n_keys: int | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Put each key's one-row summary beside its rows. Null is a key like any other.
 
     A short summary is broadcast, so the rows stay where they are. A long one is joined with a
-    salt that deals each key's rows over many tasks.
+    salt that deals each key's rows over many tasks. The summary is counted unless the caller
+    has counted it already and passes ``n_keys``.
     """
-    summary = materialise(summary.withColumnsRenamed({key: f"_of_{key}" for key in keys}))
-    if summary.count() <= broadcast_rows:
+    summary = summary.withColumnsRenamed({key: f"_of_{key}" for key in keys})
+    if n_keys is None:
+        summary = materialise(summary)
+        n_keys = summary.count()
+    if n_keys <= broadcast_rows:
         summary = F.broadcast(summary)
     else:
         rows = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))

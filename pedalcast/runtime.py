@@ -147,6 +147,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def localise(frame: DataFrame) -> DataFrame:
+    """Compute a table whose size follows from settings, not from data, and hold it in the plan."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext
