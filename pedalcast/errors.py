@@ -3,7 +3,11 @@
 from collections.abc import Iterable
 
 
-class MissingColumnsError(KeyError):
+class JobError(Exception):
+    """The input or the settings are at fault, not the code."""
+
+
+class MissingColumnsError(JobError, KeyError):
     """A table lacks columns that the operation needs."""
 
     def __init__(self, columns: Iterable[str]):
@@ -14,17 +18,17 @@ class MissingColumnsError(KeyError):
         return f"missing columns: {', '.join(self.columns)}"
 
 
-class DataRuleError(ValueError):
+class DataRuleError(JobError, ValueError):
     """Rows break a data rule, and the caller asked for a stop rather than a quarantine."""
 
 
-class SettingsError(ValueError):
+class SettingsError(JobError, ValueError):
     """Model settings are absent, unreadable or out of range."""
 
 
-class SizeLimitError(ValueError):
+class SizeLimitError(JobError, ValueError):
     """Something that has to be small, such as a model or its vocabulary, is not."""
 
 
-class FitError(RuntimeError):
+class FitError(JobError, RuntimeError):
     """A model could not be fitted, or its fit did not converge."""

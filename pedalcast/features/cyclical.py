@@ -1,6 +1,5 @@
 """Periodic columns as points on a circle, so that hour 23 lies next to hour 0."""
 
-import math
 from collections.abc import Mapping, Sequence
 from numbers import Real
 
@@ -8,16 +7,9 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.values import column, snap_to_zero
+from pedalcast.functions.values import WAVES, column, snap_to_zero, wave
 from pedalcast.schema import require_columns, text_columns
 
-WAVES = {"sin": F.sin, "cos": F.cos}
-
-
-def wave(value: Column, period: float, kind: str) -> Column:
-    """The sine or cosine of ``2 * pi * value / period``."""
-    return snap_to_zero(WAVES[kind](2 * math.pi * value / float(period)))
-
 
 class CyclicalEncoder(Estimator):
     """Adds ``<column>_sin`` and ``<column>_cos`` for each column, given its period.
@@ -65,7 +57,7 @@ class CyclicalEncoderModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         _check_input(dataset, list(self.periods))
         waves = {
-            f"{name}_{kind}": wave(_as_number(dataset, name), period, kind)
+            f"{name}_{kind}": snap_to_zero(wave(_as_number(dataset, name), period, kind))
             for name, period in self.periods.items()
             for kind in WAVES
         }

@@ -15,6 +15,7 @@ from pedalcast.features.spec import Design, Feature
 from pedalcast.features.statistics import holdout_folds, level_statistics, numeric_statistics
 from pedalcast.functions.values import ROUNDING_NOISE, column, snap_to_zero
 from pedalcast.operators.splits import FOLD, sample_rows
+from pedalcast.runtime import computed_once
 from pedalcast.schema import TRAIN, require_columns
 from pedalcast.sources import files
 
@@ -36,7 +37,9 @@ class Term:
         """The filled and scaled feature for a value of its source."""
         if self.fill is None:
             return F.lit(0.0)
-        return (F.coalesce(self.feature.of(value), F.lit(self.fill)) - self.center) / self.spread
+        filled = F.nvl(self.feature.of(value), F.lit(self.fill))
+        scaled = (self.center, self.spread) != (0, 1)
+        return (filled - self.center) / self.spread if scaled else filled
 
     @classmethod
     def from_dict(cls, saved: dict) -> "Term":
@@ -73,15 +76,18 @@ class Encoding:
             terms += _level_terms(name, {e["level"]: e["n"] for e in entries if e["feature"] == name})
         return cls(tuple(terms), design.target, target.get("n_present", 0), target.get("mean", 0.0))
 
-    def columns(self) -> dict[str, Column]:
-        """Each term by its feature's name, as an expression over the input columns."""
-        return {t.feature.name: snap_to_zero(t.of(column(t.feature.source))) for t in self.terms}
+    @property
+    def names(self) -> list[str]:
+        """The terms' names, in order."""
+        return [term.feature.name for term in self.terms]
 
     def transform(self, frame: DataFrame, output: str = "features") -> DataFrame:
         """Add all terms as one array. They cannot be columns, since two levels may differ only
         in case and Spark's column names do not."""
         require_columns(frame, [term.feature.source for term in self.terms])
-        return frame.withColumn(output, F.array(*self.columns().values()))
+        terms = {f"_term_{k}": t.of(column(t.feature.source)) for k, t in enumerate(self.terms)}
+        encoded = F.array(*[snap_to_zero(F.col(name)) for name in terms])
+        return computed_once(frame, terms).withColumn(output, encoded).drop(*terms)
 
     def indicator_name(self, source: str) -> Column:
         """The name of the indicator that a row's value of ``source`` sets, or null."""
@@ -103,6 +109,7 @@ class Encoding:
                 values = pc.equal(table[feature.source], feature.level).cast(pa.float64())
             if term.fill is not None:
                 row[:] = (values.fill_null(term.fill).to_numpy() - term.center) / term.spread
+            if not term.cuts:
                 row[np.abs(row) < ROUNDING_NOISE] = 0.0
         return matrix
 

@@ -5,8 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 
-from pedalcast.features.cyclical import WAVES, wave
-from pedalcast.functions.values import column, finite
+from pedalcast.functions.values import WAVES, column, finite, wave
 from pedalcast.schema import COUNT, numeric_columns, require_columns
 
 # The length of each calendar cycle.

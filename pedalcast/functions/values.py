@@ -11,6 +11,7 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 ROUNDING_NOISE = 1e-12
+WAVES = {"sin": F.sin, "cos": F.cos}
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
@@ -22,8 +23,8 @@ def column(name: str) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """``value``, or null where it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when((value > -math.inf) & (value < math.inf), value)
+    """``value``, or null where it is NaN or infinite: the only numbers that 0 does not cancel."""
+    return F.when(value * 0.0 == 0, value)
 
 
 def positive(value: Column) -> Column:
@@ -41,6 +42,11 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) < ROUNDING_NOISE, 0.0).otherwise(value)
 
 
+def wave(value: Column, period: float, kind: str) -> Column:
+    """The sine or cosine of ``2 * pi * value / period``."""
+    return WAVES[kind](2 * math.pi * value / float(period))
+
+
 def strip(text: Column) -> Column:
     """Remove leading and trailing Unicode white space; ``trim`` alone only knows spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

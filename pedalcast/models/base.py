@@ -1,11 +1,10 @@
 """What every demand model can do, whether it was just fitted or read from storage."""
 
 import json
-from abc import abstractmethod
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +16,12 @@ PREDICTED = "predicted"
 DONATED = "_donated_"
 
 
-class DemandModel(Model):
-    """``transform`` adds ``predicted`` to processed rows, in a batch or a stream. An input that
-    the table lacks counts as missing, so a prediction is never null."""
+class DemandModel(ABC):
+    """An input that a table lacks counts as missing, so a prediction is never null."""
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(PREDICTED, self.prediction(dataset))
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Add ``predicted`` to processed rows, in a batch or a stream."""
+        return frame.withColumn(PREDICTED, self.prediction(frame))
 
     @abstractmethod
     def prediction(self, frame: DataFrame) -> Column:

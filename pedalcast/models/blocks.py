@@ -10,7 +10,7 @@ starts thousands of small jobs over the same data, and has no use for planning e
 import itertools
 import operator
 import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from typing import Any, NamedTuple
 
 import numpy as np

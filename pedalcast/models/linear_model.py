@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pedalcast.features.encoding import Term
 from pedalcast.features.spec import Feature
 from pedalcast.models.base import DONATED, DemandModel, grid_value, input_value
+from pedalcast.runtime import computed_once
 
 INTERCEPT = "intercept"
 
@@ -20,7 +21,6 @@ class LinearModel(DemandModel):
     """Predicts ``exp(intercept + sum(coefficient * term))``."""
 
     def __init__(self, intercept: float, terms: Sequence[Term], coefficients: Sequence[float]):
-        super().__init__()
         self.intercept = intercept
         self.terms = list(terms)
         self.coefficients = list(coefficients)
@@ -30,7 +30,7 @@ class LinearModel(DemandModel):
 
     def with_swaps(self, frame: DataFrame, inputs: Sequence[str]) -> DataFrame:
         staged, own = self._with_effects(frame)
-        donated = self._effects(lambda feature: input_value(frame, feature, DONATED))
+        staged, donated = self._with_effects(staged, DONATED)
         score = F.col("_score")
         swapped = [score + (donated[k] - own[k]) if k in own else score for k in inputs]
         predictions = F.array(*map(F.exp, [score, *swapped]))
@@ -67,12 +67,14 @@ class LinearModel(DemandModel):
                 effects[source] = effects[source] + share if source in effects else share
         return effects
 
-    def _with_effects(self, frame: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-        effects = self._effects(functools.partial(input_value, frame))
-        names = {source: f"_effect_{place}" for place, source in enumerate(effects)}
-        staged = frame.withColumns({names[source]: effects[source] for source in effects})
-        own = {source: F.col(name) for source, name in names.items()}
-        return staged.withColumn("_score", self._score(own.values())), own
+    def _with_effects(
+        self, frame: DataFrame, prefix: str = ""
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        effects = self._effects(functools.partial(input_value, frame, prefix=prefix))
+        names = {source: f"{prefix}_effect_{place}" for place, source in enumerate(effects)}
+        staged = computed_once(frame, {names[source]: effects[source] for source in effects})
+        columns = {source: F.col(name) for source, name in names.items()}
+        return staged.withColumn(f"{prefix}_score", self._score(columns.values())), columns
 
     def _score(self, effects: Iterable[Column]) -> Column:
         return functools.reduce(operator.add, effects, F.lit(self.intercept))

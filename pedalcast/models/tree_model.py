@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.errors import SizeLimitError
 from pedalcast.features.spec import Feature
+from pedalcast.functions.arrays import to_lists, to_matrix
 from pedalcast.functions.tweedie import DEFAULT_POWER
 from pedalcast.models import loss
 from pedalcast.models.base import DONATED, DemandModel, grid_value, input_value
@@ -34,7 +35,6 @@ class TreeModel(DemandModel):
     """Predicts ``exp`` of the sum of one leaf per tree. Splits name features by their place."""
 
     def __init__(self, features: Sequence[Feature], trees: Mapping[int, Tree]):
-        super().__init__()
         if sum(map(len, trees.values())) > MAX_NODES:
             raise SizeLimitError(f"a model of more than {MAX_NODES:,} nodes cannot be broadcast")
         self.features = list(features)
@@ -46,7 +46,7 @@ class TreeModel(DemandModel):
 
         @F.arrow_udf("double")
         def tree_score(values: pa.Array) -> pa.Array:
-            return pa.array(_in_slices(scorer.value.scores, _matrix(values)))
+            return pa.array(_in_slices(scorer.value.scores, to_matrix(values)))
 
         return F.exp(tree_score(self._row_features(frame)))
 
@@ -58,11 +58,10 @@ class TreeModel(DemandModel):
         def swapped_predictions(own: pa.Array, donated: pa.Array) -> pa.Array:
             scores = _in_slices(
                 lambda *both: scorer.value.swapped_scores(*both, swaps),
-                _matrix(own),
-                _matrix(donated),
+                to_matrix(own),
+                to_matrix(donated),
             )
-            starts = np.arange(len(scores) + 1, dtype=np.int32) * len(swaps)
-            return pa.ListArray.from_arrays(starts, np.exp(scores).ravel())
+            return to_lists(np.exp(scores))
 
         both = self._row_features(frame), self._row_features(frame, DONATED)
         return frame.withColumn("predictions", swapped_predictions(*both))
@@ -73,7 +72,7 @@ class TreeModel(DemandModel):
         points = grid.select(*_POINT, self._features(grid_value).alias("values")).toArrow()
         points = points.sort_by([(name, "ascending") for name in _POINT])
         curves = [
-            (self._places(name), _matrix(points.filter(pc.field("feature") == name)["values"]))
+            (self._places(name), to_matrix(points.filter(pc.field("feature") == name)["values"]))
             for name in points["feature"].unique().to_pylist()
         ]
         labels = points.select(_POINT)
@@ -81,7 +80,7 @@ class TreeModel(DemandModel):
         def sum_predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals, n_rows = np.zeros(len(labels)), np.zeros(len(labels))
             for batch in batches if curves else ():
-                scores = scorer.value.scores_along(_matrix(batch["values"]), curves)
+                scores = scorer.value.scores_along(to_matrix(batch["values"]), curves)
                 totals += np.concatenate([np.exp(curve).sum(axis=1) for curve in scores])
                 n_rows += len(batch)
             summed = labels.append_column("total", [totals]).append_column("n_rows", [n_rows])
@@ -113,7 +112,7 @@ class TreeModel(DemandModel):
             for batch in batches:
                 for key in batch[by].unique():
                     part = batch.filter(pc.is_in(batch[by], pa.array([key])))
-                    sums = _in_slices(stage_sums, _matrix(part["values"]), part["y"].to_numpy())
+                    sums = _in_slices(stage_sums, to_matrix(part["values"]), part["y"].to_numpy())
                     columns = [[key], [len(part)], *[[stage] for stage in sums.sum(axis=0)]]
                     yield pa.record_batch(columns, [by, "n", "deviance", "prediction"])
 
@@ -166,12 +165,6 @@ class TreeModel(DemandModel):
         return F.array(*values).cast("array<double>")
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    """A column of equally long lists as rows of a matrix, with NaN for null."""
-    values = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
-
-
 def _in_slices(compute: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
     """Apply ``compute`` to slices that stay in the processor's cache, and join the results."""
     starts = range(0, max(len(arrays[0]), 1), _ROWS_PER_LOOKUP)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pedalcast.functions.hashing import MAX_MODULO, digest_modulo, key_text, lottery_ticket
 from pedalcast.functions.values import column
 from pedalcast.operators.shuffling import tickets_at, with_positions
+from pedalcast.runtime import computed_once
 from pedalcast.schema import COUNT, SAMPLE, TRAIN, VALIDATION, require_columns, row_identity
 
 FOLD = "fold"
@@ -62,8 +63,7 @@ def with_hash_bucket(frame: DataFrame, keys: Sequence[str], modulo: int, name: s
         raise ValueError(f"the modulo must be from 2 to {MAX_MODULO}, got {modulo}")
     keys = require_columns(frame, keys)
     text = F.concat_ws("_", *[key_text(column(key), frame.schema[key].dataType) for key in keys])
-    # A generated column is computed once; a plain one would be copied into every later filter.
-    digested = frame.withColumn("_digest", F.explode(F.array(F.md5(text))))
+    digested = computed_once(frame, {"_digest": F.md5(text)})
     return digested.withColumn(name, digest_modulo(F.col("_digest"), modulo)).drop("_digest")
 
 

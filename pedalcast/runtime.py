@@ -14,7 +14,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -132,6 +133,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns, with the guarantee that each is computed once per row.
+
+    Catalyst copies a plain column's expression into every later filter, and merges projections
+    until the generated method is too long for the JIT. It does neither across a generator.
+    """
+    row = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return frame.select("*", F.inline(F.array(row))) if columns else frame
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that has to be small, refusing it whole if it exceeds ``limit`` rows."""
     rows = frame.limit(limit + 1).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions.values import parse_decimal, parse_integer, strip
-from pedalcast.runtime import local_frame, spread
+from pedalcast.runtime import computed_once, local_frame, spread
 from pedalcast.schema import COUNT, CSV_HEADERS, MEASURES, require_columns
 from pedalcast.sources import files
 from pedalcast.sources.tables import read_table
@@ -90,19 +90,16 @@ def parse_deliveries(deliveries: DataFrame, *, keep_files: bool = False) -> Data
         .withColumn("header_complete", F.array_min(F.slice("places", 1, len(CSV_HEADERS))) >= 0)
         .select(*FILE_IDS, "header_complete", "places", explode(data_lines).alias("index", "line"))
         .withColumn("fields", _fields(F.col("line")))
-        .withColumns(
-            {
-                name: F.nullif(F.get("fields", F.col("places")[place]), F.lit(""))
-                for place, name in enumerate(_HEADERS)
-            }
-        )
     )
-    return texts.select(
+    fields = {name: F.get("fields", F.get("places", k)) for k, name in enumerate(_HEADERS)}
+    texts = computed_once(texts, {name: F.nullif(text, F.lit("")) for name, text in fields.items()})
+    typed = computed_once(texts, {f"_{name}": parse_field(name, F.col(name)) for name in fields})
+    return typed.select(
         "file_id",
         (F.col("index").cast("bigint") + 1).alias("row_no"),
         "system_id",
         "zone_id",
-        *[parse_field(name, F.col(name)).alias(name) for name in _HEADERS],
+        *[F.col(f"_{name}").alias(name) for name in fields],
         *(["header_complete"] if keep_files else []),
     )
 

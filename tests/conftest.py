@@ -11,10 +11,10 @@ from tests.awkward_tables import write_tables
 def spark(tmp_path_factory):
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[3]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -137,7 +137,7 @@ def test_saved_estimator_model_scores_as_it_did_in_training(spark, awkward_dir,
     samples = catalog.samples(spark, awkward_dir)
     summary = fit_model(samples, TreeSettings(n_estimators=5), power=power).summary
     estimator = TweedieBoosting(n_estimators=5, power=power)
-    estimator.fit(catalog.train_rows(spark, awkward_dir)).save(spark, tmp_path / "model.json")
+    estimator.fit(catalog.train_rows(spark, awkward_dir)).model.save(spark, tmp_path / "model.json")
     scored = TreeModel.load(spark, tmp_path / "model.json").transform(samples)
     pairs = scored.withColumnRenamed(COUNT, "actual")
     metrics = keyed(regression_metrics(pairs, [SAMPLE], power=power), SAMPLE)

@@ -86,7 +86,7 @@ def test_holiday_levels_are_ranked_with_ties_in_level_order(spark, data_dir):
 
 def test_a_fitted_model_responds_to_a_flag_that_it_one_hot_encodes(spark, awkward_dir):
     rows = catalog.train_rows(spark, awkward_dir)
-    model = TweedieGLM().fit(rows)
+    model = TweedieGLM().fit(rows).model
     curve = keyed(explain.partial_dependence(model, rows, ["rain_binary"], points=2), "x")
     for flag in (0, 1):
         overridden = model.transform(rows.withColumn("rain_binary", F.lit(flag)))
