@@ -73,7 +73,8 @@ class Encoding:
             raise DataRuleError(f"{design.target} must never be missing or negative in training")
         terms = [_numeric_term(design, f, numbers.get(f.name, {})) for f in design.numeric]
         for name in design.categorical:
-            terms += _level_terms(name, {e["level"]: e["n"] for e in entries if e["feature"] == name})
+            counts = {entry["level"]: entry["n"] for entry in entries if entry["feature"] == name}
+            terms += _level_terms(name, counts)
         return cls(tuple(terms), design.target, target.get("n_present", 0), target.get("mean", 0.0))
 
     @property
@@ -134,7 +135,7 @@ def learn_statistics(
     """
     keys = [*by, FOLD]
     names = [design.target, *[feature.name for feature in design.numeric]]
-    numbers = numeric_statistics(rows, names, n_folds, by, design.max_bins)
+    numbers = numeric_statistics(rows, names, n_folds, by, design.binning)
     place = F.row_number().over(Window.partitionBy(*keys, "feature").orderBy("level"))
     levels = level_statistics(rows, design.categorical, n_folds, by).withColumn("place", place)
     levels = levels.where(F.col("place") <= MAX_LEVELS + 1).drop("place")
@@ -155,4 +156,7 @@ def _level_terms(source: str, counts: dict[str, int]) -> list[Term]:
         raise SizeLimitError(f"{source} has more than {MAX_LEVELS} levels to one-hot encode")
     levels = sorted(counts)
     usual = max(levels, key=counts.get, default=None)
-    return [Term(Feature(source, level=level), float(level == usual)) for level in levels[1:]]
+    return [
+        Term(Feature(source, level=level), fill=float(level == usual), cuts=(0.5,))
+        for level in levels[1:]
+    ]

@@ -10,7 +10,6 @@ from pedalcast.schema import COUNT, numeric_columns, require_columns
 
 # The length of each calendar cycle.
 PERIODS = {"hour": 24, "month": 12, "day_of_week": 7}
-TREE_BINS = 255
 
 
 @dataclass(frozen=True)
@@ -36,6 +35,18 @@ class Feature:
         return wave(number, self.period, self.wave) if self.wave else number
 
 
+@dataclass(frozen=True)
+class Binning:
+    """A feature gets at most ``max_bins`` bins, and at most one for every ``rows_per_bin`` rows."""
+
+    max_bins: int = 255
+    rows_per_bin: int = 1
+
+    def __post_init__(self) -> None:
+        if not 4 <= self.max_bins <= 255 or self.rows_per_bin < 1:
+            raise ValueError(f"bins must number 4 to 255 and hold at least a row, got {self}")
+
+
 @dataclass(frozen=True)
 class Design:
     """What one kind of model takes from one table, before anything is learned from its rows."""
@@ -44,7 +55,7 @@ class Design:
     numeric: tuple[Feature, ...]
     categorical: tuple[str, ...]
     standardise: bool = False
-    max_bins: int = 0
+    binning: Binning | None = None
 
     def columns(self) -> list[Column]:
         """The target and numeric features as doubles, and the categorical inputs as text."""
@@ -86,10 +97,10 @@ class FeatureSpec:
         """Numbers are standardised, and every flag is one-hot encoded."""
         return self._design(frame, (), standardise=True)
 
-    def tree_design(self, frame: DataFrame) -> Design:
+    def tree_design(self, frame: DataFrame, binning: Binning | None = None) -> Design:
         """Numbers are binned but not scaled, and flags stored as numbers stay numbers."""
         numeric_flags = tuple(name for name in self.binary if name in numeric_columns(frame))
-        return self._design(frame, numeric_flags, max_bins=TREE_BINS)
+        return self._design(frame, numeric_flags, binning=binning or Binning())
 
     def waves(self) -> list[Feature]:
         """The sine and cosine of every cyclical input."""

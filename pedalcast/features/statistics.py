@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.features.spec import Binning
 from pedalcast.functions.values import ROUNDING_NOISE, snap_to_zero
 from pedalcast.operators import series
 from pedalcast.operators.levels import level_counts, stack_levels
@@ -19,7 +20,6 @@ from pedalcast.schema import SAMPLE, TRAIN, VALIDATION, require_columns
 
 NEVER_HELD_OUT = -1
 LEAST_DEVIATION = 1e-9
-ROWS_PER_BIN = 3
 
 
 def holdout_folds(samples: DataFrame) -> DataFrame:
@@ -33,12 +33,12 @@ def numeric_statistics(
     features: Sequence[str],
     n_folds: int = 1,
     by: Sequence[str] = (),
-    max_bins: int = 0,
+    binning: Binning | None = None,
 ) -> DataFrame:
     """Per group, fold and feature: the exact median, and the mean and population deviation of the
     column once that median fills its gaps.
 
-    With ``max_bins`` there are also ``cuts``, the thresholds between at most that many bins.
+    With a ``binning`` there are also ``cuts``, the thresholds between the bins.
     """
     stacked = series.stack_values(rows, features, [*by, FOLD])
     counts = _count_outside_folds(stacked, [*by, "feature_no", "value"], n_folds)
@@ -60,8 +60,13 @@ def numeric_statistics(
         snap_to_zero(series.mean() + filled_share * gap).alias("mean"),
         snap_to_zero(std).alias("std"),
         F.when(std < LEAST_DEVIATION, 1.0).otherwise(std).alias("scale"),
+        *([_cuts_around_fill().alias("around_fill")] if binning else []),
     )
-    return statistics.join(_cuts(ranked, keys, max_bins), keys, "left") if max_bins else statistics
+    if binning is None:
+        return statistics
+    cuts = F.sort_array(F.array_compact(F.array_union("cuts", "around_fill")))
+    binned = statistics.join(_cuts(ranked, keys, binning), keys, "left")
+    return binned.withColumn("cuts", cuts).drop("around_fill")
 
 
 def level_statistics(
@@ -114,24 +119,22 @@ def _count_outside_folds(stacked: DataFrame, keys: Sequence[str], n_folds: int)
     )
 
 
-def _cuts(ranked: DataFrame, keys: Sequence[str], max_bins: int) -> DataFrame:
-    """Thresholds halfway between neighbouring bins.
+def _cuts(ranked: DataFrame, keys: Sequence[str], binning: Binning) -> DataFrame:
+    """Thresholds halfway between neighbouring bins, leaving room for two around the fill value.
 
-    Few distinct values get a bin each. Otherwise a value is placed by the mean of its rank among
-    rows and its rank among distinct values: the first puts bins where the rows are, the second
-    keeps a pile such as the nightly zeros from using up half of them.
+    Few distinct values are dealt evenly over the bins. Otherwise a value is placed by the mean of
+    its rank among rows and its rank among distinct values: the first puts bins where the rows
+    are, the second keeps a pile such as the nightly zeros from using up half of them.
     """
-    n_bins = F.least(F.lit(max_bins), F.ceil(F.col("rows_total") / ROWS_PER_BIN))
-    shares = [F.col(f"{name}_before") / F.col(f"{name}_total") for name in ("rows", "distinct")]
-    number = F.when(F.col("distinct_total") <= n_bins, F.col("distinct_before")).otherwise(
-        F.floor(n_bins * (shares[0] + shares[1]) / 2)
+    n_bins = F.least(F.lit(binning.max_bins - 2), F.ceil(F.col("rows_total") / binning.rows_per_bin))
+    by_rows, by_values = (
+        n_bins * F.col(f"{name}_before") / F.col(f"{name}_total") for name in ("rows", "distinct")
     )
+    few = F.col("distinct_total") <= 2 * n_bins
+    number = F.floor(F.when(few, by_values).otherwise((by_rows + by_values) / 2))
     edges = F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))
-
-    def between(lower: Column, upper: Column) -> Column:
-        return F.when(upper["lo"] - lower["hi"] > ROUNDING_NOISE, (lower["hi"] + upper["lo"]) / 2)
-
-    cuts = F.array_compact(F.zip_with("bins", F.slice("bins", 2, max_bins), between))
+    next_bins = F.slice("bins", 2, binning.max_bins)
+    cuts = F.zip_with("bins", next_bins, lambda lower, upper: _halfway(lower["hi"], upper["lo"]))
     return (
         ranked.where(F.col("value").isNotNull())
         .groupBy(*keys, number)
@@ -140,3 +143,17 @@ def _cuts(ranked: DataFrame, keys: Sequence[str], max_bins: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("edges")).alias("bins"))
         .select(*keys, cuts.alias("cuts"))
     )
+
+
+def _cuts_around_fill() -> Column:
+    """Filled rows get a bin of their own. Gaps come in runs, so they often mean something."""
+    before, value, median = F.col("rows_before"), F.col("value"), series.quantile(0.5)
+    middle = (F.col("rows_total") - 1) / 2
+    below = F.max(F.when(before + F.col("n") <= F.ceil(middle), value))
+    above = F.min(F.when(before > F.floor(middle), value))
+    around = F.array(_halfway(below, median), _halfway(median, above))
+    return F.when(F.sum("missing") > 0, around).otherwise(F.array())
+
+
+def _halfway(lower: Column, upper: Column) -> Column:
+    return F.when(upper - lower > ROUNDING_NOISE, (lower + upper) / 2)

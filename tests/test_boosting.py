@@ -7,7 +7,7 @@ from pytest import approx
 
 from pedalcast.errors import FitError
 from pedalcast.features.encoding import Encoding
-from pedalcast.features.spec import TREE_BINS, FeatureSpec
+from pedalcast.features.spec import FeatureSpec
 from pedalcast.features.statistics import holdout_folds
 from pedalcast.models import blocks
 from pedalcast.models.boosting import TreeLearner
@@ -39,11 +39,23 @@ def thresholds(samples):
 def test_trees_are_exactly_the_best_first_trees_over_their_bins(spark, data_dir, settings):
     samples = catalog.samples(spark, data_dir)
     cuts = thresholds(samples)
-    assert max(map(len, cuts.values())) < TREE_BINS
+    assert max(map(len, cuts.values())) < 255
     progress = np.array(fit_model(samples, settings).summary["progress"])
     assert progress[:, 1:] == approx(boost(*brute_force.samples(data_dir), settings, cuts))
 
 
+def test_features_with_few_values_lose_no_split_to_binning(spark, awkward_dir):
+    busier = (F.col("holiday") == "Holiday") | F.col("humidity").isNull()
+    samples = catalog.samples(spark, awkward_dir).withColumns(
+        {name: F.round(name, -1) for name in ("temperature", "dew_point_temp", "visibility")}
+        | {"wind_speed": F.round("wind_speed"), COUNT: F.when(busier, 3).otherwise(1) * F.col(COUNT)}
+    )
+    settings, rows = TreeSettings(0.3, 8, 8), samples.toPandas().groupby(SAMPLE)
+    exact = boost(rows.get_group(TRAIN), rows.get_group(VALIDATION), settings)
+    progress = np.array(fit_model(samples, settings).summary["progress"])
+    assert progress[:, 1:4] == approx(exact[:, :3])
+
+
 def test_binning_costs_little_against_splits_at_every_value(spark, small_dir):
     exact = boost(*brute_force.samples(small_dir), catalog.saved_settings(spark, small_dir, "trees"))
     progress = np.array(sorted(training.boosted_trees_fit(spark, small_dir).collect()))
