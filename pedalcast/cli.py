@@ -12,7 +12,7 @@ from pedalcast.jobs.workflow import STAGES, Workflow
 from pedalcast.plans import all_queries
 from pedalcast.runtime import build_session
 from pedalcast.schema import row_identity
-from pedalcast.sources.deliveries import load_deliveries
+from pedalcast.sources.deliveries import load_deliveries, read_uniform_csv
 from pedalcast.sources.tables import load_processed, read_table, save_table
 from pedalcast.streaming import inputs, jobs
 from pedalcast.streaming.outputs import Destination
@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         summary = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
-    except (errors.JobError, FileNotFoundError) as error:
+    except (errors.JobError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if summary is not None:
         summary.show(50, truncate=False)
@@ -48,8 +48,9 @@ def _clean_files(spark: SparkSession, given: Arguments) -> None:
 
 
 def _clean_feed(spark: SparkSession, given: Arguments) -> None:
-    """Clean a table of raw records; without a quarantine, stop at the first broken rule."""
-    intake.clean_feed(read_table(spark, given.source), given.output, given.quarantine)
+    """Clean raw records from Parquet or a .csv; without a quarantine, stop at a broken rule."""
+    read = read_uniform_csv if given.source.endswith(".csv") else read_table
+    intake.clean_feed(read(spark, given.source), given.output, given.quarantine)
 
 
 def _merge(spark: SparkSession, given: Arguments) -> None:

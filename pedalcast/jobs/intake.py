@@ -11,7 +11,7 @@ from pedalcast.operators.skew import latest_per_key
 from pedalcast.runtime import cached, in_parallel
 from pedalcast.schema import COUNT, LABELS, MEASURES, ZONE_HOUR
 from pedalcast.sources import files
-from pedalcast.sources.tables import save_table
+from pedalcast.sources.tables import is_complete, save_table
 
 HISTORY_SCHEMA = ", ".join(
     [
@@ -49,7 +49,12 @@ def quarantine_feed(feed: DataFrame, quarantine: str) -> DataFrame:
 
 
 def create_history(history: DataFrame, table: str) -> None:
-    """Start the merged table, partitioned by month, from each hour's latest observation."""
+    """Start the merged table, partitioned by month, from each hour's latest observation.
+
+    A table that is there already is kept, with all that has been merged into it.
+    """
+    if is_complete(history.sparkSession, table):
+        return
     versions = history.select(
         *_OBSERVATION,
         F.col("obs_id").alias("source_id"),
@@ -57,7 +62,7 @@ def create_history(history: DataFrame, table: str) -> None:
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
     current = latest_per_key(versions, ZONE_HOUR, ["source_id"])
-    _by_month(current).write.parquet(table, mode="overwrite", partitionBy=_PARTITION)
+    save_table(_by_month(current), table, _PARTITION)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:

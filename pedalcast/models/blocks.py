@@ -84,7 +84,8 @@ class ClusterBlocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group, table in _group_tables(batches):
                 if group in builders:
-                    yield pa.record_batch({"block": [pickle.dumps((group, builders[group](table)))]})
+                    keyed = group, builders[group](table)
+                    yield pa.record_batch({"block": [pickle.dumps(keyed)]})
 
         self._spark = rows.sparkSession
         enable_checkpoints(self._spark)

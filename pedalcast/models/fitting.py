@@ -64,7 +64,7 @@ def fit_models(
     group = F.col(by) if by else F.lit(0)
     with cached(rows.select(group.alias(GROUP), FOLD, *design.columns())) as inputs:
         statistics = learn_statistics(inputs, design, n_folds, [GROUP])
-        orders = _fold_sizes(inputs, n_folds).join(statistics, [GROUP, FOLD], "left")
+        orders = _fold_sizes(inputs, n_folds, by).join(statistics, [GROUP, FOLD], "left")
         if choices is None:
             orders = orders.withColumn("candidates", F.lit(list(learner.numbered)))
         else:
@@ -83,19 +83,17 @@ def fit_holdout(samples: DataFrame, learner: Learner) -> DataFrame:
 
 def require_models(fits: DataFrame) -> DataFrame:
     """Stop unless every fit of an ungrouped table gave a model."""
-    deviances = [row[0] for row in fits.select("fit_deviance").collect()]
-    if not deviances or None in deviances:
+    if any(row["fit_deviance"] is None for row in fits.select("fit_deviance").collect()):
         raise FitError("a model needs at least one training row with a positive count")
     return fits
 
 
-def _fold_sizes(inputs: DataFrame, n_folds: int) -> DataFrame:
+def _fold_sizes(inputs: DataFrame, n_folds: int, by: str | None) -> DataFrame:
+    """An ungrouped table has its folds even when it has no rows."""
     held = F.array(*[F.count_if(F.col(FOLD) == fold) for fold in range(n_folds)])
-    return (
-        inputs.groupBy(GROUP)
-        .agg(F.count("*").alias("size"), held.alias("held"))
-        .select(GROUP, "size", F.posexplode("held").alias(FOLD, "n_held"))
-    )
+    counts = F.count("*").alias("size"), held.alias("held")
+    sizes = inputs.groupBy(GROUP).agg(*counts) if by else inputs.agg(F.lit(0).alias(GROUP), *counts)
+    return sizes.select(GROUP, "size", F.posexplode("held").alias(FOLD, "n_held"))
 
 
 @dataclass(frozen=True)
@@ -138,19 +136,20 @@ class _Routes:
         share out its folds and candidates; the largest groups start first."""
         learner, design, schema = self.learner, self.design, self._schema
         units = list(itertools.product(learner.portions(), range(self.n_folds)))
-        rows_per_share = min(n_rows / (TASKS_PER_CORE * self._cores), ROWS_PER_PARTITION / len(units))
-        n_shares = F.least(F.ceil(F.col("size") / max(rows_per_share, 1)), F.lit(len(units)))
+        fair_share = n_rows / (TASKS_PER_CORE * self._cores)
+        rows_per_share = max(min(fair_share, ROWS_PER_PARTITION / len(units)), 1)
+        n_shares = F.least(F.ceil(F.col("size") / rows_per_share), F.lit(len(units)))
 
         def fit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-            share, n_shares = key[-2].as_py(), key[-1].as_py()
-            mine = defaultdict(set)
-            for portion, fold in units[share::n_shares]:
+            *_, share, stride = (part.as_py() for part in key)
+            # The first share also reports the groups that have no candidate.
+            mine = defaultdict(lambda: set() if share else {None})
+            for portion, fold in units[share::stride]:
                 mine[fold].update(portion)
             is_order = pc.is_valid(table["_order"])
             listed = table.filter(is_order)["_order"].to_pylist()
             for order in listed:
-                wanted = mine[order[FOLD]] if share else {None, *mine[order[FOLD]]}
-                order["candidates"] = [number for number in order["candidates"] if number in wanted]
+                order["candidates"] = [k for k in order["candidates"] if k in mine[order[FOLD]]]
             open_blocks = functools.partial(TaskBlocks, table.filter(pc.invert(is_order)))
             return _fill(listed, learner, design, open_blocks, schema)
 

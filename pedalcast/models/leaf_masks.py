@@ -63,7 +63,9 @@ class LeafMasks:
         """The leaves that all of the masks leave open."""
         return functools.reduce(operator.iand, masks, np.tile(self.all_leaves, (n_rows, 1)))
 
-    def word_values(self, reached: np.ndarray, words: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def word_values(
+        self, reached: np.ndarray, words: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
         """The value of the one leaf left in each word, or 0 if none is."""
         return self.values.take(self.first_value[words] + np.bitwise_count(reached - 1))
 

@@ -86,9 +86,10 @@ class TreeModel(DemandModel):
             summed = labels.append_column("total", [totals]).append_column("n_rows", [n_rows])
             yield from summed.to_batches()
 
+        schema = "feature string, point_no int, total double, n_rows double"
         means = (
             rows.select(self._row_features(rows).alias("values"))
-            .mapInArrow(sum_predictions, "feature string, point_no int, total double, n_rows double")
+            .mapInArrow(sum_predictions, schema)
             .groupBy(*_POINT)
             .agg(F.try_divide(F.sum("total"), F.sum("n_rows")).alias("mean_prediction"))
         )

@@ -28,8 +28,8 @@ def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_archive_with_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older processed table with real dates and calendar columns; bad dates are set aside."""
-    quarantine = run_folder(spark, "archive-quarantine")
-    return load_processed(spark, catalog.location(data_dir, "demand_archive"), quarantine=quarantine)
+    archive = catalog.location(data_dir, "demand_archive")
+    return load_processed(spark, archive, quarantine=run_folder(spark, "archive-quarantine"))
 
 
 def feed_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ _HOUR_IDS = (*catalog.OBSERVATION_IDS, "date", "hour")
 
 
 def hash_split_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Functioning hours with their sample, by a stable hash of date and hour, saved and read back."""
+    """Functioning hours split by a stable hash of date and hour, saved and read back."""
     source = catalog.location(data_dir, "hourly_demand")
     return split_and_save(spark, source, run_folder(spark, "split"))
 

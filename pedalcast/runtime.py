@@ -3,6 +3,7 @@
 import functools
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -37,6 +38,7 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_setup_lock = threading.RLock()
 _applications_with_package: set[str] = set()
 
 
@@ -67,7 +69,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _local_scratch().name
+    with _setup_lock:
+        return _local_scratch().name
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -77,8 +80,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Point Spark's reliable checkpoints at the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    with _setup_lock:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -115,10 +119,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs side by side, so that short stages do not idle the cluster."""
+    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
-        }
+        running = {name: pool.submit(in_callers_job_group(step)) for name, step in steps.items()}
     return {name: step.result() for name, step in running.items()}
 
 
@@ -166,16 +169,20 @@ def localise(frame: DataFrame) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext
-    if context.applicationId in _applications_with_package:
-        return
+    with _setup_lock:
+        if context.applicationId not in _applications_with_package:
+            path = f"{run_folder(spark, __package__)}.zip"
+            files.write_bytes(spark, path, _zipped_package())
+            context.addPyFile(files.qualified(spark, path))
+            _applications_with_package.add(context.applicationId)
+
+
+def _zipped_package() -> bytes:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as bundle:
         for name, source in _modules(resources.files(__package__), __package__):
             bundle.writestr(name, source)
-    path = f"{run_folder(spark, __package__)}.zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(files.qualified(spark, path))
-    _applications_with_package.add(context.applicationId)
+    return archive.getvalue()
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -13,6 +13,7 @@ from pedalcast.schema import COUNT, CSV_HEADERS, MEASURES, require_columns
 from pedalcast.sources import files
 from pedalcast.sources.tables import read_table
 
+ENCODING = "ISO-8859-1"
 FILE_IDS = ("file_id", "system_id", "zone_id")
 
 _HEADERS = {**CSV_HEADERS, "remark": "Remark"}
@@ -58,6 +59,16 @@ def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Files of any size that share one header, as text under the raw headers, ready to clean.
+
+    Unlike a delivery, which is judged whole, such a file is split among tasks.
+    """
+    files.require(spark, path, "CSV input")
+    reader = spark.read.options(header=True, encoding=ENCODING, escape='"', enforceSchema=False)
+    return reader.csv(str(path))
+
+
 def check_headers(deliveries: DataFrame) -> DataFrame:
     """Per delivery, the required headers that it lacks and the other headers that it has."""
     required = F.lit(list(CSV_HEADERS.values()))
@@ -117,7 +128,7 @@ def _with_header(deliveries: DataFrame) -> DataFrame:
     first_line = F.col("first_line")
     names = F.when(first_line != "", F.transform(_fields(first_line), strip))
     return (
-        deliveries.withColumn("text", F.decode("csv_bytes", "ISO-8859-1"))
+        deliveries.withColumn("text", F.decode("csv_bytes", ENCODING))
         .withColumn("first_line", F.regexp_extract("text", _FIRST_LINE, 1))
         .withColumn("header", F.coalesce(names, F.array()))
     )

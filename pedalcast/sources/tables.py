@@ -31,8 +31,21 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(str(path))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has run to its end."""
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
+def require_replaceable(spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    """Refuse to overwrite anything but an earlier Spark output, so a mistyped path does no harm."""
+    for name in files.children(spark, path):
+        if not name.startswith(("part-", "_", ".", f"{partition_by}=")):
+            raise FileExistsError(f"{path} is not a table to replace: it holds {name}")
+
+
 def save_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet in place of an earlier version, and return it read back."""
+    require_replaceable(frame.sparkSession, path, partition_by)
     frame.write.parquet(str(path), mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 

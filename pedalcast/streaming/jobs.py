@@ -49,9 +49,8 @@ def latest_observations(feed: DataFrame, to: Destination) -> StreamJob:
 def feed_quality(feed: DataFrame, to: Destination) -> StreamJob:
     """Count each system's deliveries per day of arrival, by the first rule that they break."""
     keys, rule = ["system_id", "received_date"], F.col("rule")
-    judged = feed.withColumns(
-        {"received_date": F.col("received_at").cast("date"), "rule": cleaning.first_broken_rule(feed)}
-    )
+    day = F.col("received_at").cast("date")
+    judged = feed.withColumns({"received_date": day, "rule": cleaning.first_broken_rule(feed)})
     counts = judged.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.count_if(rule.isNull()).alias("n_valid"),
@@ -102,7 +101,8 @@ def csv_intake(deliveries: DataFrame, to: Destination) -> StreamJob:
         ):
             refused = verdicts.where(F.col("verdict") != cleaning.ACCEPTED)
             write_batch(refused, to.table("refused_files"), batch_no)
-            rows = write_batch(cleaning.accepted_rows(lines, verdicts), to.table("cleaned"), batch_no)
+            accepted = cleaning.accepted_rows(lines, verdicts)
+            rows = write_batch(accepted, to.table("cleaned"), batch_no)
             totals.upsert(_add_totals(totals.read(before=batch_no), verdicts, rows), batch_no)
 
     query = to.each_batch(deliveries.dropDuplicates(["file_id"]), "csv_intake", take_in)

@@ -45,10 +45,10 @@ def test_trees_are_exactly_the_best_first_trees_over_their_bins(spark, data_dir,
 
 
 def test_features_with_few_values_lose_no_split_to_binning(spark, awkward_dir):
-    busier = (F.col("holiday") == "Holiday") | F.col("humidity").isNull()
+    factor = F.when((F.col("holiday") == "Holiday") | F.col("humidity").isNull(), 3).otherwise(1)
     samples = catalog.samples(spark, awkward_dir).withColumns(
         {name: F.round(name, -1) for name in ("temperature", "dew_point_temp", "visibility")}
-        | {"wind_speed": F.round("wind_speed"), COUNT: F.when(busier, 3).otherwise(1) * F.col(COUNT)}
+        | {"wind_speed": F.round("wind_speed"), COUNT: factor * F.col(COUNT)}
     )
     settings, rows = TreeSettings(0.3, 8, 8), samples.toPandas().groupby(SAMPLE)
     exact = boost(rows.get_group(TRAIN), rows.get_group(VALIDATION), settings)
@@ -57,7 +57,8 @@ def test_features_with_few_values_lose_no_split_to_binning(spark, awkward_dir):
 
 
 def test_binning_costs_little_against_splits_at_every_value(spark, small_dir):
-    exact = boost(*brute_force.samples(small_dir), catalog.saved_settings(spark, small_dir, "trees"))
+    settings = catalog.saved_settings(spark, small_dir, "trees")
+    exact = boost(*brute_force.samples(small_dir), settings)
     progress = np.array(sorted(training.boosted_trees_fit(spark, small_dir).collect()))
     assert progress[0, 1:] == approx(exact[0])
     assert progress[:, 3:] == approx(exact[:, 2:], rel=0.05)
@@ -68,10 +69,12 @@ def test_candidates_that_share_a_run_score_as_if_fitted_alone(spark, awkward_dir
     weights_and_lengths = [(0.001, 6), (1.0, 3), (200.0, 5), (400.0, 2), (0.1, 0)]
     candidates = tuple(TreeSettings(0.3, n, 9, weight) for weight, n in weights_and_lengths)
     samples = catalog.samples(spark, awkward_dir)
-    fits, cuts = keyed(fit_holdout(samples, TreeLearner(candidates)), "candidate"), thresholds(samples)
+    fits = keyed(fit_holdout(samples, TreeLearner(candidates)), "candidate")
+    cuts = thresholds(samples)
     for number, settings in enumerate(candidates, 1):
         alone = boost(*brute_force.samples(awkward_dir), settings, cuts)
-        assert (fits[number]["fit_deviance"], fits[number]["held_deviance"]) == approx(alone[-1, 2:])
+        deviances = fits[number]["fit_deviance"], fits[number]["held_deviance"]
+        assert deviances == approx(alone[-1, 2:])
 
 
 def test_cross_validation_matches_brute_force(spark, awkward_dir):
@@ -80,10 +83,12 @@ def test_cross_validation_matches_brute_force(spark, awkward_dir):
     rows, scores = folded.toPandas(), []
     for fold in range(3):
         cuts = thresholds(folded.where(F.col("fold") != fold))
-        scores.append(boost(rows[rows.fold != fold], rows[rows.fold == fold], settings, cuts)[-1, 3])
-    ranking = keyed(cross_validate(folded, TreeLearner((TreeSettings(0.01, 1), settings)), 3), "rank")
-    assert ranking[1]["candidate"] == 2
-    assert (ranking[1]["cv_deviance"], ranking[1]["cv_std"]) == approx((np.mean(scores), np.std(scores)))
+        held = rows.fold == fold
+        scores.append(boost(rows[~held], rows[held], settings, cuts)[-1, 3])
+    ranking = cross_validate(folded, TreeLearner((TreeSettings(0.01, 1), settings)), 3)
+    best = keyed(ranking, "rank")[1]
+    assert best["candidate"] == 2
+    assert (best["cv_deviance"], best["cv_std"]) == approx((np.mean(scores), np.std(scores)))
 
 
 def test_cluster_route_grows_the_same_model_although_cached_blocks_get_lost(
@@ -173,7 +178,8 @@ def test_bit_masks_reach_the_same_leaves_as_a_walk(n_leaves):
     def walk(tree, row, node=1):
         while isinstance(split := tree[node], Split):
             value = row[split.feature]
-            node = 2 * node + (not split.missing_left if np.isnan(value) else value > split.threshold)
+            left = split.missing_left if np.isnan(value) else value <= split.threshold
+            node = 2 * node + (not left)
         return tree[node]
 
     trees = [random_tree(n_leaves if k % 50 == 0 else min(n_leaves, 3)) for k in range(140)]

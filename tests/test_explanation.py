@@ -19,14 +19,18 @@ def assert_exact_curves(curves, predict, rows):
         curve = curve.sort_values("point_no")
         values = curve["level" if feature == "holiday" else "x"]
         if feature != "holiday":
-            assert values.to_numpy() == approx(np.linspace(rows[feature].min(), rows[feature].max(), 101))
+            grid = np.linspace(rows[feature].min(), rows[feature].max(), 101)
+            assert values.to_numpy() == approx(grid)
         expected = [predict(rows.assign(**{feature: value})).mean() for value in values]
         assert curve["mean_prediction"].to_numpy() == approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize(
     ("model", "query"),
-    [("glm", explanation.glm_permutation_importance), ("trees", explanation.tree_permutation_importance)],
+    [
+        ("glm", explanation.glm_permutation_importance),
+        ("trees", explanation.tree_permutation_importance),
+    ],
 )
 def test_importances_lie_near_the_mean_of_many_shuffles(spark, data_dir, model, query):
     rows, predict = brute_force.samples(data_dir)[1], brute_force.stored_models(data_dir)[model]
@@ -42,11 +46,13 @@ def test_importances_lie_near_the_mean_of_many_shuffles(spark, data_dir, model,
 
 
 def test_importances_ignore_partitioning_but_follow_the_seed(spark, awkward_dir, tmp_path):
-    models, rows = catalog.stored_models(spark, awkward_dir), catalog.validation_rows(spark, awkward_dir)
+    models = catalog.stored_models(spark, awkward_dir)
+    rows = catalog.validation_rows(spark, awkward_dir)
     first = explain.permutation_importance(models, rows, repeats=2)
     assert_same_rows(explain.permutation_importance(models, rows.repartition(7), repeats=2), first)
     other = explain.permutation_importance(models, rows, repeats=2, seed=1)
-    assert keyed(other, "model", "feature")["glm", "hour"] != keyed(first, "model", "feature")["glm", "hour"]
+    hours = [keyed(result, "model", "feature")["glm", "hour"] for result in (first, other)]
+    assert hours[0]["importance"] != hours[1]["importance"]
 
     explain.save_importances(first.where("model = 'glm'"), str(tmp_path / "saved"))
     (part,) = (tmp_path / "saved").glob("*.csv")
@@ -56,7 +62,10 @@ def test_importances_ignore_partitioning_but_follow_the_seed(spark, awkward_dir,
 
 @pytest.mark.parametrize(
     ("model", "query", "n_curves"),
-    [("glm", explanation.glm_partial_dependence, 11), ("trees", explanation.tree_partial_dependence, 6)],
+    [
+        ("glm", explanation.glm_partial_dependence, 11),
+        ("trees", explanation.tree_partial_dependence, 6),
+    ],
 )
 def test_dependence_curves_are_exact(spark, data_dir, model, query, n_curves):
     curves = query(spark, data_dir).toPandas()
@@ -90,13 +99,16 @@ def test_a_fitted_model_responds_to_a_flag_that_it_one_hot_encodes(spark, awkwar
     curve = keyed(explain.partial_dependence(model, rows, ["rain_binary"], points=2), "x")
     for flag in (0, 1):
         overridden = model.transform(rows.withColumn("rain_binary", F.lit(flag)))
-        assert curve[flag]["mean_prediction"] == approx(overridden.agg(F.avg("predicted")).first()[0])
+        (expected,) = overridden.agg(F.avg("predicted")).first()
+        assert curve[flag]["mean_prediction"] == approx(expected)
 
 
 @pytest.mark.parametrize("model", ["glm", "trees"])
 def test_curves_need_a_model_input_with_values(spark, awkward_dir, model):
-    model, rows = catalog.stored_models(spark, awkward_dir)[model], catalog.samples(spark, awkward_dir)
+    model = catalog.stored_models(spark, awkward_dir)[model]
+    rows = catalog.samples(spark, awkward_dir)
     with pytest.raises(ValueError, match="rainfall"):
         explain.partial_dependence(model, rows, ["rainfall"])
-    assert not explain.partial_dependence(model, rows.where("system_id = 2"), ["solar_radiation"]).collect()
-    assert not explain.partial_dependence(model, rows.where("system_id = 0"), ["hour", "holiday"]).collect()
+    for system, features in ((2, ["solar_radiation"]), (0, ["hour", "holiday"])):
+        of_system = rows.where(F.col("system_id") == system)
+        assert not explain.partial_dependence(model, of_system, features).collect()

@@ -45,7 +45,8 @@ def test_density_holds_when_an_outlier_makes_the_grid_coarser_than_the_kernel(sp
 
 def test_approximate_profiles_stay_within_their_error(spark, data_dir):
     systems = catalog.history(spark, data_dir).toPandas().groupby("system_id")
-    profiles = keyed(exploration.approximate_system_profiles(spark, data_dir), "system_id", "feature")
+    profiles = exploration.approximate_system_profiles(spark, data_dir)
+    profiles = keyed(profiles, "system_id", "feature")
     assert len(profiles) == 9 * len(systems)
     for (system, feature), row in profiles.items():
         values = systems.get_group(system)[feature].dropna()

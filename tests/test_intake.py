@@ -11,8 +11,8 @@ from pedalcast.errors import DataRuleError, MissingColumnsError
 from pedalcast.jobs import intake
 from pedalcast.operators.cleaning import clean_records, judge_files
 from pedalcast.plans import catalog, equivalent_sql
-from pedalcast.sources.deliveries import load_deliveries, parse_deliveries
-from pedalcast.sources.tables import load_processed
+from pedalcast.sources.deliveries import load_deliveries, parse_deliveries, read_uniform_csv
+from pedalcast.sources.tables import load_processed, save_table
 from tests.awkward_tables import HEADER, LINE
 from tests.support import assert_same_rows, assert_same_table, run_sql
 
@@ -46,12 +46,12 @@ def test_an_absent_input_is_named(spark, tmp_path, load):
         load(spark, tmp_path / "nowhere")
 
 
-def test_cleaning_takes_a_frame_with_the_raw_headers_and_keeps_extra_columns(spark):
-    names = [f" {name} " for name in HEADER.split(",")]
-    raw = spark.createDataFrame([[*LINE.split(","), 7]], [*names, "docks.open"])
-    (row,) = clean_records(raw, strict=True).collect()
+def test_cleaning_takes_a_csv_with_the_raw_headers_and_keeps_extra_columns(spark, tmp_path):
+    header = HEADER.replace(",", " , ")
+    (tmp_path / "year.csv").write_text(f"{header},docks.open\n{LINE},7\n", "latin-1")
+    (row,) = clean_records(read_uniform_csv(spark, tmp_path / "year.csv"), strict=True).collect()
     assert row[:4] == (date(2023, 3, 1), 38, 0, 5.3)
-    assert (row["day_of_week"], row["docks.open"]) == (2, 7)
+    assert (row["day_of_week"], row["docks.open"]) == (2, "7")
 
 
 def test_all_missing_columns_are_named(feed):
@@ -68,7 +68,7 @@ def test_all_missing_columns_are_named(feed):
         ("record_id = 1014", "'missing_number' is broken in rented_bike_count"),
     ],
 )
-def test_strict_cleaning_names_the_first_rule_and_writes_nothing(feed, tmp_path, condition, message):
+def test_strict_mode_names_the_first_rule_and_writes_nothing(feed, tmp_path, condition, message):
     with pytest.raises(DataRuleError, match=message):
         intake.clean_feed(feed.where(condition), tmp_path / "cleaned")
     assert not any(tmp_path.iterdir())
@@ -82,6 +82,14 @@ def test_cleaning_replaces_earlier_output_and_loses_no_record(spark, feed, tmp_p
     assert cleaned.count() + refused.agg(F.sum("n_copies")).first()[0] == feed.count()
 
 
+def test_an_output_never_replaces_a_folder_of_other_files(feed, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            save_table(feed, path)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_unreadable_dates_are_quarantined_or_stop_the_load(spark, awkward_dir, tmp_path):
     archive = catalog.location(awkward_dir, "demand_archive")
     with pytest.raises(DataRuleError, match="unreadable dates"):
@@ -113,6 +121,7 @@ def test_batches_merge_alike_in_any_order_and_twice(spark, feed, awkward_dir, tm
     untouched = set(Path(table, "month_start=2022-06-01").iterdir())
     for condition in ("record_id % 3 > 0", "false", "record_id % 3 < 2"):
         intake.merge_feed(feed.where(condition), table)
+    intake.create_history(catalog.history(spark, awkward_dir), table)
     assert_fully_merged(spark, table, awkward_dir)
     assert set(Path(table, "month_start=2022-06-01").iterdir()) == untouched
 

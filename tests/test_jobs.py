@@ -91,7 +91,7 @@ def test_evaluation_writes_what_it_returns_and_its_models_score_again(spark, awk
     assert pd.read_parquet(tmp_path / "partial_dependence_trees")["feature"].nunique() == 5
 
 
-def test_workflow_resumes_without_redoing_finished_stages(spark, awkward_dir, tmp_path, monkeypatch):
+def test_workflow_resumes_and_keeps_finished_stages(spark, awkward_dir, tmp_path, monkeypatch):
     source = catalog.location(awkward_dir, "rental_files")
     flow = Workflow(spark, source, str(tmp_path), searches=SEARCHES)
     with pytest.raises(FileNotFoundError, match="needs the output of clean"):

@@ -28,7 +28,9 @@ def test_random_split_is_exact_and_fair(spark, data_dir):
     assert_fair(rows, rows["sample"] == "train", 0.8)
 
 
-@pytest.mark.parametrize(("n", "fraction", "n_train"), [(0, 0.8, 0), (1, 0.8, 1), (5, 0.5, 2), (9, 0.01, 0)])
+@pytest.mark.parametrize(
+    ("n", "fraction", "n_train"), [(0, 0.8, 0), (1, 0.8, 1), (5, 0.5, 2), (9, 0.01, 0)]
+)
 def test_random_split_of_very_few_rows(spark, n, fraction, n_train):
     split = splits.random_split(spark.range(n), train_fraction=fraction, sample_column="part")
     assert [row["part"] for row in split.collect()].count("train") == n_train
@@ -92,6 +94,7 @@ def test_too_few_or_too_many_folds_are_refused(spark, n_folds):
 
 
 def test_each_sample_can_be_read_alone(spark, awkward_dir, tmp_path):
-    saved = split_and_save(spark, catalog.location(awkward_dir, "hourly_demand"), tmp_path / "split")
+    source = catalog.location(awkward_dir, "hourly_demand")
+    saved = split_and_save(spark, source, tmp_path / "split")
     alone = spark.read.parquet(str(tmp_path / "split" / "sample=validation"))
     assert_same_rows(alone, splits.sample_rows(saved, "validation"))

@@ -32,7 +32,8 @@ def expected_table(data_dir, name):
 def test_resuming_after_an_unconfirmed_batch_neither_loses_nor_doubles(
     spark, awkward_dir, tmp_path, job, table, schema
 ):
-    rows, landing, output = pq.read_table(catalog.location(awkward_dir, table)), tmp_path / "in", tmp_path / "out"
+    rows = pq.read_table(catalog.location(awkward_dir, table))
+    landing, output = tmp_path / "in", tmp_path / "out"
     landing.mkdir()
 
     def deliver_and_run(name, part):
