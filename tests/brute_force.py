@@ -1,5 +1,7 @@
 """Slow and plain single-machine versions of the models, written from their definitions."""
 
+import functools
+
 import numpy as np
 import pandas as pd
 
@@ -11,6 +13,7 @@ CYCLES = {"hour": 24, "month": 12, "day_of_week": 7}
 FLAGS = ["rain_binary", "snow_binary"]
 
 
+@functools.cache
 def samples(data_dir):
     """The train and the validation rows."""
     split = run_sql(data_dir, equivalent_sql.statements()["hash_split_table"]).to_pandas()
@@ -26,9 +29,9 @@ def deviance(y, m):
 
 
 def numeric_features(rows):
-    features = rows[[name for name in WEATHER if name in rows]].astype(float)
+    features = {name: np.asarray(rows[name], float) for name in WEATHER if name in rows}
     for name, period in CYCLES.items():
-        angle = 2 * np.pi * rows[name].astype(float) / period
+        angle = 2 * np.pi * np.asarray(rows[name], float) / period
         features[f"{name}_sin"] = np.sin(angle).round(13)
         features[f"{name}_cos"] = np.cos(angle).round(13)
     return features
@@ -36,9 +39,9 @@ def numeric_features(rows):
 
 def design(train, rows, linear=True):
     """The model inputs of ``rows``, with everything learned from ``train``."""
-    learned = numeric_features(train)
+    learned = pd.DataFrame(numeric_features(train))
     median = learned.median()
-    x = numeric_features(rows).fillna(median)
+    x = pd.DataFrame(numeric_features(rows), rows.index).fillna(median)
     if linear:
         filled = learned.fillna(median)
         x = (x - filled.mean()) / filled.std(ddof=0).mask(lambda std: std < 1e-9, 1.0)
@@ -124,11 +127,10 @@ def stored_models(data_dir):
     nodes = {(node.tree_no, node.node_no): node for node in nodes.itertuples()}
 
     def features(rows):
-        known = numeric_features(rows).join(rows[FLAGS])
-        ordinary = 1.0 * (rows.holiday == "No Holiday")
-        known["holiday_No Holiday"] = ordinary.mask(rows.holiday.isna())
-        known = {name: values.to_numpy(float) for name, values in known.items()}
-        return lambda name: known.get(name, np.full(len(rows), np.nan))
+        ordinary = np.where(rows.holiday.isna(), np.nan, rows.holiday == "No Holiday")
+        known = numeric_features(rows) | {name: rows[name].to_numpy(float) for name in FLAGS}
+        known["holiday_No Holiday"], missing = ordinary, np.full(len(rows), np.nan)
+        return lambda name: known.get(name, missing)
 
     def glm(rows):
         value_of, score = features(rows), np.zeros(len(rows))
