@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.values import column
 from pedalcast.operators.cleaning import clean_records, refused_records
-from pedalcast.operators.skew import latest_per_key
+from pedalcast.operators.skew import BROADCAST_ROWS, latest_per_key
 from pedalcast.runtime import cached, in_parallel
 from pedalcast.schema import COUNT, LABELS, MEASURES, ZONE_HOUR
 from pedalcast.sources import files
@@ -92,9 +92,7 @@ def merge_feed(feed: DataFrame, table: str) -> None:
     )
     staging = f"{table}/{_STAGING}/{uuid.uuid4().hex}"
     with cached(changes):
-        months = [row[0] for row in changes.select(F.trunc("date", "month")).distinct().collect()]
-        stored = read_history(spark, table).where(F.col(_PARTITION).isin(months)).drop(_PARTITION)
-        merged = _by_month(_resolve(stored.unionByName(changes)))
+        merged = _merged_months(read_history(spark, table), changes)
         merged.write.parquet(staging, partitionBy=_PARTITION)
     files.write_bytes(spark, f"{staging}/{_STAGED}", b"")
     _publish(spark, staging, table)
@@ -103,12 +101,24 @@ def merge_feed(feed: DataFrame, table: str) -> None:
     files.discard_scratch(spark, staging)
 
 
-def _resolve(versions: DataFrame) -> DataFrame:
-    outcome = F.col("outcome")
+def _merged_months(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """All rows of the months that change. The keys of a small batch are broadcast, so that the
+    stored rows that it leaves alone are copied without a shuffle."""
+    changes_by_month = dict(changes.groupBy(F.trunc("date", "month")).count().collect())
+    stored = history.where(F.col(_PARTITION).isin(list(changes_by_month)))
+    if sum(changes_by_month.values()) > BROADCAST_ROWS:
+        return _resolve(stored, changes)
+    keys = F.broadcast(changes.select(*ZONE_HOUR))
+    touched, untouched = (stored.join(keys, list(ZONE_HOUR), how) for how in ("semi", "anti"))
+    return untouched.unionByName(_resolve(touched, changes))
+
+
+def _resolve(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    versions, outcome = stored.drop(_PARTITION).unionByName(changes), F.col("outcome")
     combined = F.when(F.min(outcome) == F.max(outcome), F.min(outcome)).otherwise("updated")
     order = ["received_at", "source_id"]
     latest = latest_per_key(versions, ZONE_HOUR, order, combined.alias("combined"))
-    return latest.drop("outcome").withColumnRenamed("combined", "outcome")
+    return _by_month(latest.drop("outcome").withColumnRenamed("combined", "outcome"))
 
 
 def _by_month(rows: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def attach_summary(
         rows = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
         summary = summary.withColumn("_of__salt", F.explode(F.lit(list(range(SALTS)))))
         keys = [*keys, "_salt"]
-    return _join_renamed(rows, summary, keys).drop("_salt")
+    matches = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
+    joined = rows.join(summary, functools.reduce(operator.and_, matches))
+    return joined.drop("_salt", *[f"_of_{key}" for key in keys])
 
 
 def with_running_totals(
@@ -73,12 +75,11 @@ def with_running_totals(
         .agg(*[F.sum(weight).alias(f"_{name}") for name, weight in weights.items()])
         .withColumns(_window_sums({n: F.col(f"_{n}") for n in weights}, keys, [F.col("_range")]))
         .drop(*[f"_{name}" for name in weights])
-        .withColumnsRenamed({key: f"_of_{key}" for key in range_keys})
     )
     inside = _window_sums(weights, range_keys, order)
     earlier = [f"{name}_before" for name in weights]
     return (
-        _join_renamed(ranges, offsets, range_keys)
+        attach_summary(ranges, offsets, range_keys)
         .withColumns({name: F.col(name) + inside[name] for name in earlier})
         .drop("_range")
     )
@@ -98,12 +99,6 @@ def latest_per_key(
     return grouped.select(*keys, "_winner.*", *grouped.columns[len(keys) + 1 :])
 
 
-def _join_renamed(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    matches = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-    joined = rows.join(other, functools.reduce(operator.and_, matches))
-    return joined.drop(*[f"_of_{key}" for key in keys])
-
-
 def _window_sums(
     weights: Mapping[str, Column], keys: Sequence[str], order: Sequence[Column]
 ) -> dict[str, Column]:

@@ -115,7 +115,11 @@ def assert_fully_merged(spark, table, data_dir):
     assert_same_table(merged.toArrow(), expected)
 
 
-def test_batches_merge_alike_in_any_order_and_twice(spark, feed, awkward_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_batches_merge_alike_in_any_order_and_twice(
+    spark, feed, awkward_dir, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(intake, "BROADCAST_ROWS", broadcast_rows)
     table = str(tmp_path / "history")
     intake.create_history(catalog.history(spark, awkward_dir), table)
     untouched = set(Path(table, "month_start=2022-06-01").iterdir())
