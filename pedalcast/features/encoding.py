@@ -141,7 +141,8 @@ def learn_statistics(
     levels = levels.where(F.col("place") <= MAX_LEVELS + 1).drop("place")
     entries = numbers.unionByName(levels, allowMissingColumns=True)
     entry = F.struct(*[name for name in entries.columns if name not in keys])
-    return entries.groupBy(*keys).agg(F.to_json(F.collect_list(entry)).alias("statistics"))
+    statistics = F.to_json(F.collect_list(entry), {"ignoreNullFields": "true"})
+    return entries.groupBy(*keys).agg(statistics.alias("statistics"))
 
 
 def _numeric_term(design: Design, feature: Feature, learned: dict) -> Term:

@@ -14,7 +14,7 @@ from pedalcast.models.loss import check_fit_power
 from pedalcast.models.settings import Settings
 from pedalcast.operators.splits import FOLD
 
-# The most rows that one task is ever given to fit alone: about 70 MB of inputs.
+# The most rows that one task is ever given to fit alone: 70 MB, half of a usual partition.
 TASK_ROWS = 500_000
 
 

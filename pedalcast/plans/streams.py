@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.plans import catalog
-from pedalcast.runtime import run_folder
+from pedalcast.runtime import run_folder, session_settings
 from pedalcast.streaming import inputs, jobs
 from pedalcast.streaming.outputs import Destination, StreamJob
 
@@ -57,4 +57,8 @@ def _replay(
 ) -> DataFrame:
     folder, table = run_folder(spark, job.__name__), catalog.location(data_dir, name)
     stream = inputs.replay_table(spark, table, _SCHEMAS[name], f"{folder}/landing")
-    return job(stream, Destination(folder), **options).finish()
+    # A stream keeps the number of state partitions that it starts with, so size it to the table.
+    n_splits = catalog.table(spark, data_dir, name).rdd.getNumPartitions()
+    n_partitions = max(n_splits, spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        return job(stream, Destination(folder), **options).finish()

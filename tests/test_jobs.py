@@ -14,11 +14,12 @@ from pedalcast.jobs.evaluate import evaluate_models
 from pedalcast.jobs.explore import exploration_report
 from pedalcast.jobs.train import train_and_tune, tune_per_group
 from pedalcast.jobs.workflow import Workflow
+from pedalcast.models import tuning
 from pedalcast.models.boosting import TreeLearner
 from pedalcast.models.glm import GlmLearner
 from pedalcast.models.settings import GlmSettings, TreeSettings
 from pedalcast.models.stored import write_settings
-from pedalcast.plans import catalog, equivalent_sql, exploration
+from pedalcast.plans import catalog, equivalent_sql, exploration, training, workflows
 from tests import brute_force
 from tests.brute_force import counts, deviance, fit_glm, predict_glm
 from tests.support import assert_same_rows, keyed, run_sql
@@ -119,6 +120,43 @@ def test_workflow_resumes_and_keeps_finished_stages(spark, awkward_dir, tmp_path
         assert row["tweedie_deviance"] < row["baseline_deviance"]
 
 
+@pytest.fixture
+def short_tree_search(monkeypatch):
+    """The standard draw of twenty settings, but with few and small trees."""
+    short = {"learning_rate": (0.1, 0.3), "n_estimators": (5, 15), "num_leaves": (4, 8)}
+    monkeypatch.setattr(tuning, "TREE_SPACE", tuning.TREE_SPACE | short)
+
+
+@pytest.mark.parametrize(
+    ("query", "score"),
+    [
+        (workflows.train_and_tune_job, "validation_deviance"),
+        (workflows.files_to_report_job, "tweedie_deviance"),
+        (training.tune_models_per_system, "validation_deviance"),
+    ],
+)
+def test_tuned_models_beat_the_baseline(spark, awkward_dir, short_tree_search, query, score):
+    rows = [row.asDict() for row in query(spark, awkward_dir).collect()]
+    rows = [row for row in rows if row.get("system_id", 1) == 1]
+    assert sorted(row["model"] for row in rows) == ["glm", "trees"]
+    assert all(row[score] < row["baseline_deviance"] for row in rows)
+
+
+def test_random_search_ranks_twenty_different_settings(spark, awkward_dir, short_tree_search):
+    rows = training.tree_random_search(spark, awkward_dir).collect()
+    rows.sort(key=lambda row: (row["cv_deviance"], row["candidate"]))
+    assert [row["rank"] for row in rows] == list(range(1, 21))
+    assert len({row[1:5] for row in rows}) == 20
+    assert (rows[-1]["learning_rate"], rows[-1]["n_estimators"]) == (0.1, 5)
+
+
+def test_evaluation_rebuilds_the_saved_linear_model(spark, awkward_dir):
+    train, held = brute_force.samples(awkward_dir)
+    errors = counts(held) - predict_glm(train, fit_glm(train, 0.05, 0.5), held)
+    row = keyed(workflows.evaluate_models_job(spark, awkward_dir), "model")["glm"]
+    assert (row["rmse"], row["mae"]) == approx(((errors**2).mean() ** 0.5, abs(errors).mean()))
+
+
 def test_command_line_runs_a_query_and_reports_bad_input_briefly(spark, awkward_dir, capsys):
     cli.main(["query", "precipitation_occurrence", awkward_dir])
     assert "No Rainfall" in capsys.readouterr().out
