@@ -1,14 +1,16 @@
-"""Joins and running totals that hold up when one key owns a large share of the rows.
+"""Joins, running totals and deduplication that hold up when one key owns many of the rows.
 
-Each operator measures its input first, takes the cheap plan below a fixed bound, and an exact
-plan that splits hot keys above it.
+Joins and running totals measure their input first. They take the cheap plan below a fixed bound,
+and an exact plan that splits hot keys above it.
 """
 
 import functools
 import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,20 @@ def latest_per_key(
     return grouped.select(*keys, "_winner.*", *grouped.columns[len(keys) + 1 :])
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each id's first row in a stream.
+
+    Streaming deduplication has no partial step, so a flood of copies would all reach one task.
+    They are thinned to one per Arrow batch before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def _window_sums(
     weights: Mapping[str, Column], keys: Sequence[str], order: Sequence[Column]
 ) -> dict[str, Column]:

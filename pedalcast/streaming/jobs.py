@@ -14,7 +14,7 @@ from pedalcast.models.base import DemandModel
 from pedalcast.operators import cleaning
 from pedalcast.operators.levels import mean_demand
 from pedalcast.operators.metrics import regression_metrics
-from pedalcast.operators.skew import latest_per_key
+from pedalcast.operators.skew import first_copies, latest_per_key
 from pedalcast.operators.splits import functioning_hours
 from pedalcast.runtime import cached
 from pedalcast.schema import COUNT, FLAGS, ZONE_HOUR
@@ -34,7 +34,7 @@ _INTAKE_COUNTERS = ("n_files", "n_accepted", "n_refused", "n_rows", "total_renta
 def clean_feed(feed: DataFrame, to: Destination) -> StreamJob:
     """Append each clean record to ``cleaned`` once, and each refused one to ``quarantine``."""
     cleaned = to.append(_distinct_clean(feed), "cleaned")
-    refused = to.append(cleaning.refused_records(feed).dropDuplicates(["record_id"]), "quarantine")
+    refused = to.append(first_copies(cleaning.refused_records(feed), "record_id"), "quarantine")
     return StreamJob([*cleaned.queries, *refused.queries], cleaned.read)
 
 
@@ -63,7 +63,7 @@ def hour_season_means(feed: DataFrame, to: Destination) -> StreamJob:
     """Keep each system's mean demand by hour and season."""
     keys = ["system_id", "hour", "seasons"]
     records = cleaning.clean_records(feed).select("record_id", *keys, COUNT)
-    means = mean_demand(records.dropDuplicates(["record_id"]), keys)
+    means = mean_demand(first_copies(records, "record_id"), keys)
     return to.keep_current(means, "hour_season_means", keys)
 
 
@@ -83,7 +83,8 @@ def score_feed(feed: DataFrame, to: Destination, models: Mapping[str, DemandMode
 def daily_forecast_metrics(log: DataFrame, to: Destination) -> StreamJob:
     """Keep each model's accuracy per predicted day, revising past days as late rows come in."""
     keys = ["model", "date"]
-    metrics = regression_metrics(log.dropDuplicates(["forecast_id"]), keys).drop("bias")
+    forecasts = first_copies(log.select("forecast_id", *keys, "actual", "predicted"), "forecast_id")
+    metrics = regression_metrics(forecasts, keys).drop("bias")
     return to.keep_current(metrics, "daily_forecast_metrics", keys)
 
 
@@ -110,7 +111,7 @@ def csv_intake(deliveries: DataFrame, to: Destination) -> StreamJob:
 
 
 def _distinct_clean(feed: DataFrame) -> DataFrame:
-    return cleaning.clean_records(feed).dropDuplicates(["record_id"])
+    return first_copies(cleaning.clean_records(feed), "record_id")
 
 
 def _add_totals(earlier: DataFrame, verdicts: DataFrame, rows: DataFrame) -> DataFrame:

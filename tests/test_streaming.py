@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 from pytest import approx
 
+from pedalcast.operators.skew import first_copies
 from pedalcast.plans import catalog, equivalent_sql, streams
 from pedalcast.streaming import inputs, jobs
 from pedalcast.streaming.outputs import Destination, KeyedTable, write_batch
@@ -57,6 +58,16 @@ def test_resuming_after_an_unconfirmed_batch_neither_loses_nor_doubles(
         assert len(keyed(spark.read.parquet(str(output / "refused_files")), "file_id")) == n_refused
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    flood = spark.range(5_000).selectExpr("if(id < 10, id, 0) AS record_id")
+    flood.coalesce(1).write.parquet(str(tmp_path / "in"))
+    records = first_copies(inputs.watch_folder(spark, tmp_path / "in", flood.schema), "record_id")
+    job = Destination(str(tmp_path / "out")).append(records, "records")
+    assert sorted(row["record_id"] for row in job.finish().collect()) == list(range(10))
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_arriving_records_are_scored_like_the_cleaned_rows(spark, data_dir):
     rows = expected_table(data_dir, "stream_clean_feed").to_pandas()
     rows = rows[rows["functioning_day"] == "Yes"].sort_values("record_id")
