@@ -2,6 +2,7 @@
 
 import functools
 import io
+import itertools
 import tempfile
 import threading
 import uuid
@@ -27,6 +28,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARALLEL_JOBS = 6
+COLUMNS_PER_GENERATOR = 10
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -144,8 +146,10 @@ def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Catalyst copies a plain column's expression into every later filter, and merges projections
     until the generated method is too long for the JIT. It does neither across a generator.
     """
-    row = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return frame.select("*", F.inline(F.array(row))) if columns else frame
+    for some in itertools.batched(columns.items(), COLUMNS_PER_GENERATOR):
+        row = F.struct(*[value.alias(name) for name, value in some])
+        frame = frame.select("*", F.inline(F.array(row)))
+    return frame
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
