@@ -61,6 +61,11 @@ def _merge(spark: SparkSession, given: Arguments) -> None:
     intake.merge_feed(feed, given.table)
 
 
+def _compact(spark: SparkSession, given: Arguments) -> None:
+    """Write the current rows of a merged table as a new table without pending changes."""
+    intake.compact_history(spark, given.table, given.output)
+
+
 def _explore(spark: SparkSession, given: Arguments) -> DataFrame:
     """Write every exploration table of a processed table."""
     return explore.exploration_report(load_processed(spark, given.source), given.report)
@@ -132,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--quarantine", help="where refused records go")
     merge = command("merge", _merge, "source", "table")
     merge.add_argument("--create-from", help="a processed history to start the table from")
+    command("compact", _compact, "table", "output")
     command("explore", _explore, "source", "report")
     tuning = modelling("train", _train, "source", "results")
     tuning.add_argument("--per", help="tune separately for each value of this column")

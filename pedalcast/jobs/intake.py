@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pedalcast.functions.values import column
 from pedalcast.operators.cleaning import clean_records, refused_records
@@ -25,7 +26,10 @@ HISTORY_SCHEMA = ", ".join(
 
 _OBSERVATION = ("zone_id", "system_id", "date", COUNT, "hour", *MEASURES, *LABELS)
 _PARTITION = "month_start"
-_STAGING, _STAGED, _PUBLISHED = "_merges", "_STAGED", "_PUBLISHED"
+# With the month in the key, a filter on it still prunes the base's folders.
+_KEY = [_PARTITION, *ZONE_HOUR]
+_PRECEDENCE = ["received_at", "source_id"]
+_MERGES, _FINISHED = "_merges", "_FINISHED"
 
 
 def clean_feed(feed: DataFrame, output: str, quarantine: str | None = None) -> DataFrame:
@@ -42,10 +46,16 @@ def clean_feed(feed: DataFrame, output: str, quarantine: str | None = None) -> D
 
 
 def quarantine_feed(feed: DataFrame, quarantine: str) -> DataFrame:
-    """Save each refused record once, with all raw columns, its reasons and its ``n_copies``."""
-    refused = refused_records(feed)
-    counted = refused.groupBy(*map(column, refused.columns)).agg(F.count("*").alias("n_copies"))
-    return save_table(counted, quarantine)
+    """Save each refused record once, with all raw columns, its reasons and its ``n_copies``.
+
+    Copies are known by their ``record_id``, or by all their columns where there is none.
+    """
+    refused, n_copies = refused_records(feed), F.count("*").alias("n_copies")
+    if "record_id" in refused.columns:
+        copies = refused.select("record_id", F.struct("*").alias("record")).groupBy("record_id")
+        counted = copies.agg(F.first("record").alias("record"), n_copies)
+        return save_table(counted.select("record.*", "n_copies"), quarantine)
+    return save_table(refused.groupBy(*map(column, refused.columns)).agg(n_copies), quarantine)
 
 
 def create_history(history: DataFrame, table: str) -> None:
@@ -62,13 +72,26 @@ def create_history(history: DataFrame, table: str) -> None:
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
     current = latest_per_key(versions, ZONE_HOUR, ["source_id"])
-    save_table(_by_month(current), table, _PARTITION)
+    # A rebalance gathers each month into few files, and splits a month that is too large.
+    save_table(_with_month(current).hint("rebalance", _PARTITION), table, _PARTITION)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
-    """The merged table: one current row per zone, date and hour."""
+    """The merged table: one current row per zone, date and hour.
+
+    The changes are laid over the base. If they are few their keys are broadcast, and the rows
+    that they leave alone are not shuffled.
+    """
     files.require(spark, table, "history table")
-    return spark.read.schema(HISTORY_SCHEMA).parquet(table)
+    base = spark.read.schema(HISTORY_SCHEMA).parquet(table)
+    if not (merges := _finished_merges(spark, table)):
+        return base
+    changes = spark.read.schema(HISTORY_SCHEMA).parquet(*merges)
+    if changes.count() > BROADCAST_ROWS:
+        return _resolve(base, changes)
+    keys = F.broadcast(changes.select(*_KEY))
+    touched, untouched = (base.join(keys, _KEY, how) for how in ("semi", "anti"))
+    return _resolve(touched, changes).unionByName(untouched).select(*base.columns)
 
 
 def merge_feed(feed: DataFrame, table: str) -> None:
@@ -77,58 +100,44 @@ def merge_feed(feed: DataFrame, table: str) -> None:
     The latest ``received_at`` wins, then the greatest id, and the feed always beats the original
     history. That order is stored with each row, so batches can come twice or in any order.
 
-    Only the months that the feed touches are read and rewritten. They are staged in full before
-    any is replaced, and the next merge finishes a replacement that was stopped midway.
+    Only the batch's winning rows are written, to a folder of their own that counts once it is
+    complete. Nothing stored is read or replaced, so a merge that stops midway does no harm.
     """
     spark = feed.sparkSession
-    for name in files.children(spark, f"{table}/{_STAGING}"):
-        _publish(spark, f"{table}/{_STAGING}/{name}", table)
-
-    changes = clean_records(feed).select(
+    files.require(spark, table, "history table")
+    versions = clean_records(feed).select(
         *_OBSERVATION,
         F.col("record_id").alias("source_id"),
         F.lit("inserted").alias("outcome"),
         "received_at",
     )
-    staging = f"{table}/{_STAGING}/{uuid.uuid4().hex}"
-    with cached(changes):
-        merged = _merged_months(read_history(spark, table), changes)
-        merged.write.parquet(staging, partitionBy=_PARTITION)
-    files.write_bytes(spark, f"{staging}/{_STAGED}", b"")
-    _publish(spark, staging, table)
-    # The marker goes first, so that a half-removed folder is never taken for a staged one.
-    files.discard_scratch(spark, f"{staging}/{_STAGED}")
-    files.discard_scratch(spark, staging)
-
-
-def _merged_months(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """All rows of the months that change. The keys of a small batch are broadcast, so that the
-    stored rows that it leaves alone are copied without a shuffle."""
-    changes_by_month = dict(changes.groupBy(F.trunc("date", "month")).count().collect())
-    stored = history.where(F.col(_PARTITION).isin(list(changes_by_month)))
-    if sum(changes_by_month.values()) > BROADCAST_ROWS:
-        return _resolve(stored, changes)
-    keys = F.broadcast(changes.select(*ZONE_HOUR))
-    touched, untouched = (stored.join(keys, list(ZONE_HOUR), how) for how in ("semi", "anti"))
-    return untouched.unionByName(_resolve(touched, changes))
+    winners = _with_month(latest_per_key(versions, ZONE_HOUR, _PRECEDENCE))
+    folder = f"{table}/{_MERGES}/{uuid.uuid4().hex}"
+    try:
+        winners.to(StructType.fromDDL(HISTORY_SCHEMA)).write.parquet(folder)
+        files.write_bytes(spark, f"{folder}/{_FINISHED}", b"")
+    except BaseException:
+        files.discard_scratch(spark, folder)
+        raise
 
 
-def _resolve(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    versions, outcome = stored.drop(_PARTITION).unionByName(changes), F.col("outcome")
-    combined = F.when(F.min(outcome) == F.max(outcome), F.min(outcome)).otherwise("updated")
-    order = ["received_at", "source_id"]
-    latest = latest_per_key(versions, ZONE_HOUR, order, combined.alias("combined"))
-    return _by_month(latest.drop("outcome").withColumnRenamed("combined", "outcome"))
+def compact_history(spark: SparkSession, table: str, output: str) -> None:
+    """Write the current rows as a new table, which is read without resolving any changes."""
+    months = read_history(spark, table).hint("rebalance", _PARTITION)
+    months.write.parquet(output, partitionBy=_PARTITION)
+
 
+def _finished_merges(spark: SparkSession, table: str) -> list[str]:
+    folders = (f"{table}/{_MERGES}/{name}" for name in files.children(spark, f"{table}/{_MERGES}"))
+    return [folder for folder in folders if files.exists(spark, f"{folder}/{_FINISHED}")]
 
-def _by_month(rows: DataFrame) -> DataFrame:
-    """A rebalance gathers each month into few files, and splits a month that is too large."""
-    return rows.withColumn(_PARTITION, F.trunc("date", "month")).hint("rebalance", _PARTITION)
+
+def _resolve(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    outcome = F.col("outcome")
+    combined = F.when(F.min(outcome) == F.max(outcome), F.min(outcome)).otherwise("updated")
+    latest = latest_per_key(stored.unionByName(changes), _KEY, _PRECEDENCE, combined.alias("both"))
+    return latest.withColumn("outcome", F.col("both")).select(*changes.columns)
 
 
-def _publish(spark: SparkSession, staging: str, table: str) -> None:
-    markers = files.children(spark, staging)
-    if _STAGED in markers and _PUBLISHED not in markers:
-        months = read_history(spark, staging).write.option("partitionOverwriteMode", "dynamic")
-        months.parquet(table, mode="overwrite", partitionBy=_PARTITION)
-        files.write_bytes(spark, f"{staging}/{_PUBLISHED}", b"")
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_PARTITION, F.trunc("date", "month"))
