@@ -7,8 +7,9 @@ and an exact plan that splits hot keys above it.
 import functools
 import math
 import operator
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -105,14 +106,14 @@ def first_copies(stream: DataFrame, key: str) -> DataFrame:
     """Each id's first row in a stream.
 
     Streaming deduplication has no partial step, so a flood of copies would all reach one task.
-    They are thinned to one per Arrow batch before the shuffle.
+    They are thinned to one per Arrow batch before the shuffle; only the ids leave the JVM for that.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), pa.array(np.arange(len(ids))))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.where(first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def _window_sums(

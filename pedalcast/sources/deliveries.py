@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions.values import parse_decimal, parse_integer, strip
-from pedalcast.runtime import computed_once, local_frame, spread
+from pedalcast.runtime import computed_once, spread
 from pedalcast.schema import COUNT, CSV_HEADERS, MEASURES, require_columns
 from pedalcast.sources import files
 from pedalcast.sources.tables import read_table
@@ -41,20 +41,20 @@ def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     files.require(spark, path, "delivery folder")
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    filled = scan.select(_without_scheme(F.col("_metadata.file_path")).alias("uri"), "content")
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    filled = scan.select(_without_scheme(decoded).alias("path"), "content")
     # The scan skips files without content, but an empty delivery has to be reported too.
-    listed = local_frame(spark, zip(scan.inputFiles()), "uri string")
-    empty = listed.select(_without_scheme(F.col("uri")).alias("uri")).join(filled, "uri", "anti")
+    listed = files.listing(spark, path).select(_without_scheme(F.col("path")).alias("path"))
+    empty = listed.join(filled, "path", "anti").withColumn("content", F.lit(b""))
 
     def folder_id(name: str) -> Column:
-        return F.regexp_extract("uri", rf"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
+        return F.regexp_extract("path", rf"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
 
-    name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    return filled.unionByName(empty.withColumn("content", F.lit(b""))).select(
-        F.coalesce(folder_id("file_id"), F.xxhash64("uri")).alias("file_id"),
+    return filled.unionByName(empty).select(
+        F.coalesce(folder_id("file_id"), F.xxhash64("path")).alias("file_id"),
         folder_id("system_id").alias("system_id"),
         folder_id("zone_id").alias("zone_id"),
-        F.url_decode(name).alias("file_name"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").alias("csv_bytes"),
     )
 

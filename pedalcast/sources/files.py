@@ -1,9 +1,14 @@
 """Small files (settings, metrics, markers) on any file system that Spark can reach."""
 
+import itertools
 import json
+from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+LISTED_BYTES_PER_TASK = 2**30
+ENTRIES_PER_WRITE = 1_000
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -17,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at ``path`` is a file rather than a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Stop with an error that names the absent input."""
     if not exists(spark, path):
@@ -37,12 +48,42 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of every file at or under ``path``, as a table that the executors produce.
+
+    Unlike Spark's file sources, this input format reports empty files too. None is opened.
+    """
+    jvm = spark._jvm
+    settings = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    prefix = "mapreduce.input.fileinputformat"
+    settings.setBoolean(f"{prefix}.input.dir.recursive", True)
+    settings.set(f"{prefix}.split.maxsize", str(LISTED_BYTES_PER_TASK))
+    names = "org.apache.spark.input.StreamInputFormat", "java.lang.String", "java.lang.Object"
+    entries = spark._jsc.newAPIHadoopFile(
+        str(path), *map(jvm.java.lang.Class.forName, names), settings
+    )
+    text = jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = spark._jsparkSession.createDataset(entries.keys().rdd(), text)
+    return DataFrame(paths.toDF(), spark).toDF("path")
+
+
+def measure(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file, creating its folders and replacing an earlier version."""
+    _write_pieces(spark, path, [content])
+
+
+def _write_pieces(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(content)
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
 
@@ -63,6 +104,18 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_bytes(spark, path, json.dumps(content, indent=2, sort_keys=True).encode())
 
 
+def write_json_entries(spark: SparkSession, path: str, entries: Iterable[tuple[str, Any]]) -> None:
+    """:func:`write_json` for an object of any size, whose entries come in the order of their keys."""
+
+    def pieces() -> Iterable[str]:
+        yield "{"
+        for number, some in enumerate(itertools.batched(entries, ENTRIES_PER_WRITE)):
+            yield "," * bool(number) + json.dumps(dict(some), indent=2, sort_keys=True)[1:-2]
+        yield "\n}"
+
+    _write_pieces(spark, path, map(str.encode, pieces()))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file."""
     return json.loads(read_text(spark, path))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pedalcast.errors import DataRuleError, MissingColumnsError
 from pedalcast.functions.dates import calendar_columns, parse_iso
 from pedalcast.functions.values import finite, occurs
+from pedalcast.runtime import session_settings
 from pedalcast.schema import FLAGS, MEASURES
 from pedalcast.sources import files
 
@@ -18,8 +19,7 @@ _NANOS_PER_DAY = 86_400 * 10**9
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder, stopping with a clear error if it is absent.
 
-    pandas stores dates as nanosecond timestamps, which Spark only reads as longs. The session
-    is switched to that reading when such a file turns up.
+    pandas stores dates as nanosecond timestamps, which Spark only reads as longs.
     """
     files.require(spark, path, "table")
     try:
@@ -27,8 +27,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as error:
         if "NANOS" not in str(error):
             raise
-        spark.conf.set(_NANOS_AS_LONG, "true")
-        return spark.read.parquet(str(path))
+    with session_settings(spark, {_NANOS_AS_LONG: "true"}):
+        schema = spark.read.parquet(str(path)).schema
+    return spark.read.schema(schema).parquet(str(path))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -50,11 +51,14 @@ def save_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
-def load_processed(spark: SparkSession, path: str, *, quarantine: str | None = None) -> DataFrame:
+def load_processed(
+    spark: SparkSession, path: str, *, quarantine: str | None = None, add_calendar: bool = True
+) -> DataFrame:
     """Load a processed table of any age in today's layout.
 
     Dates stored as text are parsed. Rows whose text is no date are written to ``quarantine``;
     without one the load is strict and stops on them. Typed dates are left as they are.
+    Without ``add_calendar`` an absent month or weekday stays absent.
     """
     stored = read_table(spark, path)
     name = next((name for name in ("date", "date_text") if name in stored.columns), None)
@@ -69,16 +73,17 @@ def load_processed(spark: SparkSession, path: str, *, quarantine: str | None = N
         elif example := unreadable.select(name).take(1):
             raise DataRuleError(f"{path} holds unreadable dates, such as {example[0][name]!r}")
         stored = stored.where(date.isNotNull())
-    return complete_layout(stored.withColumn(name, date).withColumnRenamed(name, "date"))
+    dated = stored.withColumn(name, date).withColumnRenamed(name, "date")
+    return complete_layout(dated, add_calendar=add_calendar)
 
 
-def complete_layout(processed: DataFrame) -> DataFrame:
+def complete_layout(processed: DataFrame, *, add_calendar: bool = True) -> DataFrame:
     """Null the NaN and infinite measures, and add the calendar columns and flags that are absent.
 
     A flag is only added where its measure is stored; nothing is invented.
     """
     present = set(processed.columns)
-    derived = calendar_columns(F.col("date"))
+    derived = calendar_columns(F.col("date")) if add_calendar else {}
     derived |= {flag: occurs(F.col(name)) for flag, name in FLAGS.items() if name in present}
     return processed.withColumns(
         {name: finite(F.col(name)) for name in MEASURES if name in present}

@@ -8,6 +8,8 @@ from pedalcast.schema import COUNT, FEED_MEASURES, LABELS
 from pedalcast.sources import files
 from pedalcast.sources.tables import read_table
 
+BATCH_BYTES = 16 * 2**30
+
 FEED_SCHEMA = ", ".join(
     [
         "record_id bigint, system_id bigint, zone_id bigint, received_at timestamp_ntz",
@@ -23,25 +25,26 @@ FORECAST_SCHEMA = """forecast_id bigint, model string, system_id bigint, zone_id
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that lie or land in ``folder``."""
+    """The rows of the Parquet files that lie or land in ``folder``. A batch takes files up to
+    ``batch_bytes``, and always at least one."""
     files.require(spark, folder, "landing folder")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(str(folder))
 
 
 def replay_table(
     spark: SparkSession, table: str, schema: str, landing: str, batches: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a streaming job.
+    """A stored table as a stream, to backfill a streaming job. It comes in about ``batches``
+    batches, or in as many as it takes to keep each within ``BATCH_BYTES``.
 
-    A table of many files is read where it lies. One with too few is dealt into ``landing``.
+    A folder of files is read where it lies. A single file is dealt into ``landing``.
     """
     stored = read_table(spark, table)
-    n_files = len(stored.inputFiles())
-    if n_files < batches:
-        n_files = batches * max(stored.rdd.getNumPartitions(), 1)
-        stored.repartition(n_files).write.parquet(landing)
+    if files.is_file(spark, table):
+        stored.repartition(batches * max(stored.rdd.getNumPartitions(), 1)).write.parquet(landing)
         table = landing
-    return watch_folder(spark, table, schema, math.ceil(n_files / batches))
+    even_share = math.ceil(files.measure(spark, table) / batches)
+    return watch_folder(spark, table, schema, min(even_share, BATCH_BYTES))

@@ -11,6 +11,7 @@ from pedalcast.errors import DataRuleError, MissingColumnsError
 from pedalcast.jobs import intake
 from pedalcast.operators.cleaning import clean_records, judge_files
 from pedalcast.plans import catalog, equivalent_sql
+from pedalcast.sources import files
 from pedalcast.sources.deliveries import load_deliveries, parse_deliveries, read_uniform_csv
 from pedalcast.sources.tables import load_processed, save_table
 from tests.awkward_tables import HEADER, LINE
@@ -33,6 +34,15 @@ def test_a_folder_of_files_reads_like_the_table_of_files(spark, awkward_dir, tmp
     assert_same_rows(parse_deliveries(folder), parse_deliveries(table))
 
 
+def test_empty_files_and_odd_names_are_listed_outside_the_plan(spark, tmp_path):
+    contents = {"a b+c%20.csv": b"x", "empty +%.csv": b"", "_hidden": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    folder = load_deliveries(spark, tmp_path).select("file_name", "csv_bytes")
+    assert sorted(folder.collect()) == list(contents.items())[:2]
+    assert "LocalRelation" not in folder._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_single_file_needs_no_ids(spark, tmp_path):
     (tmp_path / "year.csv").write_text(f"{HEADER}\n{LINE}\n", "latin-1")
     lines = parse_deliveries(load_deliveries(spark, tmp_path / "year.csv"), keep_files=True)
@@ -104,6 +114,9 @@ def test_a_table_from_pandas_keeps_its_own_calendar_columns(spark, tmp_path):
     stored.to_parquet(tmp_path / "nanoseconds.parquet")
     loaded = load_processed(spark, tmp_path / "nanoseconds.parquet")
     assert loaded.collect() == [(date(2017, 12, 1), 1, 4), (date(1969, 12, 31), 1, 2)]
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+    bare = load_processed(spark, tmp_path / "nanoseconds.parquet", add_calendar=False)
+    assert bare.columns == ["date", "month"]
     stored[["month"]].to_parquet(tmp_path / "undated.parquet")
     with pytest.raises(MissingColumnsError, match="date"):
         load_processed(spark, tmp_path / "undated.parquet")
@@ -130,20 +143,57 @@ def test_batches_merge_alike_in_any_order_and_twice(
     assert set(Path(table, "month_start=2022-06-01").iterdir()) == untouched
 
 
-def test_a_merge_that_stopped_while_replacing_months_loses_nothing(
-    spark, feed, awkward_dir, tmp_path, monkeypatch
-):
+def test_a_merge_that_stopped_midway_loses_nothing(spark, feed, awkward_dir, tmp_path, monkeypatch):
     table = str(tmp_path / "history")
     intake.create_history(catalog.history(spark, awkward_dir), table)
+    before = intake.read_history(spark, table)
 
-    def lose_a_month_and_stop(*_):
-        for part in Path(table, "month_start=2021-03-01").glob("*.parquet"):
-            part.unlink()
+    def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(intake, "_publish", lose_a_month_and_stop)
-        intake.merge_feed(feed.where("record_id % 2 = 0"), table)
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "write_bytes", stop)
+        with pytest.raises(InterruptedError):
+            intake.merge_feed(feed, table)
+        assert not any(Path(table, "_merges").iterdir())
+        patched.setattr(files, "discard_scratch", stop)
+        with pytest.raises(InterruptedError):
+            intake.merge_feed(feed.where("record_id % 2 = 0"), table)
+    assert_same_rows(intake.read_history(spark, table), before)
     intake.merge_feed(feed.where("record_id % 2 = 1"), table)
     intake.merge_feed(feed.where("record_id % 2 = 0"), table)
     assert_fully_merged(spark, table, awkward_dir)
+
+
+def test_a_correction_in_every_month_leaves_the_base_files_untouched(
+    spark, feed, awkward_dir, tmp_path
+):
+    def stored_files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("history/*=*/*")}
+
+    table = str(tmp_path / "history")
+    intake.create_history(catalog.history(spark, awkward_dir), table)
+    before = stored_files()
+    correctable = intake.read_history(spark, table).where("hour BETWEEN 0 AND 23")
+    hours = correctable.dropDuplicates(["month_start"]).collect()
+    record = feed.join(clean_records(feed), "record_id", "semi").first().asDict()
+    corrections = [
+        record
+        | {"record_id": n, "zone_id": row.zone_id, "hour": row.hour}
+        | {"date_text": f"{row.date:%d/%m/%Y}"}
+        for n, row in enumerate(hours)
+    ]
+    intake.merge_feed(spark.createDataFrame(corrections, feed.schema), table)
+    assert stored_files() == before
+    (changes,) = tmp_path.glob("history/_merges/*")
+    updated = intake.read_history(spark, table).where("outcome = 'updated'")
+    assert len(pd.read_parquet(changes)) == updated.count() == len(hours) > 12
+
+
+def test_merges_go_on_after_compaction(spark, feed, awkward_dir, tmp_path):
+    table, compacted = str(tmp_path / "history"), str(tmp_path / "compacted")
+    intake.create_history(catalog.history(spark, awkward_dir), table)
+    intake.merge_feed(feed.where("record_id % 3 > 0"), table)
+    intake.compact_history(spark, table, compacted)
+    intake.merge_feed(feed.where("record_id % 3 < 2"), compacted)
+    assert_fully_merged(spark, compacted, awkward_dir)

@@ -93,6 +93,15 @@ def test_a_table_is_replayed_in_several_batches_and_a_failure_is_raised(
         jobs.feed_quality(feed, Destination(str(tmp_path))).finish()
 
 
+def test_batches_of_a_large_table_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    spark.range(0, 600, 1, 6).write.parquet(str(tmp_path / "table"))
+    monkeypatch.setattr(inputs, "BATCH_BYTES", 1)
+    stream, sizes = inputs.replay_table(spark, str(tmp_path / "table"), "id bigint", "unused"), []
+    to = Destination(str(tmp_path / "out"))
+    to.each_batch(stream, "sizes", lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert sizes == [100] * 6
+
+
 def test_keyed_table_skips_half_written_batches_and_starts_from_its_snapshot(spark, tmp_path):
     schema = StructType.fromDDL("key int, value string")
     table = KeyedTable(spark, str(tmp_path), ["key"], schema, snapshot_interval=2)
