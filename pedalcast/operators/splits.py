@@ -13,10 +13,21 @@ from pedalcast.functions.hashing import MAX_MODULO, digest_modulo, key_text, lot
 from pedalcast.functions.values import column
 from pedalcast.operators.shuffling import tickets_at, with_positions
 from pedalcast.runtime import computed_once
-from pedalcast.schema import COUNT, SAMPLE, TRAIN, VALIDATION, require_columns, row_identity
+from pedalcast.schema import (
+    COUNT,
+    ROW_IDS,
+    SAMPLE,
+    TRAIN,
+    VALIDATION,
+    require_columns,
+    row_identity,
+)
 
 FOLD = "fold"
 
+_COPY = "_copy"
+_COPIES_PER_ROW = 100_000
+
 
 def split_samples(
     frame: DataFrame,
@@ -77,18 +88,19 @@ def random_split(
 ) -> DataFrame:
     """Put exactly ``round(train_fraction * n)`` randomly chosen rows into the train sample.
 
-    Only the ticket at the cut is searched for, so the rows themselves are never shuffled.
-    ``keys`` should tell rows apart: rows with equal keys stay together, even at the cut.
+    Only the ticket at the cut is searched for, so rows with an id are never shuffled. Without an
+    id, copies of a row are numbered first and drawn one by one. Given ``keys`` should tell rows
+    apart: rows with equal keys stay together, even at the cut.
     """
     _check_fraction(train_fraction)
-    ticket = _ticket(frame, keys, seed)
+    frame, ticket = _ticketed(frame, keys, seed)
 
     def first_validation_rank(n_rows: int) -> list[int]:
         n_train = round(train_fraction * n_rows)
         return [n_train] if n_train < n_rows else []
 
     cuts = tickets_at(frame, ticket, first_validation_rank)
-    return frame.withColumn(sample_column, _sample(_cuts_passed(ticket, cuts) == 0))
+    return frame.withColumn(sample_column, _sample(_cuts_passed(ticket, cuts) == 0)).drop(_COPY)
 
 
 def assign_folds(
@@ -96,7 +108,7 @@ def assign_folds(
 ) -> DataFrame:
     """Deal the rows at random into equal folds; the first ``n mod n_folds`` get one row more."""
     _check_folds(n_folds)
-    ticket = _ticket(frame, keys, seed)
+    frame, ticket = _ticketed(frame, keys, seed)
 
     def fold_starts(n_rows: int) -> list[int]:
         if n_rows < n_folds:
@@ -104,7 +116,8 @@ def assign_folds(
         size, larger = divmod(n_rows, n_folds)
         return [fold * size + min(fold, larger) for fold in range(1, n_folds)]
 
-    return frame.withColumn(FOLD, _cuts_passed(ticket, tickets_at(frame, ticket, fold_starts)))
+    cuts = tickets_at(frame, ticket, fold_starts)
+    return frame.withColumn(FOLD, _cuts_passed(ticket, cuts)).drop(_COPY)
 
 
 def assign_folds_within(
@@ -113,11 +126,11 @@ def assign_folds_within(
     """Deal each group's rows as :func:`assign_folds` would deal them alone. A group with fewer
     rows than folds leaves its last folds empty."""
     _check_folds(n_folds)
-    placed = with_positions(frame, _ticket(frame, None, seed), require_columns(frame, by))
+    placed = with_positions(*_ticketed(frame, None, seed), require_columns(frame, by))
     size, larger = F.floor(F.col("group_size") / n_folds), F.col("group_size") % n_folds
     starts = [fold * size + F.least(F.lit(fold), larger) for fold in range(1, n_folds)]
     folded = placed.withColumn(FOLD, _cuts_passed(F.col("position"), starts))
-    return folded.drop("position", "group_size")
+    return folded.drop("position", "group_size", _COPY)
 
 
 def functioning_hours(processed: DataFrame) -> DataFrame:
@@ -164,9 +177,25 @@ def balance_report(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _ticket(frame: DataFrame, keys: Sequence[str] | None, seed: int) -> Column:
-    keys = require_columns(frame, row_identity(frame) if keys is None else keys)
-    return lottery_ticket(seed, [column(key) for key in keys])
+def _ticketed(frame: DataFrame, keys: Sequence[str] | None, seed: int) -> tuple[DataFrame, Column]:
+    """The rows and their tickets. Rows that nothing else tells apart get a copy number."""
+    if keys is None and tuple(keys := row_identity(frame)) not in ROW_IDS:
+        frame, keys = _with_copy_numbers(frame), [*keys, _COPY]
+    return frame, lottery_ticket(seed, [column(key) for key in require_columns(frame, keys)])
+
+
+def _with_copy_numbers(frame: DataFrame) -> DataFrame:
+    """Count the copies of each row and make them anew, those of a frequent row in many tasks."""
+    first, n_copies = F.col(_COPY), F.col("_n_copies")
+    last = F.least(first + _COPIES_PER_ROW - 1, n_copies)
+    return (
+        frame.groupBy(*map(column, frame.columns))
+        .agg(F.count("*").alias("_n_copies"))
+        .withColumn(_COPY, F.explode(F.sequence(F.lit(1), n_copies, F.lit(_COPIES_PER_ROW))))
+        .hint("rebalance")
+        .withColumn(_COPY, F.explode(F.sequence(first, last)))
+        .drop("_n_copies")
+    )
 
 
 def _cuts_passed(value: Column, cuts: Sequence[int | Column]) -> Column:

@@ -43,6 +43,16 @@ def test_random_split_follows_the_seed_and_nothing_else(spark):
     assert keyed(splits.random_split(rows, seed=1), "id") != keyed(split, "id")
 
 
+def test_repeated_rows_are_split_and_folded_exactly(spark, monkeypatch):
+    monkeypatch.setattr(splits, "_COPIES_PER_ROW", 50)
+    rows = spark.range(1_000).selectExpr("nullif(id % 3, 0) AS value", "1 AS system_id")
+    split = splits.random_split(rows).toPandas()
+    assert list(split) == [*rows.columns, "sample"] and (split["sample"] == "train").sum() == 800
+    assert sorted(split["value"].value_counts(dropna=False)) == [333, 333, 334]
+    for folded in splits.assign_folds(rows), splits.assign_folds_within(rows, ["system_id"]):
+        assert np.bincount(folded.toPandas()["fold"]).tolist() == [200] * 5
+
+
 def test_folds_are_equal_and_fair(spark, data_dir):
     rows = preparation.shuffled_folds(spark, data_dir).toPandas()
     n = catalog.train_rows(spark, data_dir).count()
