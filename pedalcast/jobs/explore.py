@@ -29,7 +29,7 @@ def intensities(suffix: str = "_positive") -> dict[str, Column]:
 
 def calendar_frequencies(counts: DataFrame) -> DataFrame:
     """The rows of every hour, weekday and month, from level counts."""
-    listed = levels.listed_frequencies(counts, CALENDAR_LEVELS)
+    listed = levels.listed_frequencies(counts, CALENDAR_LEVELS).drop("position")
     return listed.withColumn("level", F.col("level").cast("int"))
 
 

@@ -40,11 +40,13 @@ def level_counts(frame: DataFrame, features: Sequence[str], by: Sequence[str] =
 
 
 def listed_frequencies(counts: DataFrame, levels: Mapping[str, Iterable]) -> DataFrame:
-    """The counts of exactly the listed levels, with 0 for those that never occur."""
-    listed = [(feature, str(level)) for feature, known in levels.items() for level in known]
-    listed = local_frame(counts.sparkSession, listed, "feature string, level string")
-    found = counts.join(F.broadcast(listed), listed.columns, "semi")
-    return listed.join(found, listed.columns, "left").fillna(0, ["n"])
+    """The rows of exactly the listed levels, each with its ``position`` from 0 in its feature's
+    list. A level that never occurs has an ``n`` of 0."""
+    listed = [(name, str(level), k) for name in levels for k, level in enumerate(levels[name])]
+    listed = local_frame(counts.sparkSession, listed, "feature string, level string, position int")
+    keys = ["feature", "level"]
+    found = counts.join(F.broadcast(listed), keys, "semi")
+    return listed.join(found, keys, "left").fillna(0, ["n"])
 
 
 def ranked_frequencies(counts: DataFrame) -> DataFrame:
@@ -104,16 +106,20 @@ def demand_counts(frame: DataFrame, features: Sequence[str], target: str = COUNT
 
 
 def mean_demand_by_level(
-    frame: DataFrame, features: Sequence[str], target: str = COUNT
+    frame: DataFrame, features: Sequence[str] | Mapping[str, Iterable], target: str = COUNT
 ) -> DataFrame:
-    """``n`` and ``mean_count`` per feature and level, for many features in one scan."""
-    features = require_columns(frame, features)
+    """``n`` and ``mean_count`` per feature and level, for many features in one scan.
+
+    Features that come with lists of levels are reported as by :func:`listed_frequencies`.
+    """
+    names = require_columns(frame, features)
     require_columns(frame, [target])
-    combinations = frame.groupBy(*map(column, features)).agg(
+    combinations = frame.groupBy(*map(column, names)).agg(
         F.count(target).alias("_n"), F.sum(column(target).cast("double")).alias("_sum")
     )
-    return (
-        stack_levels(combinations, features, ["_n", "_sum"])
+    means = (
+        stack_levels(combinations, names, ["_n", "_sum"])
         .groupBy("feature", "level")
         .agg(F.sum("_n").alias("n"), F.try_divide(F.sum("_sum"), F.sum("_n")).alias("mean_count"))
     )
+    return listed_frequencies(means, features) if isinstance(features, Mapping) else means
