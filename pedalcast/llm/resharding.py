@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,11 +35,14 @@ def document_bytes(text: Column) -> Column:
 
 
 def write_shuffled(documents: DataFrame, table: str, file_bytes: int = FILE_BYTES) -> None:
-    """Write documents as a new table, in a pseudorandom order that is the same in every run."""
+    """Write documents as a new table, in a pseudorandom order that is the same in every run.
+    The repeats of a document are not next to each other."""
     n_bytes = documents.agg(F.sum(document_bytes(F.col("text")))).first()[0] or 0
     n_files = max(math.ceil(n_bytes / file_bytes), MIN_FILES)
-    ticket = F.xxhash64("doc_id", "text")
-    documents.repartition(n_files, ticket).sortWithinPartitions(ticket).write.parquet(table)
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    dealt = rows.repartition(n_files, "key").withColumn("ticket", F.xxhash64("key", repeat))
+    dealt.sortWithinPartitions("ticket").select("row.*").write.parquet(table)
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,8 @@ class ShardedCorpus:
     def adopt(cls, spark: SparkSession, table: str, n_shards: int) -> Self:
         """Take a Parquet table as it lies, dealing its files to the shards in order of name."""
         schema = spark.read.option("recursiveFileLookup", True).parquet(table).schema
+        if spark.read.parquet(table).schema != schema:
+            raise ValueError(f"{table} keeps columns in its folder names, which shards would lose")
         listed = numbered(_files_in(spark, schema, table), ["path"], "place")
         listed = listed.withColumn("shard", (F.col("place") % n_shards).cast("int"))
         return cls(_manifest(listed), schema, n_shards)
@@ -71,7 +76,7 @@ class ShardedCorpus:
         return cls(manifest, StructType.fromJson(layout["schema"]), layout["n_shards"])
 
     def rows(self) -> DataFrame:
-        """Every row as the struct ``document``, with its ``shard`` and its ``slot`` from 0 in it."""
+        """Every row as the struct ``document``, with its ``shard`` and its ``slot`` from 0."""
         return self._read(self.manifest).select("shard", "slot", "document")
 
     def reshard(
@@ -82,7 +87,7 @@ class ShardedCorpus:
         costs: np.ndarray | None = None,
         file_bytes: int = FILE_BYTES,
     ) -> Self:
-        """Fill new shards in proportion to ``capacities``, writing what changes to a new ``folder``.
+        """Fill new shards in proportion to ``capacities``, writing changes to a new ``folder``.
 
         A new shard starts with the files of the old one of its number. ``costs[old, new]`` is
         the price of moving a byte, by default 1 between different shards. A block goes where its
