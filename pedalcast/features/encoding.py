@@ -1,25 +1,28 @@
 """A design with its learned statistics: the step from table rows to a model's numbers."""
 
 import json
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.errors import DataRuleError, SizeLimitError
+from pedalcast.errors import DataRuleError
 from pedalcast.features.spec import Design, Feature
 from pedalcast.features.statistics import holdout_folds, level_statistics, numeric_statistics
-from pedalcast.functions.values import ROUNDING_NOISE, column, snap_to_zero
+from pedalcast.functions.values import ROUNDING_NOISE, column, constant, snap_to_zero
 from pedalcast.operators.splits import FOLD, sample_rows
 from pedalcast.runtime import computed_once
 from pedalcast.schema import TRAIN, require_columns
 from pedalcast.sources import files
 
-MAX_LEVELS = 900
+# An input with more indicators than this is carried as one code per row, not as their columns.
+FEW_LEVELS = 16
 
 
 @dataclass(frozen=True)
@@ -82,27 +85,46 @@ class Encoding:
         """The terms' names, in order."""
         return [term.feature.name for term in self.terms]
 
+    @cached_property
+    def coded_terms(self) -> list[Term]:
+        """The indicators of the input with the most levels, if it has many. A row sets at most
+        one of them, so the fitters take its number from :meth:`codes`."""
+        sources = Counter(t.feature.source for t in self.terms if t.feature.level is not None)
+        source, n_terms = next(iter(sources.most_common(1)), (None, 0))
+        return self._terms_of(source) if n_terms > FEW_LEVELS else []
+
+    @cached_property
+    def plain_terms(self) -> list[Term]:
+        """All other terms, which the fitters take from :meth:`matrix`."""
+        coded = {term.feature.source for term in self.coded_terms}
+        return [term for term in self.terms if term.feature.source not in coded]
+
     def transform(self, frame: DataFrame, output: str = "features") -> DataFrame:
         """Add all terms as one array. They cannot be columns, since two levels may differ only
         in case and Spark's column names do not."""
         require_columns(frame, [term.feature.source for term in self.terms])
-        terms = {f"_term_{k}": t.of(column(t.feature.source)) for k, t in enumerate(self.terms)}
-        encoded = F.array(*[snap_to_zero(F.col(name)) for name in terms])
-        return computed_once(frame, terms).withColumn(output, encoded).drop(*terms)
+        numeric = [term for term in self.terms if term.feature.level is None]
+        values = {f"_term_{k}": t.of(column(t.feature.source)) for k, t in enumerate(numeric)}
+        sources = dict.fromkeys(term.feature.source for term in self.terms[len(numeric) :])
+        numbers = F.array(*[snap_to_zero(F.col(name)) for name in values])
+        encoded = F.concat(numbers, *map(self._indicators, sources))
+        return computed_once(frame, values).withColumn(output, encoded).drop(*values)
+
+    def without(self, source: str) -> "Encoding":
+        """The encoding of all inputs but one."""
+        return replace(self, terms=tuple(t for t in self.terms if t.feature.source != source))
 
     def indicator_name(self, source: str) -> Column:
         """The name of the indicator that a row's value of ``source`` sets, or null."""
-        names = [
-            F.when(term.of(column(source)) == 1, term.feature.name)
-            for term in self.terms
-            if term.feature.source == source
-        ]
-        return F.coalesce(*names, F.lit(None).cast("string"))
+        if not self._terms_of(source):
+            return F.lit(None).cast("string")
+        levels, level = self._levels_and_value(source)
+        return F.when(F.array_contains(levels, level), F.concat(F.lit(f"{source}_"), level))
 
     def matrix(self, table: pa.Table) -> np.ndarray:
-        """The terms (rows of the result) for a block of ``Design.columns`` inside a task."""
-        matrix = np.zeros((len(self.terms), table.num_rows))
-        for row, term in zip(matrix, self.terms, strict=True):
+        """The plain terms (rows of the result) for a block of ``Design.columns`` inside a task."""
+        matrix = np.zeros((len(self.plain_terms), table.num_rows))
+        for row, term in zip(matrix, self.plain_terms, strict=True):
             feature = term.feature
             if feature.level is None:
                 values = table[feature.name]
@@ -114,6 +136,15 @@ class Encoding:
                 row[np.abs(row) < ROUNDING_NOISE] = 0.0
         return matrix
 
+    def codes(self, table: pa.Table) -> np.ndarray:
+        """For each row of such a block, the coded term that it sets, from 1, or 0 for none."""
+        if not self.coded_terms:
+            return np.zeros(table.num_rows, np.uint8)
+        values = table[self.coded_terms[0].feature.source]
+        levels = pa.array([term.feature.level for term in self.coded_terms], values.type)
+        filled = values.fill_null(pa.scalar(_usual_level(self.coded_terms), values.type))
+        return pc.index_in(filled, levels).fill_null(-1).to_numpy() + 1
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the encoding as JSON, to encode other rows later."""
         files.write_json(spark, path, asdict(self))
@@ -124,21 +155,31 @@ class Encoding:
         saved = files.read_json(spark, path)
         return cls(**saved | {"terms": tuple(map(Term.from_dict, saved["terms"]))})
 
+    def _terms_of(self, source: str | None) -> list[Term]:
+        return [term for term in self.terms if term.feature.source == source]
+
+    def _levels_and_value(self, source: str) -> tuple[Column, Column]:
+        terms = self._terms_of(source)
+        levels = constant([term.feature.level for term in terms], "array<string>")
+        return levels, F.nvl(column(source).cast("string"), F.lit(_usual_level(terms)))
+
+    def _indicators(self, source: str) -> Column:
+        levels, value = self._levels_and_value(source)
+        return F.transform(levels, lambda level: level.eqNullSafe(value).cast("double"))
+
 
 def learn_statistics(
     rows: DataFrame, design: Design, n_folds: int = 1, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and fold, with all that its encoding needs as JSON in ``statistics``.
 
-    ``rows`` has ``Design.columns`` and a fold. A row of the result has a fixed size limit: one
-    level beyond ``MAX_LEVELS`` is enough for the encoding to refuse the column.
+    ``rows`` has ``Design.columns`` and a fold. A row of the result has an entry per term, so it
+    is as large as the model that is fitted with it.
     """
     keys = [*by, FOLD]
     names = [design.target, *[feature.name for feature in design.numeric]]
     numbers = numeric_statistics(rows, names, n_folds, by, design.binning)
-    place = F.row_number().over(Window.partitionBy(*keys, "feature").orderBy("level"))
-    levels = level_statistics(rows, design.categorical, n_folds, by).withColumn("place", place)
-    levels = levels.where(F.col("place") <= MAX_LEVELS + 1).drop("place")
+    levels = level_statistics(rows, design.categorical, n_folds, by)
     entries = numbers.unionByName(levels, allowMissingColumns=True)
     entry = F.struct(*[name for name in entries.columns if name not in keys])
     statistics = F.to_json(F.collect_list(entry), {"ignoreNullFields": "true"})
@@ -152,9 +193,12 @@ def _numeric_term(design: Design, feature: Feature, learned: dict) -> Term:
     return Term(feature, learned["median"], *scaling, cuts=tuple(learned.get("cuts", ())))
 
 
+def _usual_level(indicators: Sequence[Term]) -> str | None:
+    """The level that stands in for nulls, unless it is the one without an indicator."""
+    return next((term.feature.level for term in indicators if term.fill), None)
+
+
 def _level_terms(source: str, counts: dict[str, int]) -> list[Term]:
-    if len(counts) > MAX_LEVELS:
-        raise SizeLimitError(f"{source} has more than {MAX_LEVELS} levels to one-hot encode")
     levels = sorted(counts)
     usual = max(levels, key=counts.get, default=None)
     return [

@@ -37,14 +37,13 @@ class Feature:
 
 @dataclass(frozen=True)
 class Binning:
-    """A feature gets at most ``max_bins`` bins, and at most one for every ``rows_per_bin`` rows."""
+    """A feature gets at most ``max_bins`` bins, however few or many rows there are."""
 
     max_bins: int = 255
-    rows_per_bin: int = 1
 
     def __post_init__(self) -> None:
-        if not 4 <= self.max_bins <= 255 or self.rows_per_bin < 1:
-            raise ValueError(f"bins must number 4 to 255 and hold at least a row, got {self}")
+        if not 4 <= self.max_bins <= 255:
+            raise ValueError(f"bins must number 4 to 255, got {self.max_bins}")
 
 
 @dataclass(frozen=True)

@@ -126,8 +126,7 @@ def _cuts(ranked: DataFrame, keys: Sequence[str], binning: Binning) -> DataFrame
     its rank among rows and its rank among distinct values: the first puts bins where the rows
     are, the second keeps a pile such as the nightly zeros from using up half of them.
     """
-    affordable = F.ceil(F.col("rows_total") / binning.rows_per_bin)
-    n_bins = F.least(F.lit(binning.max_bins - 2), affordable)
+    n_bins = binning.max_bins - 2
     by_rows, by_values = (
         n_bins * F.col(f"{name}_before") / F.col(f"{name}_total") for name in ("rows", "distinct")
     )

@@ -1,5 +1,6 @@
 """Numbers and labels as they arrive: tests for finiteness, strict parsing and trimming."""
 
+import json
 import math
 
 from pyspark.sql import Column
@@ -22,6 +23,11 @@ def column(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A constant array or map, handed to Spark in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def finite(value: Column) -> Column:
     """``value``, or null where it is NaN or infinite: the only numbers that 0 does not cancel."""
     return F.when(value * 0.0 == 0, value)

@@ -7,7 +7,10 @@ Blocks on the cluster are held in an RDD, as in Spark's own iterative estimators
 starts thousands of small jobs over the same data, and has no use for planning each one anew.
 """
 
+import functools
+import gc
 import itertools
+import math
 import operator
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
@@ -29,6 +32,7 @@ BLOCK_ROWS = 65_536
 CHECKPOINT_INTERVAL = 20
 DIRECT_RESULT_BYTES = 64 * 2**20
 FAN_IN = 64
+VALUES_PER_PIECE = 65_536
 
 
 class Problem(NamedTuple):
@@ -39,11 +43,14 @@ class Problem(NamedTuple):
     candidates: tuple[int, ...]
     encoding: Encoding
 
-    def arrays(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
-        """A block's terms and targets with the fitted rows first, and the number of those."""
-        held = table[FOLD].to_numpy() == self.fold
-        table = table.take(np.argsort(held, kind="stable"))
-        return self.encoding.matrix(table), table[self.encoding.target].to_numpy(), (~held).sum()
+    def arrays(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """A block's plain terms, codes and targets, and the number of fitted rows. Those come
+        before the held-out ones, and both are in the order of their codes."""
+        held, codes = table[FOLD].to_numpy() == self.fold, self.encoding.codes(table)
+        order = np.lexsort([codes, held])
+        table = table.take(order)
+        targets = table[self.encoding.target].to_numpy()
+        return self.encoding.matrix(table), codes[order], targets, (~held).sum()
 
 
 # Per group, what turns a table of its rows into a block.
@@ -53,8 +60,6 @@ Builders = Mapping[Hashable, Callable[[pa.Table], Any]]
 class TaskBlocks:
     """The rows of one small group, inside the task that fits it."""
 
-    exchanges = False
-
     def __init__(self, table: pa.Table, builders: Builders):
         self._blocks = {group: build(table) for group, build in builders.items()}
 
@@ -78,8 +83,6 @@ class ClusterBlocks:
     Lost blocks are rebuilt from their lineage, which a reliable checkpoint cuts at intervals.
     """
 
-    exchanges = True
-
     def __init__(self, rows: DataFrame, builders: Builders):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group, table in _group_tables(batches):
@@ -91,6 +94,7 @@ class ClusterBlocks:
         enable_checkpoints(self._spark)
         packed = rows.mapInArrow(pack, "block binary").rdd
         self._blocks = _persist(packed.map(lambda row: pickle.loads(row["block"])))
+        self._n_partitions = packed.getNumPartitions()
         self._outdated: list[RDD] = []
         self._checkpoint: str | None = None
         self._n_updates = 0
@@ -99,18 +103,19 @@ class ClusterBlocks:
         """The sum of ``measure(block, asked[group])`` over each group's blocks, in one Spark job.
 
         ``n_values`` is the size of all answers together. If one set of them per partition is too
-        much to collect, the executors add them up in two steps first.
+        much to collect, the executors add them up first.
         """
 
         def partial_sums(blocks: Iterable[tuple]) -> Iterable[tuple]:
+            _settle_worker()
             wanted = ((group, block) for group, block in blocks if group in asked)
             return _add_up((group, measure(block, asked[group])) for group, block in wanted).items()
 
         partials = self._blocks.mapPartitions(partial_sums)
-        n_partitions = partials.getNumPartitions()
-        if 8 * n_values * n_partitions > DIRECT_RESULT_BYTES:
-            partials = _reduce_on_executors(partials, len(asked))
-        sums = _add_up(partials.collect())
+        if 8 * n_values * self._n_partitions > DIRECT_RESULT_BYTES:
+            sums = _reduce_on_executors(partials, len(asked) + n_values // VALUES_PER_PIECE)
+        else:
+            sums = _add_up(partials.collect())
         self._release_outdated()
         return sums
 
@@ -148,7 +153,27 @@ class ClusterBlocks:
 
 
 Blocks = TaskBlocks | ClusterBlocks
-OpenBlocks = Callable[[Builders], Blocks]
+
+
+class OpenBlocks(NamedTuple):
+    """Rows on the cluster or inside a task, which can be packed into blocks any number of times."""
+
+    rows: DataFrame | pa.Table
+
+    @property
+    def on_cluster(self) -> bool:
+        """Whether every sum over the blocks is a Spark job."""
+        return isinstance(self.rows, DataFrame)
+
+    def __call__(self, builders: Builders) -> Blocks:
+        return (ClusterBlocks if self.on_cluster else TaskBlocks)(self.rows, builders)
+
+
+@functools.cache
+def _settle_worker() -> None:
+    """A worker collects garbage after every task. Sparing it the objects of its libraries halves
+    the time of a small job."""
+    gc.freeze()
 
 
 def _persist(blocks: RDD) -> RDD:
@@ -162,18 +187,29 @@ def _add_up(pairs: Iterable[tuple[Hashable, np.ndarray]]) -> dict[Hashable, np.n
     return sums
 
 
-def _reduce_on_executors(partials: RDD, n_keys: int) -> RDD:
-    """Sum by key. Neighbouring partitions are summed first, so no task fetches all of a key."""
-    n_partitions = partials.getNumPartitions()
-    if n_partitions > FAN_IN:
-        partials = (
-            partials.mapPartitionsWithIndex(
-                lambda index, sums: (((key, index // FAN_IN), value) for key, value in sums)
-            )
-            .reduceByKey(operator.add, min(n_partitions, n_keys * (n_partitions // FAN_IN + 1)))
-            .map(lambda pair: (pair[0][0], pair[1]))
-        )
-    return partials.reduceByKey(operator.add, min(n_partitions, n_keys))
+def _reduce_on_executors(partials: RDD, n_pieces: int) -> dict[Hashable, np.ndarray]:
+    """Sum arrays by group, in pieces so that even a single group's sums spread over many tasks.
+    Neighbouring partitions are summed first, so no task fetches a piece from all of them."""
+
+    def cut_up(index: int, sums: Iterable[tuple]) -> Iterator[tuple]:
+        for group, values in sums:
+            for start in range(0, values.size, length):
+                piece = values.ravel()[start : start + length]
+                yield ((group, values.shape, start), index // fan_in), piece
+
+    n_partitions, fan_in, length = partials.getNumPartitions(), FAN_IN, VALUES_PER_PIECE
+    n_sums = n_pieces * math.ceil(n_partitions / fan_in)
+    pieces = partials.mapPartitionsWithIndex(cut_up)
+    pieces = pieces.reduceByKey(operator.add, min(n_partitions, n_sums))
+    pieces = pieces.map(lambda pair: (pair[0][0], pair[1]))
+    if n_partitions > fan_in:
+        pieces = pieces.reduceByKey(operator.add, min(n_partitions, n_pieces))
+    sums = {}
+    for (group, shape, start), piece in pieces.collect():
+        if group not in sums:
+            sums[group] = np.empty(shape)
+        sums[group].ravel()[start : start + len(piece)] = piece
+    return sums
 
 
 def _group_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Hashable, pa.Table]]:

@@ -1,12 +1,15 @@
 """Fit many models in one go: every candidate, for every fold, for every group.
 
-Spark learns all encodings and measures all groups first. Then each group takes one of two routes,
-which run the same method and give the same models:
+Spark learns all encodings and measures all groups first. Two routes then run the same method and
+give the same models:
 
+* A whole table, or a large group, stays spread over the executors, and every step of its fits is a
+  Spark job that sums over its blocks.
 * A group whose measured size is within the learner's ``task_rows`` is shuffled to tasks that each
-  fit some of its models alone. There may be any number of such groups.
-* A larger group stays spread over the executors, and every step of its fits is a Spark job that
-  sums over its blocks. Such groups go in waves, which bounds the model state held in one place.
+  fit some of its models alone. There may be any number of such groups. A whole table goes this way
+  only if the learner asks for it with ``replicate_rows``.
+
+On both routes the models go in waves, which bounds the state that is held in one place.
 """
 
 import functools
@@ -27,17 +30,20 @@ from pedalcast.errors import FitError
 from pedalcast.features.encoding import Encoding, learn_statistics
 from pedalcast.features.spec import Design
 from pedalcast.features.statistics import holdout_folds
-from pedalcast.models.blocks import GROUP, ClusterBlocks, OpenBlocks, Problem, TaskBlocks
+from pedalcast.models.blocks import GROUP, OpenBlocks, Problem
 from pedalcast.models.learner import Learner
 from pedalcast.operators.skew import attach_summary
 from pedalcast.operators.splits import FOLD
 from pedalcast.runtime import cached, localise, materialise, ship_package, spread
 from pedalcast.schema import require_columns
 
+GROUPS_AT_ONCE = 64
 TASKS_PER_CORE = 2
 PARTITIONS_PER_CORE = 8
 # A row counts once for every fold and portion of candidates that is fitted on it.
 ROWS_PER_PARTITION = 2_000_000
+# With fewer, a task of one pass takes longer to start than to run.
+LEAST_ROWS_PER_TASK = 100_000
 
 _RESULT_COLUMNS = """fold int, candidate int, n_fit bigint, n_held bigint, fit_deviance double,
     held_deviance double, fit_baseline double, held_baseline double, model string"""
@@ -109,8 +115,12 @@ class _Routes:
         orders = localise(orders)
         listed = orders.collect()
         size = listed[0]["size"] if listed else 0
-        if 0 < size <= self.learner.task_rows and not self.learner.needs_few_passes:
+        if 0 < size <= self.learner.replicate_rows:
             return localise(self._in_tasks(orders, 1, size))
+        work = size * self.n_folds * len(self.learner.candidates)
+        n_tasks = min(self._cores, 1 + math.ceil(work / LEAST_ROWS_PER_TASK))
+        if n_tasks < self._cores:
+            return self._on_cluster(listed, self.inputs.repartition(n_tasks))
         return self._on_cluster(listed, spread(self.inputs))
 
     def fit_groups(self, orders: DataFrame) -> DataFrame:
@@ -124,9 +134,8 @@ class _Routes:
         if n_nameless:
             raise FitError("rows without a group cannot be fitted by group")
         fits = [materialise(self._in_tasks(orders.where(is_small), n_small, small_rows))]
-        per_wave = max(1, self.learner.problems_per_wave() // self.n_folds)
-        for wave in itertools.batched(groups.where(~is_small).toLocalIterator(), per_wave):
-            sizes = dict(wave)
+        for some in itertools.batched(groups.where(~is_small).toLocalIterator(), GROUPS_AT_ONCE):
+            sizes = dict(some)
             listed = orders.where(F.col(GROUP).isin(*sizes)).collect()
             fits.append(materialise(self._on_cluster(listed, self._dealt(sizes))))
         return functools.reduce(DataFrame.union, fits)
@@ -150,7 +159,7 @@ class _Routes:
             listed = table.filter(is_order)["_order"].to_pylist()
             for order in listed:
                 order["candidates"] = [k for k in order["candidates"] if k in mine[order[FOLD]]]
-            open_blocks = functools.partial(TaskBlocks, table.filter(pc.invert(is_order)))
+            open_blocks = OpenBlocks(table.filter(pc.invert(is_order)))
             return _fill(listed, learner, design, open_blocks, schema)
 
         sizes = orders.where(F.col(FOLD) == 0).select(GROUP, "size")
@@ -171,8 +180,7 @@ class _Routes:
         )
 
     def _on_cluster(self, orders: Iterable[Mapping], rows: DataFrame) -> DataFrame:
-        open_blocks = functools.partial(ClusterBlocks, rows)
-        fits = _fill(orders, self.learner, self.design, open_blocks, self._schema)
+        fits = _fill(orders, self.learner, self.design, OpenBlocks(rows), self._schema)
         return rows.sparkSession.createDataFrame(fits, self._schema)
 
     def _dealt(self, sizes: Mapping[Hashable, int]) -> DataFrame:
@@ -211,6 +219,7 @@ def _fill(
         encoding = Encoding.from_statistics(design, order["statistics"] or "[]")
         if (candidates := tuple(filter(None, order["candidates"]))) and encoding.mean_target:
             problems.append(Problem(group, fold, candidates, encoding))
-    for fitted in learner.fit(problems, open_blocks):
-        results[fitted[GROUP], fitted[FOLD], fitted["candidate"]] |= fitted
+    for wave in learner.waves(problems):
+        for fitted in learner.fit(wave, open_blocks):
+            results[fitted[GROUP], fitted[FOLD], fitted["candidate"]] |= fitted
     return pa.Table.from_pylist(list(results.values()), to_arrow_schema(schema))

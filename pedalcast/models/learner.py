@@ -1,7 +1,8 @@
 """What a fitting method has to offer so that Spark can run it for many groups and folds."""
 
+import itertools
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -16,20 +17,26 @@ from pedalcast.operators.splits import FOLD
 
 # The most rows that one task is ever given to fit alone: 70 MB, half of a usual partition.
 TASK_ROWS = 500_000
+# The most numbers that the models fitted side by side may hold together: 240 MB.
+WAVE_SIZE = 30_000_000
 
 
 @dataclass(frozen=True)
 class Learner(ABC):
-    """A fitting method with the candidate settings to try, which are numbered from 1."""
+    """A fitting method with the candidate settings to try, which are numbered from 1.
+
+    A group of at most ``task_rows`` is fitted inside tasks. A whole table is not, unless it has
+    at most ``replicate_rows``; then tasks get a copy each and share out the models.
+    """
 
     candidates: tuple[Settings, ...]
     power: float = DEFAULT_POWER
     spec: FeatureSpec = field(default_factory=FeatureSpec)
     keep_models: bool = False
     task_rows: int = TASK_ROWS
+    replicate_rows: int = 0
 
     result_columns: ClassVar[str]
-    needs_few_passes: ClassVar[bool]
 
     def __post_init__(self) -> None:
         check_fit_power(self.power)
@@ -41,17 +48,43 @@ class Learner(ABC):
         """The candidates by number."""
         return dict(enumerate(self.candidates, 1))
 
+    @property
+    def options(self) -> dict:
+        """How it fits, whatever the candidates, as keywords for another learner of its kind."""
+        return {k: v for k, v in vars(self).items() if k not in ("candidates", "keep_models")}
+
     def portions(self) -> list[list[int]]:
         """The smallest sets of candidates that are worth a task each, the costliest first."""
         return [list(self.numbered)]
 
+    def waves(self, problems: Iterable[Problem]) -> Iterator[list[Problem]]:
+        """The problems in sets that can be fitted together within ``WAVE_SIZE``. The candidates
+        of a problem that exceeds it alone are shared out over several."""
+        wave, size = [], 0
+        for problem in itertools.chain.from_iterable(map(self._pieces, problems)):
+            if wave and size + self.state_size(problem) > WAVE_SIZE:
+                yield wave
+                wave, size = [], 0
+            wave.append(problem)
+            size += self.state_size(problem)
+        if wave:
+            yield wave
+
+    def _pieces(self, problem: Problem) -> Iterator[Problem]:
+        half = len(problem.candidates) // 2
+        if not half or self.state_size(problem) <= WAVE_SIZE:
+            yield problem
+            return
+        for some in problem.candidates[:half], problem.candidates[half:]:
+            yield from self._pieces(problem._replace(candidates=some))
+
     @abstractmethod
     def design(self, frame: DataFrame) -> Design:
         """The features that this method takes from ``frame``."""
 
     @abstractmethod
-    def problems_per_wave(self) -> int:
-        """How many problems can be fitted together in a bounded amount of memory."""
+    def state_size(self, problem: Problem) -> int:
+        """How many numbers are held in one place while this problem is fitted."""
 
     @abstractmethod
     def fit(self, problems: Sequence[Problem], open_blocks: OpenBlocks) -> Iterator[dict]:

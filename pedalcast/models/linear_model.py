@@ -2,6 +2,7 @@
 
 import functools
 import operator
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from typing import Self
@@ -9,8 +10,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.features.encoding import Term
+from pedalcast.features.encoding import FEW_LEVELS, Term
 from pedalcast.features.spec import Feature
+from pedalcast.functions.values import constant
 from pedalcast.models.base import DONATED, DemandModel, grid_value, input_value
 from pedalcast.runtime import computed_once
 
@@ -60,12 +62,11 @@ class LinearModel(DemandModel):
 
     def _effects(self, value_of: Callable[[Feature], Column]) -> dict[str, Column]:
         """What each input that has any effect adds to the logarithm of the prediction."""
-        effects = {}
+        by_input = defaultdict(list)
         for term, coefficient in zip(self.terms, self.coefficients, strict=True):
             if coefficient:
-                source, share = term.feature.source, coefficient * term.of(value_of(term.feature))
-                effects[source] = effects[source] + share if source in effects else share
-        return effects
+                by_input[term.feature.source].append((term, coefficient))
+        return {name: _effect(own, value_of(own[0][0].feature)) for name, own in by_input.items()}
 
     def _with_effects(
         self, frame: DataFrame, prefix: str = ""
@@ -78,3 +79,14 @@ class LinearModel(DemandModel):
 
     def _score(self, effects: Iterable[Column]) -> Column:
         return functools.reduce(operator.add, effects, F.lit(self.intercept))
+
+
+def _effect(weighted: Sequence[tuple[Term, float]], value: Column) -> Column:
+    """The sum of one input's terms. Many indicators become one lookup of the row's level."""
+    if len(weighted) <= FEW_LEVELS or any(term.feature.level is None for term, _ in weighted):
+        return functools.reduce(operator.add, [b * term.of(value) for term, b in weighted])
+    known = [(term, b / term.spread) for term, b in weighted if term.fill is not None]
+    steps = constant({term.feature.level: b for term, b in known}, "map<string, double>")
+    if_missing, offset = sum(b * t.fill for t, b in known), sum(b * t.center for t, b in known)
+    if_present = F.zeroifnull(F.try_element_at(steps, value.cast("string")))
+    return F.when(value.isNull(), if_missing).otherwise(if_present) - offset

@@ -4,7 +4,7 @@ Written as CASE expressions, a few hundred trees exceed what the JVM compiles. S
 features, and Arrow batches of them are scored against one broadcast set of lookup tables.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict
 from typing import Self
 
@@ -34,7 +34,7 @@ _POINT = ["feature", "point_no"]
 class TreeModel(DemandModel):
     """Predicts ``exp`` of the sum of one leaf per tree. Splits name features by their place."""
 
-    def __init__(self, features: Sequence[Feature], trees: Mapping[int, Tree]):
+    def __init__(self, features: Iterable[Feature], trees: Mapping[int, Tree]):
         if sum(map(len, trees.values())) > MAX_NODES:
             raise SizeLimitError(f"a model of more than {MAX_NODES:,} nodes cannot be broadcast")
         self.features = list(features)

@@ -98,9 +98,10 @@ def _design_matrix(samples: DataFrame, design: Design, indicators: Sequence[str]
     spark = samples.sparkSession
     encoding = Encoding.fit(samples, design)
     encoding.save(spark, f"{run_folder(spark, 'design')}/encoding.json")
-    terms = {name: F.get("features", place) for place, name in enumerate(encoding.names)}
+    fixed = encoding.without("holiday")
+    terms = {name: F.get("features", place) for place, name in enumerate(fixed.names)}
     names = [*[feature.name for feature in design.numeric], *indicators]
-    return encoding.transform(samples).select(
+    return fixed.transform(samples).select(
         "obs_id",
         SAMPLE,
         COUNT,

@@ -8,7 +8,14 @@ import pandas as pd
 from pedalcast.plans import equivalent_sql
 from tests.support import run_sql
 
-WEATHER = "dew_point_temp temperature humidity wind_speed visibility solar_radiation".split()
+WEATHER = [
+    "dew_point_temp",
+    "temperature",
+    "humidity",
+    "wind_speed",
+    "visibility",
+    "solar_radiation",
+]
 CYCLES = {"hour": 24, "month": 12, "day_of_week": 7}
 FLAGS = ["rain_binary", "snow_binary"]
 
@@ -46,12 +53,14 @@ def design(train, rows, linear=True):
         filled = learned.fillna(median)
         x = (x - filled.mean()) / filled.std(ddof=0).mask(lambda std: std < 1e-9, 1.0)
     x.loc[:, median.isna()] = 0.0
+    flags = {}
     for name in [name for name in (*FLAGS, "holiday") if name in rows]:
         if name in FLAGS and not linear:
-            x[name] = rows[name].astype(float)
-            continue
-        for level in sorted(train[name].dropna().unique())[1:]:
-            x[f"{name}_{level}"] = (rows[name].fillna(train[name].mode().min()) == level) * 1.0
+            flags[name] = rows[name].astype(float)
+        elif levels := sorted(train[name].dropna().unique())[1:]:
+            filled = rows[name].fillna(train[name].mode().min())
+            flags |= {f"{name}_{level}": (filled == level) * 1.0 for level in levels}
+    x = pd.concat([x, pd.DataFrame(flags, rows.index)], axis=1)
     return x.mask(x.abs() < 1e-12, 0.0)
 
 
