@@ -1,13 +1,13 @@
 """Steps that the corpus operators share: row identity, scratch tables and size-checked joins."""
 
 import itertools
-import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.functions.values import constant
 from pedalcast.operators.skew import BROADCAST_ROWS
 from pedalcast.runtime import materialise, run_folder
 from pedalcast.sources import files
@@ -71,12 +71,7 @@ def numbered(frame: DataFrame, order: Sequence[Column | str], name: str) -> Data
     partition, inside = F.shiftright(name, _ROW_NUMBER_BITS), F.col(name) % 2**_ROW_NUMBER_BITS
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = itertools.accumulate(sizes.get(n, 0) for n in range(max(sizes, default=0)))
-    return ordered.withColumn(name, long_array([0, *starts])[partition] + inside)
-
-
-def long_array(values: Sequence[int | None]) -> Column:
-    """A constant array, handed to Spark in one piece however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
+    return ordered.withColumn(name, constant([0, *starts], "array<bigint>")[partition] + inside)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

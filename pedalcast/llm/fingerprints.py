@@ -11,15 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.llm.dataflow import bind, indices, long_array, shuffle_partitions
+from pedalcast.functions.values import constant
+from pedalcast.llm.dataflow import bind, hash_sample, indices, shuffle_partitions
 from pedalcast.runtime import computed_once
 
 # Scripts that are written without spaces, in which every character counts as a word.
-_UNSPACED = r"฀-໿　-鿿"
+_UNSPACED = r"\x{E00}-\x{EFF}\x{3000}-\x{9FFF}"
 WORDS = rf"[^\x00-\x20{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
 ROWS_PER_RANGE = 100_000
+_SAMPLES_PER_RANGE = 20
 
 
 @dataclass(frozen=True)
@@ -151,11 +153,12 @@ def _in_ranges(texts: DataFrame) -> DataFrame:
     """Cut the ids into ranges of about equal numbers of rows. The rows that open a range are
     repeated as guests of the one before, so that every row finds its successor in its range."""
     n_ranges = max(4 * shuffle_partitions(texts.sparkSession), texts.count() // ROWS_PER_RANGE)
-    shares = [n / n_ranges for n in range(n_ranges)]
-    quantiles = F.percentile_approx("doc_id", shares, 10 * n_ranges)
-    openers = F.array_compact(F.array_prepend(quantiles, F.min("doc_id")))
-    firsts = sorted(set(texts.agg(openers).first()[0] or [None]))
-    listed, doc_id = long_array(firsts), F.col("doc_id")
+    # An approximate quantile of large ids is rounded, and need not be an id.
+    ids = texts.select("doc_id").dropna()
+    sample = hash_sample(ids, _SAMPLES_PER_RANGE * n_ranges).toArrow()["doc_id"].sort()
+    least = ids.agg(F.min("doc_id")).first()[0]
+    firsts = sorted({least, *sample[::_SAMPLES_PER_RANGE].to_pylist()})
+    listed, doc_id = constant(firsts, "array<bigint>"), F.col("doc_id")
 
     def advance(place: Column, step: Column) -> Column:
         reached = F.get(listed, place + step) <= F.coalesce(doc_id, F.lit(2**63 - 1))

@@ -78,11 +78,12 @@ def test_every_passage_of_thirteen_words_is_located(spark):
             *[(-50, None), (14, "😀😀😀😀 é"), (14, "😀😀😀😀 é"), (5_000, "")],
             *[(None, prose(70, 30)), (2**62, prose(71, 20_000))],
         ],
+        [(2**62 + 7 * n, prose(n, 30)) for n in range(300)],
         [(3, prose(1, 40))],
         [(None, prose(1, 40)), (None, prose(2, 40))],
         [],
     ],
-    ids=["odd rows", "one row", "no ids", "no rows"],
+    ids=["odd rows", "huge ids", "one row", "no ids", "no rows"],
 )
 def test_edits_and_likeness_equal_brute_force(spark, rows):
     ordered = sorted((n is None, n or 0, text or "", n) for n, text in rows)
