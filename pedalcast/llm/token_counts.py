@@ -46,9 +46,9 @@ class UnigramVocabulary:
     def from_file(cls, path: str | Path) -> Self:
         """Read a unigram ``tokenizer.json``, or the pieces and scores of a SentencePiece model.
 
-        A normaliser that the file names is not applied; normalise the texts first. The scores of
-        a SentencePiece BPE model are merge ranks. Read here they define a unigram tokenizer over
-        the same pieces, whose counts are close to those of the merges but not equal.
+        A normaliser that the file names is not applied; normalise the texts first. A SentencePiece
+        BPE model has ranks for scores, which become log-probabilities by Zipf's law. That defines
+        a unigram tokenizer over the same pieces, whose counts are near those of the merges.
         """
         if Path(path).suffix != ".json":
             return cls._from_sentencepiece(str(path))
@@ -67,6 +67,9 @@ class UnigramVocabulary:
         special = model.is_control, model.is_unknown, model.is_byte, model.is_unused
         ordinary = [n for n in numbers if not any(is_kind(n) for is_kind in special)]
         scores = {model.id_to_piece(n): model.get_score(n) for n in ordinary}
+        if all(score.is_integer() for score in scores.values()):
+            total = sum(1 / rank for rank in range(1, len(scores) + 1))
+            scores = {piece: -math.log(rank * total) for rank, piece in enumerate(scores, 1)}
         return cls(scores, any(map(model.is_byte, numbers)))
 
 
