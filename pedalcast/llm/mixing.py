@@ -99,7 +99,7 @@ class Mix:
         )
 
     def blocks(self) -> DataFrame:
-        """Per ``shard`` and ``slot``: the ``source``, the block's ``words`` and their ``doc_ids``."""
+        """Per ``shard`` and ``slot``: the ``source``, the ``words`` and their ``doc_ids``."""
         cut = F.struct("shard", "slot", "offset", "first", "length")
         cuts = self._excerpts().where("length > 0").groupBy("origin", "key", "ordinal")
         texts = self._with_rows(cuts.agg(F.collect_list(cut).alias("cuts")))

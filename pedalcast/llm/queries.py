@@ -94,7 +94,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def even_shards(spark: SparkSession, table_path: str) -> ShardedCorpus:
-    """A Parquet table as ``N_SHARDS`` equal shards, with the rewritten files in the shared folder."""
+    """A Parquet table as ``N_SHARDS`` equal shards. Rewritten files go to the shared folder."""
     corpus = ShardedCorpus.adopt(spark, table_path, N_SHARDS)
     return corpus.reshard([1] * N_SHARDS, run_folder(spark, "shards"))
 

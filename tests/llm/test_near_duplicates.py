@@ -52,7 +52,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
         *["Two  Words", "two\twords\n", "two words more", "É", "é", "a b"],
         *[None, None, "", " \n\t\x0b\x0c\r", "la " * 50, "la la la la la"],
     ]
-    rows = [*enumerate(texts), (None, texts[0]), (None, prose(4, 9)), (3, prose(5, 9)), (1, texts[1])]
+    rows = [*enumerate(texts), (None, texts[0]), (None, prose(4, 9))]
+    rows += [(3, prose(5, 9)), (1, texts[1])]
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows), "kept"))
     assert unordered(found.collect()) == unordered(brute_force(rows))
     assert {(1, 75, 0, False), (2, 74, 2, True)} <= set(map(tuple, found.collect()))

@@ -30,7 +30,8 @@ def test_every_stage_takes_effect_and_a_run_repeats_them(spark, small_dir, tmp_p
     good, unique, clean, mixed, sharded = staged(spark, docs, small_dir, tmp_path)
     assert docs.count() > len(good) > len(unique) > len(clean)
 
-    assert ids(good) == ids(queries.quality_scores(spark, small_dir).where("predicted = 1").collect())
+    scores = queries.quality_scores(spark, small_dir)
+    assert ids(good) == ids(scores.where("predicted = 1").collect())
     assert ids(unique) == sorted(n for n, *_, kept in brute_force([r[:2] for r in good]) if kept)
     leaks = ids(queries.benchmark_contamination(spark, small_dir).where("contaminated").collect())
     assert ids(clean) == [n for n in ids(unique) if n not in leaks]

@@ -6,12 +6,13 @@ from pedalcast.llm.quotations import format_chats, thread_messages
 from tests.llm.corpora import documents, prose, runs_python, unordered, with_clashing_columns
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
+NESTED = ">> The docks at the station are full.\n> > Where else can I park?\n> Try the market.\nOk"
 THREAD = [
     (1, 0, "user", "The docks at the station are full. Where else can I park?\nThanks"),
     (1, 1, "user", "Is there a discount for students?"),
-    (1, 2, "staff", "On Monday, a rider wrote:\r\n> WHERE else can\r\n> I park\r\n\r\nTry the market."),
+    (1, 2, "staff", "A rider wrote:\r\n> WHERE else can\r\n> I park\r\n\r\nTry the market."),
     (1, 3, "staff", "> Is there a discount for students?\nYes.\n> Thanks\nNot at all."),
-    (1, 4, "user", ">> The docks at the station are full.\n> > Where else can I park?\n> Try the market.\nOk"),
+    (1, 4, "user", NESTED),
     (2, 0, "user", "> Is there a discount for students?"),
 ]
 
