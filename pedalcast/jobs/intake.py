@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from pedalcast.functions.values import column
 from pedalcast.operators.cleaning import clean_records, refused_records
 from pedalcast.operators.skew import BROADCAST_ROWS, latest_per_key
-from pedalcast.runtime import cached, in_parallel
+from pedalcast.runtime import in_parallel
 from pedalcast.schema import COUNT, LABELS, MEASURES, ZONE_HOUR
 from pedalcast.sources import files
 from pedalcast.sources.tables import is_complete, save_table

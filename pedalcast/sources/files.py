@@ -105,7 +105,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def write_json_entries(spark: SparkSession, path: str, entries: Iterable[tuple[str, Any]]) -> None:
-    """:func:`write_json` for an object of any size, whose entries come in the order of their keys."""
+    """:func:`write_json` for an object of any size, whose entries come sorted by key."""
 
     def pieces() -> Iterable[str]:
         yield "{"

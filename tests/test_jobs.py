@@ -12,16 +12,17 @@ from pedalcast.errors import SettingsError
 from pedalcast.jobs import workflow
 from pedalcast.jobs.evaluate import evaluate_models
 from pedalcast.jobs.explore import exploration_report
-from pedalcast.jobs.train import train_and_tune, tune_per_group
+from pedalcast.jobs.train import split_and_save, train_and_tune, tune_per_group
 from pedalcast.jobs.workflow import Workflow
 from pedalcast.models import tuning
 from pedalcast.models.boosting import TreeLearner
 from pedalcast.models.glm import GlmLearner
 from pedalcast.models.settings import GlmSettings, TreeSettings
 from pedalcast.models.stored import write_settings
-from pedalcast.plans import catalog, equivalent_sql, exploration, training, workflows
+from pedalcast.plans import all_queries, catalog, equivalent_sql, exploration, training, workflows
 from tests import brute_force
 from tests.brute_force import counts, deviance, fit_glm, predict_glm
+from tests.layouts import checked_result
 from tests.support import assert_same_rows, keyed, run_sql
 
 SEARCHES = {
@@ -92,6 +93,15 @@ def test_evaluation_writes_what_it_returns_and_its_models_score_again(spark, awk
     assert pd.read_parquet(tmp_path / "partial_dependence_trees")["feature"].nunique() == 5
 
 
+def test_evaluation_refuses_a_half_written_split(spark, awkward_dir, tmp_path):
+    write_settings(spark, tmp_path, "glm", GlmSettings())
+    write_settings(spark, tmp_path, "trees", TreeSettings())
+    split_and_save(spark, catalog.location(awkward_dir, "hourly_demand"), tmp_path / "split")
+    (tmp_path / "split" / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="finished split"):
+        evaluate_models(spark, tmp_path)
+
+
 def test_workflow_resumes_and_keeps_finished_stages(spark, awkward_dir, tmp_path, monkeypatch):
     source = catalog.location(awkward_dir, "rental_files")
     flow = Workflow(spark, source, str(tmp_path), searches=SEARCHES)
@@ -110,6 +120,8 @@ def test_workflow_resumes_and_keeps_finished_stages(spark, awkward_dir, tmp_path
     assert before.items() <= flow.finished().items()
     assert keyed(flow.run(), "model") == report
     assert list(replace(flow, seed=1).finished()) == ["clean"]
+    other_search = SEARCHES | {"glm": GlmLearner((GlmSettings(1.0, 0.5),))}
+    assert list(replace(flow, searches=other_search).finished()) == ["clean"]
 
     verdicts = run_sql(awkward_dir, equivalent_sql.statements()["csv_file_verdicts"]).to_pandas()
     accepted = verdicts[verdicts["verdict"] == "ok"]
@@ -132,16 +144,25 @@ def short_tree_search(monkeypatch):
     [
         (workflows.train_and_tune_job, "validation_deviance"),
         (workflows.files_to_report_job, "tweedie_deviance"),
-        (training.tune_models_per_system, "validation_deviance"),
     ],
 )
 def test_tuned_models_beat_the_baseline(spark, awkward_dir, short_tree_search, query, score):
-    rows = [row.asDict() for row in query(spark, awkward_dir).collect()]
-    rows = [row for row in rows if row.get("system_id", 1) == 1]
+    rows = checked_result(query, spark, awkward_dir).to_pylist()
     assert sorted(row["model"] for row in rows) == ["glm", "trees"]
     assert all(row[score] < row["baseline_deviance"] for row in rows)
 
 
+def test_standard_search_tunes_a_system_as_if_alone(
+    spark, awkward_dir, short_tree_search, tmp_path
+):
+    catalog.history(spark, awkward_dir).where("system_id = 1").write.parquet(str(tmp_path / "in"))
+    alone = keyed(train_and_tune(spark, tmp_path / "in", tmp_path), "model")
+    grouped = keyed(training.tune_models_per_system(spark, awkward_dir), "system_id", "model")
+    for model in ("glm", "trees"):
+        assert grouped[1, model][1:] == approx(tuple(alone[model]))
+        assert alone[model]["validation_deviance"] < alone[model]["baseline_deviance"]
+
+
 def test_random_search_ranks_twenty_different_settings(spark, awkward_dir, short_tree_search):
     rows = training.tree_random_search(spark, awkward_dir).collect()
     rows.sort(key=lambda row: (row["cv_deviance"], row["candidate"]))
@@ -157,6 +178,14 @@ def test_evaluation_rebuilds_the_saved_linear_model(spark, awkward_dir):
     assert (row["rmse"], row["mae"]) == approx(((errors**2).mean() ** 0.5, abs(errors).mean()))
 
 
+ALREADY_CHECKED = {*equivalent_sql.statements(), "train_and_tune_job", "files_to_report_job"}
+
+
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - ALREADY_CHECKED))
+def test_the_other_queries_have_their_layouts(spark, awkward_dir, short_tree_search, name):
+    assert checked_result(all_queries()[name], spark, awkward_dir).num_rows
+
+
 def test_command_line_runs_a_query_and_reports_bad_input_briefly(spark, awkward_dir, capsys):
     cli.main(["query", "precipitation_occurrence", awkward_dir])
     assert "No Rainfall" in capsys.readouterr().out
