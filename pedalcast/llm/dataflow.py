@@ -1,6 +1,7 @@
 """Steps that the corpus operators share: row identity, scratch tables and size-checked joins."""
 
 import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -56,8 +57,13 @@ def broadcast_if_short(frame: DataFrame) -> DataFrame:
 
 
 def hash_sample(frame: DataFrame, n_rows: int) -> DataFrame:
-    """At most ``n_rows`` rows, chosen and ordered by their hash and so alike in every run."""
-    return frame.orderBy(F.xxhash64(*frame.columns)).limit(n_rows)
+    """At most ``n_rows`` rows, chosen and ordered by their hash and so alike in every run.
+
+    A bound on the hash leaves just a few more than that, so partitions do not each offer as many.
+    """
+    ticket = F.xxhash64(*frame.columns)
+    share = (n_rows + 10 * math.sqrt(n_rows)) / max(frame.count(), 1)
+    return materialise(frame.where(ticket / 2.0**64 + 0.5 <= share).orderBy(ticket).limit(n_rows))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

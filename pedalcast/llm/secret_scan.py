@@ -11,7 +11,7 @@ import zlib
 from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,7 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+|[=:]")
 _CLASSES = "aA9."
 _SHORTEST_WORD, _LONGEST_WORD = 3, 20
 _BUCKETS = 32
+_GRADES_PER_DOUBLING = 8
 
 # Words that announce a credential, and words that announce a harmless value or place.
 _ALARMING = {"api", "auth", "bearer", "credential", "key", "passwd", "password", "secret", "token"}
@@ -112,8 +113,13 @@ def corpus_dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> fro
             yield counts.filter(pc.match_substring_regex(bare, plain))
 
     counts = documents.select("text").mapInArrow(tally, "word string, n bigint")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    frequent = totals.orderBy(F.desc("n"), "word").limit(size)
+    totals = materialise(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    # Only words that are frequent enough compete, so partitions do not each offer ``size`` words.
+    grade = F.floor(F.log2("n") * _GRADES_PER_DOUBLING)
+    graded = sorted(totals.groupBy(grade).count().collect(), reverse=True)
+    reached = zip(graded, accumulate(n_words for _, n_words in graded), strict=True)
+    least = next((row[0] for row, n_words in reached if n_words >= size), 0)
+    frequent = totals.where(grade >= least).orderBy(F.desc("n"), "word").limit(size)
     return frozenset(row["word"] for row in frequent.collect())
 
 
