@@ -12,16 +12,18 @@ from pedalcast.llm.repeated_passages import remove_repeated_passages
 from pedalcast.llm.resharding import ShardedCorpus, document_bytes
 from pedalcast.llm.token_counts import UnigramVocabulary, count_tokens
 from pedalcast.plans.catalog import location, table
-from pedalcast.runtime import run_folder, spread
+from pedalcast.runtime import run_folder
+from pedalcast.sources import files
 
 N_SHARDS = 16
+ROW_GROUP_BYTES = 128 * 2**20
 RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir))
+    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,19 +57,19 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens. The vocabulary's folder defaults to ``TOKENIZER_DIR``."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    counted = count_tokens(_documents(spark, data_dir), UnigramVocabulary.from_file(path))
+    counted = count_tokens(read_documents(spark, data_dir), UnigramVocabulary.from_file(path))
     return counted.select("doc_id", "n_tokens")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark passage, even with words substituted."""
     benchmark = table(spark, data_dir, "benchmark")
-    return decontamination.contamination_report(_documents(spark, data_dir), benchmark)
+    return decontamination.contamination_report(read_documents(spark, data_dir), benchmark)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document, beside its source's target."""
-    usage = Mix(_documents(spark, data_dir), RECIPE).usage()
+    usage = Mix(read_documents(spark, data_dir), RECIPE).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -80,7 +82,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the labels of a held-out third."""
-    described = quality.text_statistics(_documents(spark, data_dir))
+    described = quality.text_statistics(read_documents(spark, data_dir))
     score = quality.fit_to_labels(described, training_labels(spark, data_dir)).score
     scored = described.select(
         "doc_id", _is_held_out().alias("held_out"), score(F.col("statistics")).alias("score")
@@ -99,8 +101,12 @@ def even_shards(spark: SparkSession, table_path: str) -> ShardedCorpus:
     return corpus.reshard([1] * N_SHARDS, run_folder(spark, "shards"))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(table(spark, data_dir, "documents"))
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. One small file may be a single row group, so it is dealt over all cores."""
+    documents, path = table(spark, data_dir, "documents"), location(data_dir, "documents")
+    if files.is_file(spark, path) and files.measure(spark, path) <= ROW_GROUP_BYTES:
+        return documents.repartition(spark.sparkContext.defaultParallelism)
+    return documents
 
 
 def _is_held_out() -> Column:
