@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast import errors
 from pedalcast.functions.tweedie import DEFAULT_POWER
-from pedalcast.jobs import evaluate, explore, intake, train
+from pedalcast.jobs import consolidate, evaluate, explore, forecast, intake, train
 from pedalcast.jobs.workflow import STAGES, Workflow
+from pedalcast.models.stored import SETTINGS_TYPES, load_models, read_settings
 from pedalcast.plans import all_queries
 from pedalcast.runtime import build_session
 from pedalcast.schema import row_identity
@@ -66,6 +67,12 @@ def _compact(spark: SparkSession, given: Arguments) -> None:
     intake.compact_history(spark, given.table, given.output)
 
 
+def _consolidate(spark: SparkSession, given: Arguments) -> None:
+    """Store an older archive and the history as one table; without a quarantine, be strict."""
+    sources = given.archive, given.history
+    consolidate.consolidate_history(spark, *sources, given.output, given.quarantine)
+
+
 def _explore(spark: SparkSession, given: Arguments) -> DataFrame:
     """Write every exploration table of a processed table."""
     return explore.exploration_report(load_processed(spark, given.source), given.report)
@@ -86,9 +93,20 @@ def _evaluate(spark: SparkSession, given: Arguments) -> DataFrame:
     return evaluate.evaluate_models(spark, given.results, **options)
 
 
+def _fit(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Fit both models with the settings that training saved, and store them."""
+    settings = {model: read_settings(spark, given.results, model) for model in SETTINGS_TYPES}
+    return forecast.fit_and_store(spark, given.source, settings, given.models, power=given.power)
+
+
+def _predict(spark: SparkSession, given: Arguments) -> None:
+    """Predict CSV deliveries from stored models, and list the files that are refused."""
+    forecast.predict_deliveries(spark, given.source, given.models, given.output, given.refused)
+
+
 def _score(spark: SparkSession, given: Arguments) -> None:
-    """Predict a processed table with the models that evaluation saved."""
-    models, rows = evaluate.load_models(spark, given.results), load_processed(spark, given.source)
+    """Predict a processed table with the models that fitting or evaluation saved."""
+    models, rows = load_models(spark, given.results), load_processed(spark, given.source)
     save_table(evaluate.predict_with_each(models, rows, row_identity(rows)), given.output, "model")
 
 
@@ -104,7 +122,7 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
     if job is jobs.score_feed:
         if given.results is None:
             raise errors.SettingsError("score-feed needs --results, the folder with the models")
-        options["models"] = evaluate.load_models(spark, given.results)
+        options["models"] = load_models(spark, given.results)
     stream = inputs.watch_folder(spark, given.landing, schema)
     job(stream, Destination(given.folder, given.interval), **options).finish()
 
@@ -138,11 +156,16 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, "source", "table")
     merge.add_argument("--create-from", help="a processed history to start the table from")
     command("compact", _compact, "table", "output")
+    union = command("consolidate", _consolidate, "archive", "history", "output")
+    union.add_argument("--quarantine", help="where rows with unreadable dates go")
     command("explore", _explore, "source", "report")
     tuning = modelling("train", _train, "source", "results")
     tuning.add_argument("--per", help="tune separately for each value of this column")
     evaluation = modelling("evaluate", _evaluate, "results")
     evaluation.add_argument("--source", help="the processed table to split if no split is saved")
+    fitting = command("fit", _fit, "source", "results", "models")
+    fitting.add_argument("--power", type=float, default=DEFAULT_POWER, help="the Tweedie power")
+    command("predict", _predict, "source", "models", "output", "refused")
     command("score", _score, "source", "results", "output")
     workflow = modelling("workflow", _workflow, "source", "folder")
     workflow.add_argument("--stage", choices=STAGES, help="run only this stage, anew")

@@ -26,6 +26,14 @@ class SettingsError(JobError, ValueError):
     """Model settings are absent, unreadable or out of range."""
 
 
+class StoredModelError(JobError, ValueError):
+    """A stored model is absent, or is not the one that was saved."""
+
+
+class LocationError(JobError, ValueError):
+    """An output would overwrite, or become part of, an input or another output."""
+
+
 class SizeLimitError(JobError, ValueError):
     """Something that has to be small, such as a model or its vocabulary, is not."""
 

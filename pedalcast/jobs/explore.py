@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pedalcast.functions.values import positive
 from pedalcast.operators import correlations, describe, distributions, levels, series
 from pedalcast.operators.bootstrap import mean_intervals
-from pedalcast.operators.cleaning import ACCEPTED, accepted_rows, judge_files
+from pedalcast.operators.cleaning import accepted_rows, judge_files, refused_files
 from pedalcast.runtime import cached, in_parallel, materialise
 from pedalcast.schema import CALENDAR_LEVELS, COUNT, FLAGS, LABELS, MEASURES
 from pedalcast.sources.deliveries import FILE_IDS, parse_deliveries
@@ -17,6 +17,13 @@ from pedalcast.sources.tables import save_table
 
 DEMAND_BINS, WEATHER_BINS, INTENSITY_BINS = 50, 30, 20
 LEVEL_FEATURES = (*CALENDAR_LEVELS, *LABELS)
+# The order of the bars in each feature's charts. Holidays take whatever levels occur.
+CHART_LEVELS = {
+    **CALENDAR_LEVELS,
+    "seasons": ("Spring", "Summer", "Autumn", "Winter"),
+    "functioning_day": ("Yes", "No", "Unknown"),
+    "holiday": None,
+}
 DESCRIBED = (COUNT, "hour", *MEASURES)
 CORRELATED = (*MEASURES, *CALENDAR_LEVELS, *FLAGS)
 RANKED_AGAINST_DEMAND = (*MEASURES, *CALENDAR_LEVELS, COUNT)
@@ -42,11 +49,9 @@ def explore_and_clean(deliveries: DataFrame, output: str, report: str) -> DataFr
     with cached(parse_deliveries(deliveries, keep_files=True)) as lines:
         verdicts = materialise(judge_files(lines))
         cleaned = save_table(accepted_rows(lines, verdicts), output)
-        refused = verdicts.where(F.col("verdict") != ACCEPTED)
-        names = deliveries.select("file_id", "file_name")
         raw = lines.where(F.col("row_no").isNotNull()).drop(*FILE_IDS, "row_no", "header_complete")
         tables = {
-            "refused_files": lambda: names.join(refused, "file_id"),
+            "refused_files": lambda: refused_files(deliveries, verdicts),
             "raw_columns": lambda: describe.profile_columns(raw),
             "raw_numbers": lambda: describe.describe_numbers(raw),
             "raw_labels": lambda: describe.describe_labels(raw),

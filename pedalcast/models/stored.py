@@ -1,14 +1,18 @@
 """Models and settings that are kept as tables or files."""
 
+import hashlib
+import json
 import math
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.errors import SettingsError
+from pedalcast.errors import SettingsError, StoredModelError
 from pedalcast.features.encoding import Term
 from pedalcast.features.spec import Feature, FeatureSpec
+from pedalcast.models.base import DemandModel
 from pedalcast.models.leaf_masks import Split
 from pedalcast.models.linear_model import INTERCEPT, LinearModel
 from pedalcast.models.settings import GlmSettings, Settings, TreeSettings
@@ -19,6 +23,8 @@ from pedalcast.sources import files
 
 MAX_TERMS = 100_000
 SETTINGS_TYPES = {"glm": GlmSettings, "trees": TreeSettings}
+MODEL_TYPES = {"glm": LinearModel, "trees": TreeModel}
+MANIFEST = "models.json"
 
 # The features that a model table can name. Any other name stands for a missing value.
 STORED_FEATURES = {
@@ -89,5 +95,44 @@ def write_settings(spark: SparkSession, folder: str, model: str, settings: Setti
     files.write_json(spark, _settings_path(folder, model), settings.to_dict())
 
 
+def save_models(spark: SparkSession, folder: str, models: Mapping[str, DemandModel]) -> None:
+    """Save ``glm``, ``trees`` or both as ``<model>_model.json``, with their preprocessing.
+
+    A manifest of sizes and digests is written last. If the save stops midway, even between two
+    whole files, the folder disagrees with its manifest and :func:`load_models` refuses it.
+    """
+    contents = {name: model.to_json().encode() for name, model in models.items()}
+    for name, content in contents.items():
+        files.write_bytes(spark, _model_path(folder, name), content)
+    seals = {name: _seal(content) for name, content in contents.items()}
+    files.write_json(spark, f"{folder}/{MANIFEST}", seals)
+
+
+def load_models(spark: SparkSession, folder: str) -> dict[str, DemandModel]:
+    """The models that one finished call of :func:`save_models` left in ``folder``."""
+    try:
+        seals = files.read_json(spark, f"{folder}/{MANIFEST}")
+    except (FileNotFoundError, json.JSONDecodeError) as error:
+        raise StoredModelError(f"no finished set of models in {folder}") from error
+
+    def load(name: str, seal: dict) -> DemandModel:
+        if not files.exists(spark, path := _model_path(folder, name)):
+            raise StoredModelError(f"stored model not found: {path}")
+        text = files.read_text(spark, path) if files.measure(spark, path) == seal["bytes"] else ""
+        if _seal(text.encode()) != seal:
+            raise StoredModelError(f"stored model is half-written or from another save: {path}")
+        return MODEL_TYPES[name].from_json(text)
+
+    return {name: load(name, seal) for name, seal in seals.items()}
+
+
+def _seal(content: bytes) -> dict:
+    return {"bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+
+
+def _model_path(folder: str, model: str) -> str:
+    return f"{folder}/{model}_model.json"
+
+
 def _settings_path(folder: str, model: str) -> str:
     return f"{folder}/{model}_best_params.json"

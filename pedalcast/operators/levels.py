@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.values import column
 from pedalcast.operators.skew import with_running_totals
-from pedalcast.runtime import local_frame
+from pedalcast.runtime import local_frame, materialise
 from pedalcast.schema import COUNT, FLAGS, require_columns
 
 # What a report calls the hours without and with each kind of precipitation.
@@ -40,9 +40,13 @@ def level_counts(frame: DataFrame, features: Sequence[str], by: Sequence[str] =
 
 
 def listed_frequencies(counts: DataFrame, levels: Mapping[str, Iterable]) -> DataFrame:
-    """The rows of exactly the listed levels, each with its ``position`` from 0 in its feature's
-    list. A level that never occurs has an ``n`` of 0."""
-    listed = [(name, str(level), k) for name in levels for k, level in enumerate(levels[name])]
+    """The rows of exactly the listed levels, each with its ``position`` from 1 in its feature's
+    list. A level that never occurs has an ``n`` of 0, and one that is listed twice counts once."""
+    listed = [
+        (name, level, position)
+        for name in levels
+        for position, level in enumerate(dict.fromkeys(map(_as_text, levels[name])), 1)
+    ]
     listed = local_frame(counts.sparkSession, listed, "feature string, level string, position int")
     keys = ["feature", "level"]
     found = counts.join(F.broadcast(listed), keys, "semi")
@@ -106,20 +110,41 @@ def demand_counts(frame: DataFrame, features: Sequence[str], target: str = COUNT
 
 
 def mean_demand_by_level(
-    frame: DataFrame, features: Sequence[str] | Mapping[str, Iterable], target: str = COUNT
+    frame: DataFrame, features: Sequence[str], target: str = COUNT
 ) -> DataFrame:
-    """``n`` and ``mean_count`` per feature and level, for many features in one scan.
-
-    Features that come with lists of levels are reported as by :func:`listed_frequencies`.
-    """
+    """``n`` and ``mean_count`` per feature and level, for many features in one scan."""
     names = require_columns(frame, features)
     require_columns(frame, [target])
     combinations = frame.groupBy(*map(column, names)).agg(
         F.count(target).alias("_n"), F.sum(column(target).cast("double")).alias("_sum")
     )
-    means = (
+    return (
         stack_levels(combinations, names, ["_n", "_sum"])
         .groupBy("feature", "level")
         .agg(F.sum("_n").alias("n"), F.try_divide(F.sum("_sum"), F.sum("_n")).alias("mean_count"))
     )
-    return listed_frequencies(means, features) if isinstance(features, Mapping) else means
+
+
+def ordered_summary(
+    frame: DataFrame, levels: Mapping[str, Iterable | None], target: str = COUNT
+) -> DataFrame:
+    """The bars of each feature's charts: ``level``, ``position`` from 1, ``n`` and ``mean_count``.
+
+    A feature with a list has exactly those levels in that order, even ones without rows, whose
+    mean is null. A feature with ``None`` has all levels that occur, in the code-point order of
+    their text. A null or unlisted value leaves its row out of that feature only.
+    """
+    means = materialise(mean_demand_by_level(frame, list(levels), target))
+    listed = {name: order for name, order in levels.items() if order is not None}
+    bars = listed_frequencies(means, listed)
+    if unlisted := [name for name in levels if name not in listed]:
+        found = means.where(F.col("feature").isin(unlisted))
+        ranked = with_running_totals(found, ["feature"], [F.col("level")], {"levels": F.lit(1)})
+        placed = ranked.withColumn("position", (F.col("levels_before") + 1).cast("int"))
+        bars = bars.union(placed.select(*bars.columns))
+    return bars
+
+
+def _as_text(level: object) -> str:
+    """A listed level as Spark writes it."""
+    return str(level).lower() if isinstance(level, bool) else str(level)

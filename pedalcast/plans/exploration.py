@@ -112,8 +112,13 @@ def mean_demand_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.mean_demand_by_level(catalog.history(spark, data_dir), explore.LEVEL_FEATURES)
 
 
+def ordered_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the frequency and mean-demand charts in their order, empty ones included."""
+    return levels.ordered_summary(catalog.history(spark, data_dir), explore.CHART_LEVELS)
+
+
 def mean_demand_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """95% error bars on those means, from 1,000 resamples."""
+    """95% error bars on the mean demand at every level, from 1,000 resamples."""
     history = catalog.history(spark, data_dir)
     return mean_intervals(levels.demand_counts(history, explore.LEVEL_FEATURES))
 

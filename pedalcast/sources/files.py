@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalcast.errors import LocationError
+
 LISTED_BYTES_PER_TASK = 2**30
 ENTRIES_PER_WRITE = 1_000
 
@@ -40,6 +42,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def require_apart(spark: SparkSession, *, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Stop if an output lies at, inside or around an input or another output."""
+    taken = [f"{qualified(spark, path).rstrip('/')}/" for path in inputs]
+    for path in outputs:
+        place = f"{qualified(spark, path).rstrip('/')}/"
+        for other in taken:
+            if place.startswith(other) or other.startswith(place):
+                raise LocationError(f"the output {path} overlaps {other.rstrip('/')}")
+        taken.append(place)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Sorted names in a folder; none if the folder is absent."""
     system, location = _locate(spark, path)

@@ -61,9 +61,7 @@ def load_processed(
     Without ``add_calendar`` an absent month or weekday stays absent.
     """
     stored = read_table(spark, path)
-    name = next((name for name in ("date", "date_text") if name in stored.columns), None)
-    if name is None:
-        raise MissingColumnsError(["date"])
+    name = date_column(stored)
     stored_type = stored.schema[name].dataType
     date = _as_date(F.col(name), stored_type)
     if isinstance(stored_type, T.StringType):
@@ -77,6 +75,14 @@ def load_processed(
     return complete_layout(dated, add_calendar=add_calendar)
 
 
+def date_column(stored: DataFrame) -> str:
+    """The name of the column with a processed table's dates; a table without one is refused."""
+    for name in ("date", "date_text"):
+        if name in stored.columns:
+            return name
+    raise MissingColumnsError(["date"])
+
+
 def complete_layout(processed: DataFrame, *, add_calendar: bool = True) -> DataFrame:
     """Null the NaN and infinite measures, and add the calendar columns and flags that are absent.
 

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from pedalcast.operators.levels import mean_demand_by_level
+from pedalcast.errors import MissingColumnsError
+from pedalcast.operators.levels import ordered_summary
 from pedalcast.plans import all_queries, catalog
 from pedalcast.schema import COUNT, FEED_MEASURES, MEASURES
 from tests.awkward_tables import HEADER, LINE
@@ -258,10 +259,37 @@ def test_query_gives_the_worked_result(spark, folder, name):
 
 def test_means_follow_the_callers_levels(spark, folder):
     order = {"holiday": ["No Holiday", "Closed", "Holiday"], "hour": [6]}
-    means = mean_demand_by_level(catalog.history(spark, folder), order)
+    means = ordered_summary(catalog.history(spark, folder), order)
     assert {key: row[1:] for key, row in keyed(means, "feature", "position").items()} == {
-        ("holiday", 0): ("No Holiday", 0, 2, 2.5),
-        ("holiday", 1): ("Closed", 1, 0, None),
-        ("holiday", 2): ("Holiday", 2, 1, 0),
-        ("hour", 0): ("6", 0, 3, 113 / 3),
+        ("holiday", 1): ("No Holiday", 1, 2, 2.5),
+        ("holiday", 2): ("Closed", 2, 0, None),
+        ("holiday", 3): ("Holiday", 3, 1, 0),
+        ("hour", 1): ("6", 1, 3, 113 / 3),
     }
+
+
+def test_a_feature_without_a_list_takes_its_levels_in_code_point_order(spark):
+    names = ["\U0001f6b2", "a", None, "\uff21", " a", "B", "a"]
+    rows = spark.createDataFrame(list(enumerate(names)), f"{COUNT} long, holiday string")
+    bars = ordered_summary(rows, {"holiday": None}).orderBy("position").drop("feature")
+    assert list(map(tuple, bars.collect())) == [
+        (" a", 1, 1, 4),
+        ("B", 2, 1, 5),
+        ("a", 3, 2, 3.5),
+        ("\uff21", 4, 1, 3),
+        ("\U0001f6b2", 5, 1, 0),
+    ]
+
+
+def test_a_level_listed_twice_has_one_bar_even_without_rows(spark, folder):
+    nothing = catalog.history(spark, folder).limit(0)
+    bars = ordered_summary(nothing, {"hour": [6, 0, 6], "holiday": None})
+    assert sorted(bars.collect()) == [("hour", "0", 2, 0, None), ("hour", "6", 1, 0, None)]
+
+
+def test_a_summary_needs_features_that_the_table_has(spark, folder):
+    history = catalog.history(spark, folder)
+    with pytest.raises(ValueError, match="at least one"):
+        ordered_summary(history, {})
+    with pytest.raises(MissingColumnsError, match="weather"):
+        ordered_summary(history, {"hour": None, "weather": ["dry"]})
