@@ -4,13 +4,17 @@ Lines that start with ``>`` are quoted, one level deeper for each mark. Quoted a
 are cut into lines and into sentences, and each is hashed without case, spacing and punctuation.
 A quotation thus finds its original even if it is partial or was wrapped anew. The links form
 threads, which are put in reading order without gathering any conversation in one task.
+
+Texts are parsed where they are read. Linking and ordering move only keys and hashes, so quotes
+are never shuffled, and a body just once, to meet its place.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm.dataflow import Store, numbered, scratch_tables
-from pedalcast.runtime import computed_once, materialise
+from pedalcast.runtime import computed_once, run_folder
+from pedalcast.sources.tables import save_table
 
 MIN_PASSAGE_CHARS = 12
 MESSAGES_PER_CHAT = 64
@@ -34,20 +38,22 @@ def thread_messages(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CH
     letters and digits link nothing. A message without a parent starts a thread.
 
     A missing text is empty, and texts of any length are read whole. Messages without ``conv_id``
-    form one conversation. Missing turns come last, equal turns go by role and text, and repeated
-    rows count once. Other columns are ignored.
+    form one conversation. Missing turns come last, equal turns go by role and then by a hash of
+    the text, and repeated rows count once. Other columns are ignored.
     """
-    distinct = messages.select("conv_id", "turn", "role", "text").fillna({"text": ""}).distinct()
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
-    with scratch_tables(messages.sparkSession) as store:
-        parsed = store(_parsed(numbered(distinct, order, "id"), min_passage_chars))
-        replies = parsed.select("id", F.struct("conv_id").alias("conversation"))
-        replies = replies.join(_parents(parsed), "id", "left")
-        replies = numbered(replies, ["conversation", "parent", "id"], "rank")
-        placed = replies.select("id", "parent_turn").join(_reading_order(replies, store), "id")
-        columns = "quote_level", "parent_turn", "reply_depth", "position"
-        threaded = parsed.join(placed, "id").select("conv_id", "turn", "role", "body", *columns)
-        return materialise(threaded)
+    spark = messages.sparkSession
+    folder = run_folder(spark, "threads")
+    keyed = messages.select("conv_id", "turn", "role", "text").fillna({"text": ""})
+    keyed = keyed.select(_message_key().alias("key"), "text")
+    parsed = save_table(_parsed(keyed, min_passage_chars), f"{folder}/messages")
+    replies = numbered(_with_parents(parsed), ["key.conv_id", "parent", "key"], "id")
+    with scratch_tables(spark) as store:
+        links = replies.select("id", "key", F.col("parent.turn").alias("parent_turn"))
+        places = links.join(_reading_order(replies, store), "id").drop("id")
+        places = save_table(places, f"{folder}/places")
+    bodies = parsed.select("key", "body", "quote_level").dropDuplicates(["key"])
+    columns = "body", "quote_level", "parent_turn", "reply_depth", "position"
+    return bodies.join(places, "key").select("key.conv_id", "key.turn", "key.role", *columns)
 
 
 def format_chats(
@@ -68,6 +74,15 @@ def format_chats(
     return chats.withColumn("text", F.array_join(F.transform("messages", rendered), ""))
 
 
+def _message_key() -> Column:
+    """Tells messages apart, and orders those of a conversation. Being a struct, the key matches
+    in joins although a field is null."""
+    unnumbered, text_hash = F.col("turn").isNull(), F.xxhash64("text")
+    return F.struct(
+        "conv_id", unnumbered.alias("unnumbered"), "turn", "role", text_hash.alias("text_hash")
+    )
+
+
 def _parsed(messages: DataFrame, min_passage_chars: int) -> DataFrame:
     """Each message's body, and its distinct passages with their level, hash and length."""
 
@@ -97,45 +112,49 @@ def _parsed(messages: DataFrame, min_passage_chars: int) -> DataFrame:
     own = F.filter("lines", lambda line: line["level"] == 0)["content"]
     tidy = F.btrim(F.regexp_replace(F.array_join(own, "\n"), r"\n{3,}", "\n\n"), F.lit(" \t\n"))
     return computed_once(messages, {"lines": F.transform(F.split(text, "\n"), levelled)}).select(
-        "id",
-        "conv_id",
-        "turn",
-        "role",
+        "key",
         tidy.alias("body"),
         F.array_max(levels).alias("quote_level"),
         F.flatten(F.transform(levels, passages_at)).alias("passages"),
     )
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """The ``parent`` of each message that quotes an earlier one. Every passage has one original,
-    so the join does not multiply rows however often a passage recurs."""
-    conversation = F.struct("conv_id").alias("conversation")
-    passages = parsed.select(conversation, "id", "turn", F.inline("passages"))
-    originals = (
-        passages.where("level = 0")
-        .groupBy("conversation", "hash")
-        .agg(F.min("id").alias("parent"), F.min("turn").alias("parent_turn"))
-    )
-    links = passages.where("level > 0").join(originals, ["conversation", "hash"])
-    quoted = links.where("parent < id").groupBy("id", "level", "parent", "parent_turn")
-    choice = F.struct(-F.col("level"), "n_chars", "parent", "parent_turn")
-    best = quoted.agg(F.sum("length").alias("n_chars")).groupBy("id").agg(F.max(choice).alias("of"))
-    return best.select("id", "of.parent", "of.parent_turn")
+def _with_parents(parsed: DataFrame) -> DataFrame:
+    """Each distinct ``key``, with that of its ``parent`` if it quotes an earlier message. Every
+    passage has one original, so the join does not multiply rows however often a passage recurs."""
+    conversation = F.struct("key.conv_id").alias("conversation")
+    passages = parsed.select(conversation, "key", F.inline("passages"))
+    own = passages.where("level = 0").groupBy("hash", "conversation")
+    originals = own.agg(F.min("key").alias("parent"))
+    links = passages.where("level > 0").join(originals, ["hash", "conversation"])
+    quoted = links.where("parent < key").groupBy("key", "level", "parent")
+    choice = F.struct(-F.col("level"), "n_chars", "parent").alias("choice")
+    choices = quoted.agg(F.sum("length").alias("n_chars")).select("key", choice)
+    everyone = parsed.select("key").unionByName(choices, allowMissingColumns=True)
+    return everyone.groupBy("key").agg(F.max("choice")["parent"].alias("parent"))
 
 
 def _reading_order(replies: DataFrame, store: Store) -> DataFrame:
-    """Each message's ``position`` and ``reply_depth``, given its ``rank`` among all siblings.
+    """The ``position`` and ``reply_depth`` of each ``id``. Siblings must have consecutive ids.
 
     A walk through a conversation enters every message (step ``2 * id``), walks its replies and
     leaves it (step ``2 * id + 1``). Each step knows the one before it. Following those pointers
     with doubling strides counts the entries and exits up to every step in logarithmic time.
     """
-    siblings = ["conversation", "family", "rank"]
-    ranked = replies.withColumn("family", F.struct("parent"))
-    elders = ranked.selectExpr("conversation", "family", "rank + 1 AS rank", "id AS elder")
-    youngest = replies.groupBy(F.col("parent").alias("id")).agg(F.max("id").alias("youngest"))
-    related = ranked.join(elders, siblings, "left").join(youngest, "id", "left")
+    siblings = replies.groupBy("key.conv_id", "parent")
+    families = siblings.agg(F.min("id").alias("eldest"), F.max("id").alias("youngest"))
+    heads = replies.selectExpr("key AS parent", "id AS head")
+    families = store(
+        families.join(heads, "parent")
+        .unionByName(families.where("parent IS NULL"), allowMissingColumns=True)
+        .select("eldest", "youngest", "head")
+    )
+    related = (
+        replies.select("id")
+        .join(families.selectExpr("eldest AS id", "eldest", "head AS parent"), "id", "left")
+        .join(families.selectExpr("head AS id", "youngest"), "id", "left")
+        .withColumn("elder", F.when(F.col("eldest").isNull(), F.col("id") - 1))
+    )
     steps = store(
         related.selectExpr(
             """stack(2,

@@ -87,3 +87,15 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert format_chats(thread_messages(documents(spark, [], SCHEMA))).count() == 0
+
+
+def test_equal_turns_are_ordered_alike_however_the_rows_arrive(spark):
+    question = prose(0, 6)
+    answers = [(1, 1, "staff", f"> {question}\n{prose(n, 6)}") for n in range(1, 6)]
+    rows = [(1, 0, "user", question), *answers, *answers[:2] * 50]
+    one, other = (
+        sorted(thread_messages(documents(spark, given, SCHEMA)).select("position", "*").collect())
+        for given in (rows, rows[::-1])
+    )
+    assert one == other
+    assert [(row[0], row["reply_depth"]) for row in one] == [(n, min(n, 1)) for n in range(6)]
