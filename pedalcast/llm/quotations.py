@@ -12,7 +12,7 @@ are never shuffled, and a body just once, to meet its place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.llm.dataflow import Store, numbered, scratch_tables
+from pedalcast.llm.dataflow import Store, bind, numbered, scratch_tables
 from pedalcast.runtime import computed_once, run_folder
 from pedalcast.sources.tables import save_table
 
@@ -24,7 +24,8 @@ UNKNOWN_ROLE = "unknown"
 _MARKS = r"^[ \t]*>[> \t]*"
 # The line with which mail programs introduce a quotation.
 _ATTRIBUTION = r"(?md)^[^\n]{0,200}\bwrote:[ \t]*\n(?=\s*>)"
-_SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
+_SENTENCE_END = r"[.!?\n](?:(?<!\n)\s|\s*\n)"
+_IGNORED = r"[^\p{L}\p{N}\n\r]+"
 
 
 def thread_messages(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
@@ -96,15 +97,11 @@ def _parsed(messages: DataFrame, min_passage_chars: int) -> DataFrame:
             digest, length = F.xxhash64(letters), F.length(letters)
             return F.struct(level.alias("level"), digest.alias("hash"), length.alias("length"))
 
-        def normalised(unit: Column) -> Column:
-            return F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", "")
-
         # A line of another level ends a paragraph, as an empty one does.
         lines = F.transform(
             "lines", lambda line: F.when(line["level"] == level, line["content"]).otherwise("")
         )
-        units = F.concat(lines, F.split(F.array_join(lines, "\n"), _SENTENCE_END))
-        found = F.transform(F.array_distinct(F.transform(units, normalised)), passage)
+        found = F.transform(_normalised_units(F.array_join(lines, "\n")), passage)
         return F.filter(found, lambda one: one["length"] >= max(min_passage_chars, 1))
 
     text = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _ATTRIBUTION, "")
@@ -119,6 +116,23 @@ def _parsed(messages: DataFrame, min_passage_chars: int) -> DataFrame:
     )
 
 
+def _normalised_units(text: Column) -> Column:
+    """The distinct lines and sentences of a text, as their lower-case letters and digits.
+
+    The text has no carriage returns. They mark the sentence ends, so one pass normalises both.
+    """
+
+    def cut(letters: Column, at: str, ignoring: str) -> Column:
+        return F.split(F.replace(letters, F.lit(ignoring)), at)
+
+    def both_ways(letters: Column) -> Column:
+        return F.array_union(cut(letters, "\n", "\r"), cut(letters, "\r", "\n"))
+
+    marked = F.lower(F.regexp_replace(text, _SENTENCE_END, "$0\r"))
+    # Most of what has to go is spaces, which need no pattern.
+    return bind(F.regexp_replace(F.replace(marked, F.lit(" ")), _IGNORED, ""), both_ways)
+
+
 def _with_parents(parsed: DataFrame) -> DataFrame:
     """Each distinct ``key``, with that of its ``parent`` if it quotes an earlier message. Every
     passage has one original, so the join does not multiply rows however often a passage recurs."""
@@ -138,8 +152,8 @@ def _reading_order(replies: DataFrame, store: Store) -> DataFrame:
     """The ``position`` and ``reply_depth`` of each ``id``. Siblings must have consecutive ids.
 
     A walk through a conversation enters every message (step ``2 * id``), walks its replies and
-    leaves it (step ``2 * id + 1``). Each step knows the one before it. Following those pointers
-    with doubling strides counts the entries and exits up to every step in logarithmic time.
+    leaves it (step ``2 * id + 1``). Each step knows the one before it, and the entries and exits
+    up to a message give its place.
     """
     siblings = replies.groupBy("key.conv_id", "parent")
     families = siblings.agg(F.min("id").alias("eldest"), F.max("id").alias("youngest"))
@@ -163,19 +177,28 @@ def _reading_order(replies: DataFrame, store: Store) -> DataFrame:
             ) AS (step, before, entries, exits)"""
         )
     )
-    finished, unfinished = steps.where("before IS NULL"), steps.where("before IS NOT NULL")
-    while not unfinished.isEmpty():
-        earlier = finished.union(unfinished).toDF("before", "further", "more_entries", "more_exits")
-        steps = store(
-            unfinished.join(earlier, "before").selectExpr(
-                "step",
-                "further AS before",
-                "entries + more_entries AS entries",
-                "exits + more_exits AS exits",
-            )
-        )
-        finished = finished.union(steps.where("before IS NULL"))
-        unfinished = steps.where("before IS NOT NULL")
-    return finished.where("step % 2 = 0").selectExpr(
+    entering = _accumulated(steps, store).where("step % 2 = 0")
+    return entering.selectExpr(
         "step DIV 2 AS id", "entries - 1 AS position", "entries - exits - 1 AS reply_depth"
     )
+
+
+def _accumulated(steps: DataFrame, store: Store) -> DataFrame:
+    """The steps with their ``entries`` and ``exits`` summed from the start of their walk.
+
+    The pointers in ``before`` are followed with doubling strides. A finished step is carried on
+    only while another points at it, so a long walk costs the short ones no further passes.
+    """
+    finished = steps.where("before IS NULL")
+    while not (unfinished := steps.where("before IS NOT NULL")).isEmpty():
+        earlier = steps.toDF("before", "further", "more_entries", "more_exits")
+        both = unfinished.join(earlier, "before").selectExpr(
+            """stack(2,
+                step, further, entries + more_entries, exits + more_exits, false,
+                before, further, more_entries, more_exits, true
+            ) AS (step, before, entries, exits, carried)"""
+        )
+        stored = store(both.where("NOT carried OR before IS NULL"))
+        finished = finished.union(stored.where("before IS NULL AND NOT carried").drop("carried"))
+        steps = stored.drop("carried")
+    return finished
