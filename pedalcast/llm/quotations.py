@@ -3,16 +3,19 @@
 Lines that start with ``>`` are quoted, one level deeper for each mark. Quoted and own text alike
 are cut into lines and into sentences, and each is hashed without case, spacing and punctuation.
 A quotation thus finds its original even if it is partial or was wrapped anew. The links form
-threads, which are put in reading order without gathering any conversation in one task.
+threads. A conversation that is counted short enough for one chat is put in reading order within
+one row. A longer one gets the same order by pointer doubling, and is never gathered in one task.
 
-Texts are parsed where they are read. Linking and ordering move only keys and hashes, so quotes
-are never shuffled, and a body just once, to meet its place.
+Texts are parsed where they are read. Linking moves only keys and hashes, so quotes are never
+shuffled, and the bodies of a short conversation just once on the whole way into their chat.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.llm.dataflow import Store, bind, numbered, scratch_tables
+from pedalcast.llm.dataflow import Store, bind, broadcast_if_short, numbered, scratch_tables
 from pedalcast.runtime import computed_once, run_folder
 from pedalcast.sources.tables import save_table
 
@@ -26,9 +29,28 @@ _MARKS = r"^[ \t]*>[> \t]*"
 _ATTRIBUTION = r"(?md)^[^\n]{0,200}\bwrote:[ \t]*\n(?=\s*>)"
 _SENTENCE_END = r"[.!?\n](?:(?<!\n)\s|\s*\n)"
 _IGNORED = r"[^\p{L}\p{N}\n\r]+"
+_THREADED = "key.turn", "key.role", "body", "quote_level", "parent_turn", "reply_depth", "position"
 
 
-def thread_messages(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
+def build_chats(
+    messages: DataFrame,
+    template: str = CHAT_TEMPLATE,
+    messages_per_chat: int = MESSAGES_PER_CHAT,
+    min_passage_chars: int = MIN_PASSAGE_CHARS,
+) -> DataFrame:
+    """:func:`format_chats` of :func:`thread_messages`, whose rules for odd rows hold. Short
+    conversations are formatted where they were ordered, which saves a shuffle of their bodies."""
+    threads = _threads(messages, min_passage_chars, messages_per_chat)
+    chats = (format_chats(some, template, messages_per_chat) for some in threads)
+    return functools.reduce(DataFrame.union, chats)
+
+
+def thread_messages(
+    messages: DataFrame,
+    min_passage_chars: int = MIN_PASSAGE_CHARS,
+    *,
+    messages_per_row: int = MESSAGES_PER_CHAT,
+) -> DataFrame:
     """Each message (``conv_id``, ``turn``, ``role``, ``text``) with its ``body`` without quotes,
     its deepest ``quote_level``, the ``parent_turn`` it replies to, its ``reply_depth``, and its
     ``position`` from 0 when every message is followed by its replies, the earliest first.
@@ -40,21 +62,11 @@ def thread_messages(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CH
 
     A missing text is empty, and texts of any length are read whole. Messages without ``conv_id``
     form one conversation. Missing turns come last, equal turns go by role and then by a hash of
-    the text, and repeated rows count once. Other columns are ignored.
+    the text, and repeated rows count once. Other columns are ignored. ``messages_per_row`` bounds
+    what is gathered in one place, and has no effect on the result.
     """
-    spark = messages.sparkSession
-    folder = run_folder(spark, "threads")
-    keyed = messages.select("conv_id", "turn", "role", "text").fillna({"text": ""})
-    keyed = keyed.select(_message_key().alias("key"), "text")
-    parsed = save_table(_parsed(keyed, min_passage_chars), f"{folder}/messages")
-    replies = numbered(_with_parents(parsed), ["key.conv_id", "parent", "key"], "id")
-    with scratch_tables(spark) as store:
-        links = replies.select("id", "key", F.col("parent.turn").alias("parent_turn"))
-        places = links.join(_reading_order(replies, store), "id").drop("id")
-        places = save_table(places, f"{folder}/places")
-    bodies = parsed.select("key", "body", "quote_level").dropDuplicates(["key"])
-    columns = "body", "quote_level", "parent_turn", "reply_depth", "position"
-    return bodies.join(places, "key").select("key.conv_id", "key.turn", "key.role", *columns)
+    threads = _threads(messages, min_passage_chars, messages_per_row)
+    return functools.reduce(DataFrame.union, threads)
 
 
 def format_chats(
@@ -75,6 +87,66 @@ def format_chats(
     return chats.withColumn("text", F.array_join(F.transform("messages", rendered), ""))
 
 
+def _threads(messages: DataFrame, min_passage_chars: int, messages_per_row: int) -> list[DataFrame]:
+    """The threaded messages of the short conversations, and of the long ones if there are any."""
+    folder = run_folder(messages.sparkSession, "threads")
+    keyed = messages.select("conv_id", "turn", "role", "text").fillna({"text": ""})
+    keyed = keyed.select(_message_key().alias("key"), "text")
+    parsed = save_table(_parsed(keyed, min_passage_chars), f"{folder}/messages")
+    parsed = parsed.withColumn("conversation", F.struct("key.conv_id"))
+    long = parsed.groupBy("conversation").count().where(F.col("count") > messages_per_row)
+    long = save_table(long.select("conversation"), f"{folder}/long")
+    if long.isEmpty():
+        return [_threaded_in_rows(parsed)]
+    long = broadcast_if_short(long)
+    return [
+        _threaded_in_rows(parsed.join(long, "conversation", "anti")),
+        _threaded_across_tasks(parsed.join(long, "conversation", "semi"), f"{folder}/places"),
+    ]
+
+
+def _threaded_in_rows(parsed: DataFrame) -> DataFrame:
+    """Thread conversations of bounded length. A message's *path* lists the ranks of its ancestors
+    and its own, so the order of the paths is the reading order."""
+
+    def with_next_path(paths: Column, message: Column) -> Column:
+        parent = F.array_position("keys", message["parent"]).cast("int") - 1
+        path = F.array_append(F.coalesce(F.get(paths, parent), F.array()), F.size(paths))
+        return F.array_append(paths, path)
+
+    rows = parsed.select("key", "body", "quote_level")
+    rows = rows.unionByName(_parent_choices(parsed), allowMissingColumns=True)
+    together = rows.select("key.conv_id", "*").repartition("conv_id")
+    contents = [F.max(name).alias(name) for name in ("body", "quote_level")]
+    linked = together.groupBy("conv_id", "key").agg(_best_parent(), *contents)
+    by_key = F.sort_array(F.collect_list(F.struct("key", "parent", "body", "quote_level")))
+    gathered = linked.groupBy("conv_id").agg(by_key.alias("message"))
+    paths = F.aggregate("message", F.array().cast("array<array<int>>"), with_next_path)
+    walk = F.sort_array(F.arrays_zip(paths.alias("path"), "message"))
+    steps = computed_once(gathered, {"keys": F.col("message.key")})
+    steps = steps.select("conv_id", F.posexplode(walk).alias("position", "step"))
+    return steps.select(
+        "conv_id",
+        "step.message.*",
+        F.col("step.message.parent.turn").alias("parent_turn"),
+        (F.size("step.path") - 1).cast("bigint").alias("reply_depth"),
+        F.col("position").cast("bigint"),
+    ).select("conv_id", *_THREADED)
+
+
+def _threaded_across_tasks(parsed: DataFrame, places_path: str) -> DataFrame:
+    """Thread conversations of any length. Only keys are ordered; the bodies then meet them."""
+    everyone = parsed.select("key").unionByName(_parent_choices(parsed), allowMissingColumns=True)
+    linked = everyone.groupBy("key").agg(_best_parent())
+    replies = numbered(linked, ["key.conv_id", "parent", "key"], "id")
+    with scratch_tables(parsed.sparkSession) as store:
+        links = replies.select("id", "key", F.col("parent.turn").alias("parent_turn"))
+        places = links.join(_reading_order(replies, store), "id").drop("id")
+        places = save_table(places, places_path)
+    bodies = parsed.select("key", "body", "quote_level").dropDuplicates(["key"])
+    return bodies.join(places, "key").select("key.conv_id", *_THREADED)
+
+
 def _message_key() -> Column:
     """Tells messages apart, and orders those of a conversation. Being a struct, the key matches
     in joins although a field is null."""
@@ -133,19 +205,20 @@ def _normalised_units(text: Column) -> Column:
     return bind(F.regexp_replace(F.replace(marked, F.lit(" ")), _IGNORED, ""), both_ways)
 
 
-def _with_parents(parsed: DataFrame) -> DataFrame:
-    """Each distinct ``key``, with that of its ``parent`` if it quotes an earlier message. Every
+def _parent_choices(parsed: DataFrame) -> DataFrame:
+    """Per ``key``, a ``choice`` for each earlier message and level at which it is quoted. Every
     passage has one original, so the join does not multiply rows however often a passage recurs."""
-    conversation = F.struct("key.conv_id").alias("conversation")
-    passages = parsed.select(conversation, "key", F.inline("passages"))
+    passages = parsed.select("conversation", "key", F.inline("passages"))
     own = passages.where("level = 0").groupBy("hash", "conversation")
     originals = own.agg(F.min("key").alias("parent"))
     links = passages.where("level > 0").join(originals, ["hash", "conversation"])
     quoted = links.where("parent < key").groupBy("key", "level", "parent")
     choice = F.struct(-F.col("level"), "n_chars", "parent").alias("choice")
-    choices = quoted.agg(F.sum("length").alias("n_chars")).select("key", choice)
-    everyone = parsed.select("key").unionByName(choices, allowMissingColumns=True)
-    return everyone.groupBy("key").agg(F.max("choice")["parent"].alias("parent"))
+    return quoted.agg(F.sum("length").alias("n_chars")).select("key", choice)
+
+
+def _best_parent() -> Column:
+    return F.max("choice")["parent"].alias("parent")
 
 
 def _reading_order(replies: DataFrame, store: Store) -> DataFrame:

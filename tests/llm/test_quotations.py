@@ -2,7 +2,9 @@
 
 import random
 
-from pedalcast.llm.quotations import format_chats, thread_messages
+import pytest
+
+from pedalcast.llm.quotations import build_chats, format_chats, thread_messages
 from tests.llm.corpora import documents, prose, runs_python, unordered, with_clashing_columns
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -36,7 +38,8 @@ def test_nested_partial_and_rewrapped_quotes_find_their_originals(spark):
     ]
 
 
-def test_reading_order_equals_a_recursive_walk(spark):
+@pytest.mark.parametrize("messages_per_row", [119, 120])
+def test_reading_order_equals_a_recursive_walk(spark, messages_per_row):
     draw = random.Random(0)
     parents = {n: draw.choice([None, 0, n - 1, n - 1, n - 1, n // 2]) for n in range(1, 120)}
     parents[0] = None
@@ -50,12 +53,13 @@ def test_reading_order_equals_a_recursive_walk(spark):
             yield turn, parent, depth
             yield from walk(turn, depth + 1)
 
-    found = thread_messages(documents(spark, rows, SCHEMA))
+    found = thread_messages(documents(spark, rows, SCHEMA), messages_per_row=messages_per_row)
     found = found.select("position", "turn", "parent_turn", "reply_depth").collect()
     assert sorted(found) == [(n, *step) for n, step in enumerate(walk(None, 0))]
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("messages_per_row", [0, 4, 64])
+def test_odd_rows(spark, messages_per_row):
     said, later, long = prose(1, 5), prose(2, 5), "\n".join(prose(n, 8) for n in range(10, 3_000))
     rows = [
         (None, 0, None, f"> {later}\n{said}"),
@@ -68,7 +72,7 @@ def test_odd_rows(spark):
         (3, 2, "b", "> " + long.replace("\n", "\n> ")),
     ]
     given = with_clashing_columns(documents(spark, rows, SCHEMA), "body", "position")
-    threaded = thread_messages(given)
+    threaded = thread_messages(given, messages_per_row=messages_per_row)
     found = threaded.select("conv_id", "turn", "role", "parent_turn", "position").collect()
     assert unordered(found) == unordered(
         [
@@ -87,15 +91,27 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert format_chats(thread_messages(documents(spark, [], SCHEMA))).count() == 0
+    assert build_chats(documents(spark, [], SCHEMA)).count() == 0
+
+
+def test_chats_are_built_from_short_and_long_conversations_together(spark):
+    chats = build_chats(documents(spark, THREAD, SCHEMA), "%s: %s|", messages_per_chat=3)
+    assert not runs_python(chats)
+    assert sorted(chats.select("conv_id", "part", "text").collect()) == [
+        (1, 0, f"user: {THREAD[0][3]}|staff: Try the market.|user: Ok|"),
+        (1, 1, f"user: {THREAD[1][3]}|staff: Yes.\nNot at all.|"),
+        (2, 0, ""),
+    ]
 
 
 def test_equal_turns_are_ordered_alike_however_the_rows_arrive(spark):
     question = prose(0, 6)
     answers = [(1, 1, "staff", f"> {question}\n{prose(n, 6)}") for n in range(1, 6)]
     rows = [(1, 0, "user", question), *answers, *answers[:2] * 50]
-    one, other = (
-        sorted(thread_messages(documents(spark, given, SCHEMA)).select("position", "*").collect())
-        for given in (rows, rows[::-1])
+    one, *others = (
+        sorted(threaded.select("position", "*").collect())
+        for given in (documents(spark, rows, SCHEMA), documents(spark, rows[::-1], SCHEMA))
+        for threaded in (thread_messages(given), thread_messages(given, messages_per_row=200))
     )
-    assert one == other
+    assert others == [one] * 3
     assert [(row[0], row["reply_depth"]) for row in one] == [(n, min(n, 1)) for n in range(6)]
