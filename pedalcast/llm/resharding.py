@@ -3,7 +3,7 @@
 A shard is a list of Parquet files, and a *manifest* says which. Files are measured in *blocks*
 of consecutive rows. A minimum-cost flow from the shards' sizes to their new capacities says how
 many bytes go where; each shard keeps its head and hands on blocks from its tail. Only the files
-that lose a block are rewritten. The others stay where they are, and nothing is deleted.
+that lose a block are read again and rewritten. The others stay in place, and nothing is deleted.
 """
 
 import math
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pedalcast.functions.values import constant
 from pedalcast.llm.dataflow import broadcast_if_short, numbered
 from pedalcast.llm.transport import cheapest_flow
 from pedalcast.operators.skew import with_running_totals
@@ -27,6 +28,8 @@ FILE_BYTES = 128 * 2**20
 MIN_FILES = 64
 
 _SHARD_FOLDER, _PART_FOLDER = "corpus_shard", "corpus_part"
+# The bitmap of a manifest's paths has a word of 64 bits per file, from 32 KB up to 1 MB in all.
+_FEWEST_BITMAP_WORDS, _MOST_BITMAP_WORDS = 2**12, 2**17
 
 
 def document_bytes(text: Column) -> Column:
@@ -119,8 +122,8 @@ class ShardedCorpus:
     def _read(self, manifest: DataFrame) -> DataFrame:
         folders = [row["folder"] for row in manifest.select("folder").distinct().collect()]
         places = broadcast_if_short(manifest.select("path", "shard", "first_slot"))
-        rows = _scan(manifest.sparkSession, self.schema, folders).join(places, "path")
-        return rows.withColumn("slot", F.col("first_slot") + F.col("row"))
+        rows = _scan(manifest.sparkSession, self.schema, folders).where(_possibly_in(manifest))
+        return rows.join(places, "path").withColumn("slot", F.col("first_slot") + F.col("row"))
 
     def _blocks(self, block_rows: int) -> DataFrame:
         """Each block, named by its first slot, with its bytes and those before it in its shard."""
@@ -194,6 +197,17 @@ def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> Da
     )
 
 
+def _possibly_in(manifest: DataFrame) -> Column:
+    """True of every ``path`` in the manifest, and of few others. Spark applies this to its listing
+    of the files, so those that fail it are never opened."""
+    n_words = min(max(manifest.count(), _FEWEST_BITMAP_WORDS), _MOST_BITMAP_WORDS)
+    word = F.pmod(F.shiftright(F.xxhash64("path"), 6), F.lit(n_words))
+    bit = F.expr("shiftleft(1L, int(xxhash64(path) & 63))")
+    words = dict(manifest.groupBy(word).agg(F.bit_or(bit)).collect())
+    bitmap = constant([words.get(n, 0) for n in range(n_words)], "array<bigint>")
+    return bitmap[word].bitwiseAND(bit) != 0
+
+
 def _block(block_rows: int) -> Column:
     return (F.col("slot") - F.col("row") % block_rows).alias("block")
 
