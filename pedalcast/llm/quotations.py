@@ -12,7 +12,7 @@ shuffled, and the bodies of a short conversation just once on the whole way into
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.llm.dataflow import Store, bind, broadcast_if_short, numbered, scratch_tables
@@ -29,6 +29,7 @@ _MARKS = r"^[ \t]*>[> \t]*"
 _ATTRIBUTION = r"(?md)^[^\n]{0,200}\bwrote:[ \t]*\n(?=\s*>)"
 _SENTENCE_END = r"[.!?\n](?:(?<!\n)\s|\s*\n)"
 _IGNORED = r"[^\p{L}\p{N}\n\r]+"
+_WORDLESS_LINE = r"(?md)^[^\p{L}\p{N}\n]+$"
 _THREADED = "key.turn", "key.role", "body", "quote_level", "parent_turn", "reply_depth", "position"
 
 
@@ -56,9 +57,10 @@ def thread_messages(
     ``position`` from 0 when every message is followed by its replies, the earliest first.
 
     The original of a passage is the first message of the conversation with it in its own text.
-    A message replies to the earlier original that it quotes at the shallowest level; of several,
-    to the one it quotes most, and then to the latest. Passages of fewer than ``min_passage_chars``
-    letters and digits link nothing. A message without a parent starts a thread.
+    A message replies to the earlier original of its shallowest quotation; of several, to the one
+    it quotes most, and then to the latest. A passage of fewer than ``min_passage_chars`` letters
+    and digits links only if exactly one earlier message holds it. Deeper quotations never link,
+    since they are what the parent quoted. A message without a parent starts a thread.
 
     A missing text is empty, and texts of any length are read whole. Messages without ``conv_id``
     form one conversation. Missing turns come last, equal turns go by role and then by a hash of
@@ -92,20 +94,21 @@ def _threads(messages: DataFrame, min_passage_chars: int, messages_per_row: int)
     folder = run_folder(messages.sparkSession, "threads")
     keyed = messages.select("conv_id", "turn", "role", "text").fillna({"text": ""})
     keyed = keyed.select(_message_key().alias("key"), "text")
-    parsed = save_table(_parsed(keyed, min_passage_chars), f"{folder}/messages")
+    parsed = save_table(_parsed(keyed), f"{folder}/messages")
     parsed = parsed.withColumn("conversation", F.struct("key.conv_id"))
     long = parsed.groupBy("conversation").count().where(F.col("count") > messages_per_row)
     long = save_table(long.select("conversation"), f"{folder}/long")
     if long.isEmpty():
-        return [_threaded_in_rows(parsed)]
+        return [_threaded_in_rows(parsed, min_passage_chars)]
     long = broadcast_if_short(long)
+    in_short, in_long = (parsed.join(long, "conversation", how) for how in ("anti", "semi"))
     return [
-        _threaded_in_rows(parsed.join(long, "conversation", "anti")),
-        _threaded_across_tasks(parsed.join(long, "conversation", "semi"), f"{folder}/places"),
+        _threaded_in_rows(in_short, min_passage_chars),
+        _threaded_across_tasks(in_long, min_passage_chars, f"{folder}/places"),
     ]
 
 
-def _threaded_in_rows(parsed: DataFrame) -> DataFrame:
+def _threaded_in_rows(parsed: DataFrame, min_passage_chars: int) -> DataFrame:
     """Thread conversations of bounded length. A message's *path* lists the ranks of its ancestors
     and its own, so the order of the paths is the reading order."""
 
@@ -115,7 +118,7 @@ def _threaded_in_rows(parsed: DataFrame) -> DataFrame:
         return F.array_append(paths, path)
 
     rows = parsed.select("key", "body", "quote_level")
-    rows = rows.unionByName(_parent_choices(parsed), allowMissingColumns=True)
+    rows = rows.unionByName(_parent_choices(parsed, min_passage_chars), allowMissingColumns=True)
     together = rows.select("key.conv_id", "*").repartition("conv_id")
     contents = [F.max(name).alias(name) for name in ("body", "quote_level")]
     linked = together.groupBy("conv_id", "key").agg(_best_parent(), *contents)
@@ -134,9 +137,12 @@ def _threaded_in_rows(parsed: DataFrame) -> DataFrame:
     ).select("conv_id", *_THREADED)
 
 
-def _threaded_across_tasks(parsed: DataFrame, places_path: str) -> DataFrame:
+def _threaded_across_tasks(
+    parsed: DataFrame, min_passage_chars: int, places_path: str
+) -> DataFrame:
     """Thread conversations of any length. Only keys are ordered; the bodies then meet them."""
-    everyone = parsed.select("key").unionByName(_parent_choices(parsed), allowMissingColumns=True)
+    choices = _parent_choices(parsed, min_passage_chars)
+    everyone = parsed.select("key").unionByName(choices, allowMissingColumns=True)
     linked = everyone.groupBy("key").agg(_best_parent())
     replies = numbered(linked, ["key.conv_id", "parent", "key"], "id")
     with scratch_tables(parsed.sparkSession) as store:
@@ -156,8 +162,9 @@ def _message_key() -> Column:
     )
 
 
-def _parsed(messages: DataFrame, min_passage_chars: int) -> DataFrame:
-    """Each message's body, and its distinct passages with their level, hash and length."""
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message's body, and the distinct passages of its own text and its shallowest quotation,
+    with their level, hash and length in letters and digits."""
 
     def levelled(line: Column) -> Column:
         marks = F.regexp_extract(line, _MARKS, 0)
@@ -165,25 +172,30 @@ def _parsed(messages: DataFrame, min_passage_chars: int) -> DataFrame:
         return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("content"))
 
     def passages_at(level: Column) -> Column:
-        def passage(letters: Column) -> Column:
-            digest, length = F.xxhash64(letters), F.length(letters)
-            return F.struct(level.alias("level"), digest.alias("hash"), length.alias("length"))
+        def passage(unit: Column, length: Column) -> Column:
+            parts = level.alias("level"), F.xxhash64(unit).alias("hash"), length.alias("length")
+            return F.when(unit != "", F.struct(*parts))
+
+        def passages_of(text: Column) -> Column:
+            worded = F.transform(_normalised_units(text), lambda one: passage(one, F.length(one)))
+            wordless = F.transform(_wordless_lines(text), lambda one: passage(one, F.lit(0)))
+            return F.filter(F.concat(worded, wordless), lambda one: one.isNotNull())
 
         # A line of another level ends a paragraph, as an empty one does.
         lines = F.transform(
             "lines", lambda line: F.when(line["level"] == level, line["content"]).otherwise("")
         )
-        found = F.transform(_normalised_units(F.array_join(lines, "\n")), passage)
-        return F.filter(found, lambda one: one["length"] >= max(min_passage_chars, 1))
+        return bind(F.array_join(lines, "\n"), passages_of)
 
     text = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _ATTRIBUTION, "")
-    levels = F.array_distinct(F.col("lines.level"))
+    quoted = F.filter("lines", lambda line: (line["level"] > 0) & line["content"].rlike(r"(?U)\S"))
+    levels = F.filter(F.array(F.lit(0), F.array_min(quoted["level"])), lambda n: n.isNotNull())
     own = F.filter("lines", lambda line: line["level"] == 0)["content"]
     tidy = F.btrim(F.regexp_replace(F.array_join(own, "\n"), r"\n{3,}", "\n\n"), F.lit(" \t\n"))
     return computed_once(messages, {"lines": F.transform(F.split(text, "\n"), levelled)}).select(
         "key",
         tidy.alias("body"),
-        F.array_max(levels).alias("quote_level"),
+        F.array_max("lines.level").alias("quote_level"),
         F.flatten(F.transform(levels, passages_at)).alias("passages"),
     )
 
@@ -205,15 +217,28 @@ def _normalised_units(text: Column) -> Column:
     return bind(F.regexp_replace(F.replace(marked, F.lit(" ")), _IGNORED, ""), both_ways)
 
 
-def _parent_choices(parsed: DataFrame) -> DataFrame:
-    """Per ``key``, a ``choice`` for each earlier message and level at which it is quoted. Every
-    passage has one original, so the join does not multiply rows however often a passage recurs."""
+def _wordless_lines(text: Column) -> Column:
+    """The distinct lines without a letter or digit, such as a lone emoji, less their spacing."""
+    lines = F.regexp_extract_all(text, F.lit(_WORDLESS_LINE), 0)
+    return F.array_distinct(F.transform(lines, lambda line: F.regexp_replace(line, r"(?U)\s", "")))
+
+
+def _parent_choices(parsed: DataFrame, min_passage_chars: int) -> DataFrame:
+    """Per ``key``, a ``choice`` for each earlier message that it quotes. A short passage is
+    ambiguous after its *rival*, the second message to hold it. A passage has one original and at
+    most one rival, so the joins do not multiply rows however often it recurs."""
+    same = ["hash", "conversation"]
     passages = parsed.select("conversation", "key", F.inline("passages"))
-    own = passages.where("level = 0").groupBy("hash", "conversation")
-    originals = own.agg(F.min("key").alias("parent"))
-    links = passages.where("level > 0").join(originals, ["hash", "conversation"])
-    quoted = links.where("parent < key").groupBy("key", "level", "parent")
-    choice = F.struct(-F.col("level"), "n_chars", "parent").alias("choice")
+    own = passages.where("level = 0")
+    originals = own.groupBy(same).agg(F.min("key").alias("parent"))
+    short = own.where(F.col("length") < min_passage_chars)
+    holders = short.select(*same, F.col("key").alias("rival")).distinct()
+    rank = F.row_number().over(Window.partitionBy(same).orderBy("rival"))
+    rivals = holders.withColumn("rank", rank).where("rank = 2").drop("rank")
+    links = passages.where("level > 0").join(originals, same).join(rivals, same, "left")
+    links = links.where("parent < key AND (rival IS NULL OR key <= rival)")
+    quoted = links.groupBy("key", "parent")
+    choice = F.struct("n_chars", "parent").alias("choice")
     return quoted.agg(F.sum("length").alias("n_chars")).select("key", choice)
 
 
