@@ -14,7 +14,7 @@ from pedalcast.jobs.evaluate import evaluate_models
 from pedalcast.jobs.explore import exploration_report
 from pedalcast.jobs.train import split_and_save, train_and_tune, tune_per_group
 from pedalcast.jobs.workflow import Workflow
-from pedalcast.models import tuning
+from pedalcast.models import fitting, tuning
 from pedalcast.models.boosting import TreeLearner
 from pedalcast.models.glm import GlmLearner
 from pedalcast.models.settings import GlmSettings, TreeSettings
@@ -72,6 +72,22 @@ def test_training_saves_what_it_returns_and_a_group_is_tuned_as_if_alone(
             assert grouped[system, model][4:] == (None,) * 4
 
 
+def test_the_winner_of_a_replicated_search_is_not_refitted_in_one_task(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    folds_on_cluster, on_cluster = [], fitting._Routes._on_cluster
+
+    def watched(routes, *arguments):
+        folds_on_cluster.append(routes.n_folds)
+        return on_cluster(routes, *arguments)
+
+    monkeypatch.setattr(fitting._Routes, "_on_cluster", watched)
+    catalog.history(spark, awkward_dir).where("system_id = 2").write.parquet(str(tmp_path / "in"))
+    search = TreeLearner((TreeSettings(0.01, 3, 4),), replicate_rows=10_000)
+    train_and_tune(spark, tmp_path / "in", tmp_path, searches={"trees": search})
+    assert folds_on_cluster == [1]
+
+
 def test_evaluation_writes_what_it_returns_and_its_models_score_again(spark, awkward_dir, tmp_path):
     source = catalog.location(awkward_dir, "hourly_demand")
     write_settings(spark, tmp_path, "glm", GlmSettings(0.05, 0.5))
