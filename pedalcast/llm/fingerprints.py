@@ -27,11 +27,13 @@ _SAMPLES_PER_RANGE = 20
 @dataclass(frozen=True)
 class Syncmers:
     """Anchors of ``k`` symbols, chosen by their inner runs of ``s``. Symbols are the matches of
-    ``symbol``, and about ``2 / (k - s + 1)`` of their positions start an anchor."""
+    ``symbol``, and about ``2 / (k - s + 1)`` of their positions start an anchor. A short text has
+    few of them or none, so its fingerprint is filled up with ``finer`` ones."""
 
     k: int = 8
     s: int = 2
     symbol: str = WORDS
+    finer: "Syncmers | None" = None
 
     def __post_init__(self) -> None:
         if not 0 < self.s < self.k:
@@ -42,8 +44,11 @@ class Syncmers:
 
         A text too short to have one is an anchor as a whole. A missing text is the empty one.
         """
+        return bind(self._symbols(text), self._anchors_among)
+
+    def _symbols(self, text: Column) -> Column:
         symbols = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.symbol), 0)
-        return bind(F.transform(symbols, lambda symbol: F.xxhash64(symbol)), self._anchors_among)
+        return F.transform(symbols, lambda symbol: F.xxhash64(symbol))
 
     def _anchors_among(self, symbols: Column) -> Column:
         def run_hash(start: Column, length: int) -> Column:
@@ -69,8 +74,25 @@ class Syncmers:
         return F.filter(indices(F.size(inner) - last), is_closed)
 
     def fingerprint(self, text: Column) -> Column:
-        """The distinct hashes of a text's anchors, in the order in which they first occur."""
-        return F.array_distinct(F.transform(self.anchors(text), lambda anchor: anchor["hash"]))
+        """The distinct hashes of a text's anchors, in the order in which they first occur.
+
+        The whole ``finer`` fingerprint follows while half the text is not sure to hold an anchor.
+        Beyond that length it fades out by hash, so texts of nearly equal length stay comparable.
+        """
+        span = 2 * self.k - self.s - 1
+
+        def hashes(symbols: Column) -> Column:
+            own = F.transform(self._anchors_among(symbols), lambda anchor: anchor["hash"])
+            if self.finer is None:
+                return own
+            excess = F.size(symbols) - 2 * span
+            finer = F.filter(self.finer.fingerprint(text), lambda one: F.pmod(one, span) >= excess)
+            return F.concat(own, F.when(excess < span, finer).otherwise(F.array()))
+
+        return F.array_distinct(bind(self._symbols(text), hashes))
+
+
+WORDS_THEN_CHARACTERS = Syncmers(finer=Syncmers(16, 4, CHARACTERS, Syncmers(3, 2, CHARACTERS)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -108,7 +130,7 @@ def locate_passages(
     )
 
 
-def edit_sensitivity(documents: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
+def edit_sensitivity(documents: DataFrame, syncmers: Syncmers = WORDS_THEN_CHARACTERS) -> DataFrame:
     """How well fingerprints tell an edited text from another one, to choose thresholds by.
 
     Each text's last quarter is replaced by the start of the next text by id; the first follows

@@ -1,3 +1,4 @@
+import functools
 import hashlib
 import struct
 
@@ -35,8 +36,17 @@ def brute_force(symbols, k=8, s=2):
     return anchors or [(0, chained_hash(hashes))]
 
 
+@functools.cache
+def fingerprint(text):
+    hashes = set()
+    for symbols, k, s, span in [(text, 3, 2, 3), (text, 16, 4, 27), (text.split(), 8, 2, 13)]:
+        hashes = {value for value in hashes if value % span >= len(symbols) - 2 * span}
+        hashes |= {value for _, value in brute_force(symbols, k, s)}
+    return hashes
+
+
 def jaccard(*texts):
-    one, other = ({value for _, value in brute_force(text.split())} for text in texts)
+    one, other = map(fingerprint, texts)
     return len(one & other) / len(one | other)
 
 
@@ -96,6 +106,13 @@ def test_edits_and_likeness_equal_brute_force(spark, rows):
     assert unordered(found.collect()) == unordered(expected)
 
 
+def test_short_texts_are_nearer_to_their_edited_copies_than_to_others(spark):
+    texts = ["dock", "No bikes.", *[prose(n, n) for n in range(1, 45)]]
+    rows = edit_sensitivity(documents(spark, enumerate(texts))).collect()
+    assert len(rows) == len(texts)
+    assert [row["text"] for row in rows if row["near_edited"] <= row["near_next"]] == []
+
+
 def test_query_tells_edits_from_other_documents_without_python(spark, small_dir):
     result = queries.fingerprint_likeness(spark, small_dir)
     rows = sorted(result.collect())
