@@ -31,11 +31,18 @@ N_TREES = 60
 CONTEXT_CHARS = 48
 NEIGHBOURS = 3
 
-# A long run of the characters that keys are written in, or a shorter value that is assigned.
-_CANDIDATE = re.compile(
-    r"""[=:] ?["']([^\s"']{8,})["']|(?<![\w+/-])([\w+/-]{16,}={0,2})""", re.ASCII
-)
-_PLAIN_WORD = re.compile("[A-Za-z][a-z]{,23}")
+# Each is sought on its own, so that a wide match such as a URL does not hide a key inside it.
+_CANDIDATES = [
+    re.compile(pattern, re.ASCII)
+    for pattern in (
+        # A quoted value that is assigned, or a long run of the characters that keys are written in.
+        r"""[=:] ?["']([^\s"']{8,})["']|(?<![\w+/-])([\w+/-]{16,}={0,2})""",
+        # An unquoted value, up to the next space.
+        r"""[=:][ \t]*([^\s"']\S{7,})""",
+        # One of several unquoted values, as in a query or a connection string.
+        r"""[=:][ \t]*([^\s"'&;,=:]{8,})(?![^\s"'&;,])""",
+    )
+]
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+|[=:]")
 _CLASSES = "aA9."
 _SHORTEST_WORD, _LONGEST_WORD = 3, 20
@@ -86,7 +93,7 @@ def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
 
     ``path`` names the column that says where a document is from. A missing or empty text has no
     findings, texts of any length are read whole, and repeated rows repeat theirs. Missing ids and
-    paths stay missing, and other columns are ignored.
+    paths stay missing, and other columns are ignored. Findings may overlap.
     """
     ship_package(documents.sparkSession)
     fields = {"start": pa.int64(), **dict.fromkeys(["candidate", "before", "after"], pa.string())}
@@ -147,11 +154,10 @@ def train_scanner(
 
 
 def _candidates_in(text: str) -> Iterator[tuple[int, str, str, str]]:
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span(match.lastindex)
-        if match[1] or not _PLAIN_WORD.fullmatch(match[2]):
-            before = text[max(start - CONTEXT_CHARS, 0) : start]
-            yield start, text[start:end], before, text[end : end + CONTEXT_CHARS]
+    matches = (match for pattern in _CANDIDATES for match in pattern.finditer(text))
+    for start, end in sorted({match.span(match.lastindex) for match in matches}):
+        before = text[max(start - CONTEXT_CHARS, 0) : start]
+        yield start, text[start:end], before, text[end : end + CONTEXT_CHARS]
 
 
 def _features(findings: DataFrame, dictionary: frozenset[str]) -> Column:
