@@ -1,6 +1,7 @@
 """Boosted trees against one-leaf-at-a-time growth, on both the in-task and the cluster route."""
 
 import functools
+import pickle
 from pathlib import Path
 
 import numpy as np
@@ -189,6 +190,33 @@ def test_no_task_receives_the_whole_table(spark, awkward_dir, monkeypatch):
     assert sum(sizes) == samples.count() and max(sizes) < 0.6 * sum(sizes)
 
 
+def made_up_hours(spark, n_rows):
+    """Train rows whose inputs and counts are made up from hashes."""
+    ranges = dict.fromkeys([COUNT, *FeatureSpec().numeric], 500) | FeatureSpec().cyclical
+    values = [F.pmod(F.hash("id", F.lit(name)), n).alias(name) for name, n in ranges.items()]
+    return spark.range(n_rows).select("id", F.lit(TRAIN).alias(SAMPLE), *values)
+
+
+def test_a_pass_carries_few_bytes_per_row(spark, monkeypatch):
+    sizes, close = [], blocks.ClusterBlocks.close
+
+    def weigh_and_close(self):
+        sizes.append(self._blocks.map(lambda block: len(pickle.dumps(block))).sum())
+        close(self)
+
+    monkeypatch.setattr(blocks.ClusterBlocks, "close", weigh_and_close)
+    fit_model(made_up_hours(spark, 60_000), TreeSettings(0.3, 1, 3))
+    assert 0 < sum(sizes) < 22 * 60_000
+
+
+@pytest.mark.parametrize("factor", [0.1, 1_000], ids=["fractions", "large_counts"])
+def test_targets_that_fit_no_small_type_stay_exact(spark, factor):
+    rows = made_up_hours(spark, 200).withColumn(COUNT, F.col(COUNT) * factor)
+    y = rows.toPandas()[COUNT].to_numpy(float)
+    summary = fit_model(rows, TreeSettings(0.3, 1, 2)).summary
+    assert summary["fit_baseline"] == approx(deviance(y, np.full(len(y), y.mean())), rel=1e-11)
+
+
 @pytest.mark.parametrize("power", [1.0, 1.8])
 def test_saved_estimator_model_scores_as_it_did_in_training(spark, awkward_dir, tmp_path, power):
     samples = catalog.samples(spark, awkward_dir)
