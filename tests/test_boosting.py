@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -209,6 +210,25 @@ def test_a_pass_carries_few_bytes_per_row(spark, monkeypatch):
     assert 0 < sum(sizes) < 22 * 60_000
 
 
+def test_large_groups_keep_their_histograms_on_the_executors(spark, monkeypatch):
+    sizes, collect = [], RDD.collect
+
+    def weigh_and_collect(self):
+        collected = collect(self)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(RDD, "collect", weigh_and_collect)
+    folded = holdout_folds(made_up_hours(spark, 4_000)).withColumn("system_id", F.col("id") % 4)
+    learner = functools.partial(TreeLearner, (TreeSettings(0.3, 2, 7),), keep_models=True)
+    in_tasks, spread_out = (
+        keyed(fit_models(folded, learner(task_rows=limit), by="system_id"), "system_id")
+        for limit in (10_000, 100)
+    )
+    assert [spread_out[k]["model"] for k in range(4)] == [in_tasks[k]["model"] for k in range(4)]
+    assert 0 < max(sizes) < 5_000
+
+
 @pytest.mark.parametrize("factor", [0.1, 1_000], ids=["fractions", "large_counts"])
 def test_targets_that_fit_no_small_type_stay_exact(spark, factor):
     rows = made_up_hours(spark, 200).withColumn(COUNT, F.col(COUNT) * factor)
