@@ -34,7 +34,7 @@ from pedalcast.models.blocks import GROUP, OpenBlocks, Problem
 from pedalcast.models.learner import Learner
 from pedalcast.operators.skew import attach_summary
 from pedalcast.operators.splits import FOLD
-from pedalcast.runtime import cached, localise, materialise, ship_package, spread
+from pedalcast.runtime import localise, materialise, ship_package, spread, staged
 from pedalcast.schema import require_columns
 
 GROUPS_AT_ONCE = 64
@@ -70,7 +70,7 @@ def fit_models(
     require_columns(rows, [FOLD, by] if by else [FOLD])
     design = learner.design(rows)
     group = F.col(by) if by else F.lit(0)
-    with cached(rows.select(group.alias(GROUP), FOLD, *design.columns())) as inputs:
+    with staged(rows.select(group.alias(GROUP), FOLD, *design.columns())) as inputs:
         statistics = learn_statistics(inputs, design, n_folds, [GROUP])
         orders = _fold_sizes(inputs, n_folds, by).join(statistics, [GROUP, FOLD], "left")
         if choices is None:

@@ -29,6 +29,7 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARALLEL_JOBS = 6
 COLUMNS_PER_GENERATOR = 10
+ROW_GROUP_BYTES = 2 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -108,6 +109,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` as Parquet in the shared folder for the length of the block.
+
+    A cache holds every number at full width, in partitions as large as they came. These files
+    are encoded, and are read by column in splits of bounded size.
+    """
+    spark = frame.sparkSession
+    path = run_folder(spark, "staged")
+    try:
+        frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        files.discard_scratch(spark, path)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset, for the length of the block."""

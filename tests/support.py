@@ -1,5 +1,6 @@
 """Helpers for comparing results."""
 
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -42,3 +43,17 @@ def keyed(frame, *keys):
     found = {tuple(row[k] for k in keys) if len(keys) > 1 else row[keys[0]]: row for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def stages_of(spark, action):
+    """Spark's records of the stages that ``action`` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    return [core.statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
