@@ -15,6 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from pedalcast.functions.arrays import pick
+
 TREES_PER_TABLE = 128
 
 
@@ -55,7 +57,7 @@ class LeafMasks:
     def masks(self, values: np.ndarray) -> dict[int, np.ndarray]:
         """Per feature that the trees use: the leaves that each row can still reach."""
         return {
-            feature: table.take(thresholds.searchsorted(values[:, feature]), axis=0)
+            feature: pick(table, thresholds.searchsorted(values[:, feature]))
             for feature, (thresholds, table) in self.tables.items()
         }
 
@@ -67,13 +69,33 @@ class LeafMasks:
         self, reached: np.ndarray, words: np.ndarray | slice = slice(None)
     ) -> np.ndarray:
         """The value of the one leaf left in each word, or 0 if none is."""
-        return self.values.take(self.first_value[words] + np.bitwise_count(reached - 1))
+        return pick(self.values.ravel(), self.first_value[words] + np.bitwise_count(reached - 1))
 
     def tree_values(self, values: np.ndarray) -> np.ndarray:
         """Each row's leaf value in each tree."""
         by_word = self.word_values(self.combine(self.masks(values).values(), len(values)))
         return sum(by_word[:, k :: self.words_per_tree] for k in range(self.words_per_tree))
 
+    def swapped_scores(
+        self, own: np.ndarray, donated: np.ndarray, swaps: Sequence[Sequence[int]]
+    ) -> np.ndarray:
+        """Per swap, each row's sum over these trees. A swap leaves most rows in the same leaf of
+        most trees, so only the leaves that change are looked up."""
+        own_masks, donated_masks = self.masks(own), self.masks(donated)
+        reached = self.combine(own_masks.values(), len(own))
+        values = self.word_values(reached)
+        scores = np.tile(values.sum(axis=1), (len(swaps), 1))
+        used = {place: own_masks.keys() & swap for place, swap in enumerate(swaps)}
+        used = [(place, swap) for place, swap in used.items() if swap]
+        for place, swap, rest in _all_but(used, own_masks, self.all_leaves):
+            after = functools.reduce(operator.and_, [donated_masks[k] for k in swap], rest).ravel()
+            changed = np.flatnonzero(after != reached.ravel())
+            rows = changed // self.n_words
+            steps = self.word_values(pick(after, changed), changed - rows * self.n_words)
+            steps -= pick(values.ravel(), changed)
+            scores[place] += np.bincount(rows, steps, len(own))
+        return scores
+
     def _table(self, splits: list[tuple[int, Split, int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """A row per gap between thresholds, and a last one for NaN, which sorts past infinity."""
         thresholds = np.unique([*[split.threshold for _, split, _, _ in splits], np.inf])
@@ -112,13 +134,8 @@ class TreeScorer:
         self, own: np.ndarray, donated: np.ndarray, swaps: Sequence[Sequence[int]]
     ) -> np.ndarray:
         """Each row's score for each swap, a set of features that take their donated values."""
-        scores = np.zeros((len(own), len(swaps)))
-        for part in self.parts:
-            own_masks, donated_masks = part.masks(own), part.masks(donated)
-            for place, swap in enumerate(swaps):
-                masks = [(donated_masks if k in swap else own_masks)[k] for k in own_masks]
-                scores[:, place] += part.word_values(part.combine(masks, len(own))).sum(axis=1)
-        return scores
+        sums = (part.swapped_scores(own, donated, swaps).T for part in self.parts)
+        return sum(sums, np.zeros((len(own), len(swaps))))
 
     def scores_along(
         self, values: np.ndarray, curves: Sequence[tuple[Sequence[int], np.ndarray]]
@@ -135,21 +152,27 @@ class TreeScorer:
                 rest = part.combine([own[k] for k in own if k not in overridden], len(values))
                 at_points = [mask for k, mask in part.masks(points).items() if k in overridden]
                 at_points = part.combine(at_points, len(points))
-                step[0] += part.word_values(rest & at_points[0]).sum(axis=1)
-                for point, words in _changes(at_points):
-                    before, after = (
-                        part.word_values(rest[:, words] & at_points[k, words], words)
-                        for k in (point - 1, point)
-                    )
-                    step[point] += (after - before).sum(axis=1)
+                for leaves, open_leaves, masks in zip(part.values, rest.T.copy(), at_points.T):
+                    before = 0.0
+                    for point in [0, *np.flatnonzero(masks[1:] != masks[:-1]) + 1]:
+                        after = pick(leaves, np.bitwise_count((open_leaves & masks[point]) - 1))
+                        step[point] += after - before
+                        before = after
         return [step.cumsum(axis=0) for step in steps]
 
 
-def _changes(masks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    for point in range(1, len(masks)):
-        words = np.flatnonzero(masks[point] != masks[point - 1])
-        if words.size:
-            yield point, words
+def _all_but(
+    swaps: Sequence[tuple[int, set[int]]], masks: Mapping[int, np.ndarray], rest: np.ndarray
+) -> Iterator[tuple[int, set[int], np.ndarray]]:
+    """Each numbered swap with the AND of ``rest`` and the masks of all features outside it.
+    Halving the swaps lets them share most of that work."""
+    inside = {feature: masks[feature] for _, swap in swaps for feature in swap}
+    rest = functools.reduce(operator.and_, [masks[k] for k in masks if k not in inside], rest)
+    if half := len(swaps) // 2:
+        yield from _all_but(swaps[:half], inside, rest)
+        yield from _all_but(swaps[half:], inside, rest)
+    elif swaps:
+        yield *swaps[0], rest
 
 
 def _layout(tree: Tree) -> tuple[list[float], list[tuple[Split, int, int]]]:

@@ -28,6 +28,8 @@ from pedalcast.schema import COUNT
 MAX_NODES = 1_000_000
 
 _ROWS_PER_LOOKUP = 2_048
+# Swaps keep the masks of two rows for every feature at hand.
+_ROWS_PER_SWAP = 512
 _POINT = ["feature", "point_no"]
 
 
@@ -60,6 +62,7 @@ class TreeModel(DemandModel):
                 lambda *both: scorer.value.swapped_scores(*both, swaps),
                 to_matrix(own),
                 to_matrix(donated),
+                size=_ROWS_PER_SWAP,
             )
             return to_lists(np.exp(scores))
 
@@ -166,7 +169,9 @@ class TreeModel(DemandModel):
         return F.array(*values).cast("array<double>")
 
 
-def _in_slices(compute: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+def _in_slices(
+    compute: Callable[..., np.ndarray], *arrays: np.ndarray, size: int = _ROWS_PER_LOOKUP
+) -> np.ndarray:
     """Apply ``compute`` to slices that stay in the processor's cache, and join the results."""
-    starts = range(0, max(len(arrays[0]), 1), _ROWS_PER_LOOKUP)
-    return np.concatenate([compute(*[a[k : k + _ROWS_PER_LOOKUP] for a in arrays]) for k in starts])
+    starts = range(0, max(len(arrays[0]), 1), size)
+    return np.concatenate([compute(*[a[k : k + size] for a in arrays]) for k in starts])

@@ -10,8 +10,8 @@ from pedalcast.models import explain
 from pedalcast.models.base import DemandModel
 from pedalcast.operators.splits import sample_rows
 from pedalcast.plans import catalog
-from pedalcast.runtime import run_folder
-from pedalcast.schema import VALIDATION, numeric_columns
+from pedalcast.runtime import materialise, run_folder
+from pedalcast.schema import VALIDATION, numeric_columns, row_identity
 
 
 def glm_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,9 @@ def holiday_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_features_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trees' five most important inputs, and the response to each."""
     model, samples = catalog.stored_trees(spark, data_dir), catalog.samples(spark, data_dir)
-    rows = sample_rows(samples, VALIDATION)
+    held_out = sample_rows(samples, VALIDATION)
+    needed = dict.fromkeys([*row_identity(held_out), *FeatureSpec().model_frame(held_out).columns])
+    rows = materialise(held_out.select(*needed))
     importances = explain.permutation_importance({"trees": model}, rows)
     return explain.top_dependence(model, rows, importances, levels_from=samples).drop("n")
 

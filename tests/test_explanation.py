@@ -8,6 +8,7 @@ from pytest import approx
 
 from pedalcast.models import explain
 from pedalcast.models.estimators import TweedieGLM
+from pedalcast.models.leaf_masks import LeafMasks, Split, TreeScorer
 from pedalcast.plans import catalog, explanation
 from tests import brute_force
 from tests.brute_force import counts, deviance
@@ -112,3 +113,23 @@ def test_curves_need_a_model_input_with_values(spark, awkward_dir, model):
     for system, features in ((2, ["solar_radiation"]), (0, ["hour", "holiday"])):
         of_system = rows.where(F.col("system_id") == system)
         assert not explain.partial_dependence(model, of_system, features).collect()
+
+
+def test_swaps_look_up_only_the_leaves_that_change(monkeypatch):
+    trees = [
+        {1: Split(k, 0.5, True), 2: Split(k + 1, 0.3, False), 3: 1.0 + k, 4: -2.0, 5: 0.1 * k}
+        for k in range(6)
+    ]
+    own, donated = np.random.default_rng(0).choice([0.2, 0.4, 0.6, np.nan], (2, 200, 8))
+    scorer, swaps = TreeScorer(trees), [[], [7], [0], [1, 2], [2], [3], [4], [5, 6]]
+    expected = [scorer.scores(np.where(np.isin(range(8), swap), donated, own)) for swap in swaps]
+    lookups, word_values = [], LeafMasks.word_values
+
+    def count_and_look_up(self, reached, *words):
+        lookups.append(reached.size)
+        return word_values(self, reached, *words)
+
+    monkeypatch.setattr(LeafMasks, "word_values", count_and_look_up)
+    scores = scorer.swapped_scores(own, donated, swaps).T
+    assert scores == approx(np.array(expected), rel=1e-12) and (scores[0] == scores[1]).all()
+    assert sum(lookups) < 3 * len(own) * len(trees)
