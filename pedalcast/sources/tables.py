@@ -14,6 +14,7 @@ from pedalcast.sources import files
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 _NANOS_PER_DAY = 86_400 * 10**9
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -45,9 +46,14 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: str | None
 
 
 def save_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``frame`` as Parquet in place of an earlier version, and return it read back."""
+    """Write ``frame`` as Parquet in place of an earlier version, and return it read back.
+
+    A task keeps a file open for each of a few partition values, instead of sorting all its rows
+    by them. It only falls back to that sort if it meets more.
+    """
     require_replaceable(frame.sparkSession, path, partition_by)
-    frame.write.parquet(str(path), mode="overwrite", partitionBy=partition_by)
+    with session_settings(frame.sparkSession, _OPEN_FILES if partition_by else {}):
+        frame.write.parquet(str(path), mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
