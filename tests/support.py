@@ -56,4 +56,6 @@ def stages_of(spark, action):
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    return [core.statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    planned = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    ran = [stage.stageId for stage in planned if stage and stage.numCompletedTasks]
+    return [core.statusStore().lastStageAttempt(stage) for stage in ran]
