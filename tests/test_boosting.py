@@ -14,7 +14,7 @@ from pedalcast.errors import FitError
 from pedalcast.features.encoding import Encoding
 from pedalcast.features.spec import FeatureSpec
 from pedalcast.features.statistics import holdout_folds
-from pedalcast.models import blocks
+from pedalcast.models import blocks, growth, histograms
 from pedalcast.models.boosting import TreeLearner
 from pedalcast.models.estimators import TweedieBoosting, fit_model
 from pedalcast.models.fitting import fit_holdout, fit_models
@@ -210,6 +210,35 @@ def test_a_pass_carries_few_bytes_per_row(spark, monkeypatch):
     assert 0 < sum(sizes) < 22 * 60_000
 
 
+@pytest.mark.parametrize("guesses_well", [True, False])
+def test_a_foreseen_first_split_saves_its_pass_and_changes_no_tree(
+    spark, awkward_dir, monkeypatch, guesses_well
+):
+    samples, settings = catalog.samples(spark, awkward_dir), TreeSettings(0.05, 6, 3)
+    in_task = fit_model(samples, settings, replicate_rows=10_000)
+    passes, total = [], blocks.ClusterBlocks.total
+
+    def note_and_total(self, measure, *arguments):
+        passes.append(measure)
+        return total(self, measure, *arguments)
+
+    monkeypatch.setattr(blocks.ClusterBlocks, "total", note_and_total)
+    if not guesses_well:
+        monkeypatch.setattr(growth.Grove, "likely_root_cut", lambda *_: 0)
+    assert fit_model(samples, settings).model.trees == in_task.model.trees
+    # The first tree has no guess to go by, and on these rows one of the five guesses misses.
+    assert passes.count(histograms.BinnedRows.moved_histograms) == (2 if guesses_well else 6)
+
+
+def test_blocks_of_many_parts_give_the_same_trees_on_both_routes(spark):
+    sample = F.when(F.col("id") % 5 == 0, VALIDATION).otherwise(TRAIN)
+    rows, settings = made_up_hours(spark, 60_000).withColumn(SAMPLE, sample), TreeSettings(0.3, 3)
+    in_task = fit_model(rows, settings, replicate_rows=60_000)
+    on_cluster = fit_model(rows, settings)
+    assert on_cluster.model.trees == in_task.model.trees
+    assert on_cluster.summary["held_deviance"] == approx(in_task.summary["held_deviance"])
+
+
 def test_large_groups_keep_their_histograms_on_the_executors(spark, monkeypatch):
     sizes, collect = [], RDD.collect
 
