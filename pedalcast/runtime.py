@@ -30,6 +30,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARALLEL_JOBS = 6
 COLUMNS_PER_GENERATOR = 10
 ROW_GROUP_BYTES = 2 * 2**20
+ROWS_PER_STAGED_FILE = 1_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -114,17 +115,31 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` as Parquet in the shared folder for the length of the block.
 
     A cache holds every number at full width, in partitions as large as they came. These files
-    are encoded, and are read by column in splits of bounded size.
+    are encoded, and are read by column in splits of up to about ``ROWS_PER_STAGED_FILE`` rows.
     """
     spark = frame.sparkSession
     path = run_folder(spark, "staged")
     try:
-        frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
-        yield spark.read.schema(frame.schema).parquet(path)
+        writer = frame.write.option("maxRecordsPerFile", ROWS_PER_STAGED_FILE)
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+        yield _in_bounded_splits(spark, path, frame.schema)
     finally:
         files.discard_scratch(spark, path)
 
 
+def _in_bounded_splits(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Spark sizes splits by their encoded bytes, which may unfold into tens of millions of rows.
+    But it deals every scan over all cores, so each scan is given about one full file per core."""
+    reader = spark.read.schema(schema)
+    whole, cores = reader.parquet(folder), spark.sparkContext.defaultParallelism
+    if (n_rows := whole.count()) <= cores * ROWS_PER_STAGED_FILE:
+        return whole
+    paths = [f"{folder}/{n}" for n in files.children(spark, folder) if n.endswith(".parquet")]
+    per_scan = cores * max(len(paths) * ROWS_PER_STAGED_FILE // n_rows, 1)
+    scans = [reader.parquet(*some) for some in itertools.batched(paths, per_scan)]
+    return functools.reduce(DataFrame.union, scans)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset, for the length of the block."""
