@@ -109,6 +109,24 @@ def test_evaluation_writes_what_it_returns_and_its_models_score_again(spark, awk
     assert pd.read_parquet(tmp_path / "partial_dependence_trees")["feature"].nunique() == 5
 
 
+def test_evaluation_carries_only_train_rows_through_its_fits(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    carried, on_cluster = [], fitting._Routes._on_cluster
+
+    def watched(routes, orders, rows):
+        carried.append(rows.count())
+        return on_cluster(routes, orders, rows)
+
+    monkeypatch.setattr(fitting._Routes, "_on_cluster", watched)
+    write_settings(spark, tmp_path, "glm", GlmSettings(0.05, 0.5))
+    write_settings(spark, tmp_path, "trees", TreeSettings(0.3, 2, 3))
+    report = evaluate_models(spark, tmp_path, source=catalog.location(awkward_dir, "hourly_demand"))
+    sizes = tuple(map(len, brute_force.samples(awkward_dir)))
+    assert report.select("n_train", "n_validation").collect() == [sizes] * 2
+    assert carried == [sizes[0]] * 2
+
+
 def test_evaluation_refuses_a_half_written_split(spark, awkward_dir, tmp_path):
     write_settings(spark, tmp_path, "glm", GlmSettings())
     write_settings(spark, tmp_path, "trees", TreeSettings())
