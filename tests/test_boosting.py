@@ -1,20 +1,22 @@
 """Boosted trees against one-leaf-at-a-time growth, on both the in-task and the cluster route."""
 
 import functools
+import json
 import pickle
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 from pytest import approx
 
 from pedalcast.errors import FitError
-from pedalcast.features.encoding import Encoding
-from pedalcast.features.spec import FeatureSpec
+from pedalcast.features.encoding import Encoding, Term
+from pedalcast.features.spec import Feature, FeatureSpec
 from pedalcast.features.statistics import holdout_folds
-from pedalcast.models import blocks, growth, histograms
+from pedalcast.models import blocks, boosting, growth, histograms
 from pedalcast.models.boosting import TreeLearner
 from pedalcast.models.estimators import TweedieBoosting, fit_model
 from pedalcast.models.fitting import fit_holdout, fit_models
@@ -239,6 +241,47 @@ def test_blocks_of_many_parts_give_the_same_trees_on_both_routes(spark):
     assert on_cluster.summary["held_deviance"] == approx(in_task.summary["held_deviance"])
 
 
+def made_up_block(n_rows, n_candidates):
+    """A block of made-up rows with two inputs, and the problem that holds a fifth of it out."""
+    rng = np.random.default_rng(0)
+    a, b = rng.random((2, n_rows))
+    y, fold = rng.poisson(5 + 50 * a * b) * 1.0, np.arange(n_rows) % 5
+    cuts = tuple(k / 250 for k in range(1, 250))
+    terms = tuple(Term(Feature(name), 0.5, cuts=cuts) for name in "ab")
+    encoding = Encoding(terms, "y", np.count_nonzero(fold), y[fold > 0].mean())
+    problem = blocks.Problem(0, 0, tuple(range(1, n_candidates + 1)), encoding)
+    return pa.table({"a": a, "b": b, "y": y, "fold": fold}), problem
+
+
+def test_a_pass_compares_its_rows_once_with_a_cut_that_many_runs_use(monkeypatch):
+    table, problem = made_up_block(1_003, 1)
+    block = histograms.BinnedRows(table, [problem], [0] * 6, 1.5)
+    expected = np.tile(block.side_histograms(99), (1, 3, 1))
+    compared, goes_right = [], block._goes_right
+
+    def note_and_compare(bins, cut):
+        compared.append(cut)
+        return goes_right(bins, cut)
+
+    monkeypatch.setattr(block, "_goes_right", note_and_compare)
+    runs = np.arange(6)
+    moves = histograms.Moves(runs, runs, np.full(6, 99), runs % 2 == 0)
+    assert np.array_equal(block.moved_histograms([moves]), expected)
+    assert compared == [99]
+
+
+def test_retraced_moves_give_the_same_trees_from_one_leaf_to_a_thousand(monkeypatch):
+    table, problem = made_up_block(50_003, 3)
+    learner = TreeLearner(tuple(TreeSettings(0.3, 2, n) for n in (1, 1_000, 5)), keep_models=True)
+
+    def models():
+        return [fit["model"] for fit in learner.fit([problem], blocks.OpenBlocks(table))]
+
+    expected = models()
+    monkeypatch.setattr(boosting, "ResidentRows", histograms.BinnedRows)
+    assert list(map(json.loads, models())) == list(map(json.loads, expected))
+
+
 def test_large_groups_keep_their_histograms_on_the_executors(spark, monkeypatch):
     sizes, collect = [], RDD.collect
 
