@@ -242,6 +242,41 @@ def test_blocks_of_many_parts_give_the_same_trees_on_both_routes(spark):
     assert on_cluster.summary["held_deviance"] == approx(in_task.summary["held_deviance"])
 
 
+def test_a_task_of_a_search_sends_histograms_for_only_some_of_the_folds(spark, monkeypatch):
+    sent, partial_sums = [], blocks.ClusterBlocks._partial_sums
+
+    def count_and_sum(self, measure, asked):
+        partials = partial_sums(self, measure, asked)
+        if measure is histograms.BinnedRows.root_histograms:
+            sent.append(partials.values().map(lambda roots: roots.shape[1]).glom().collect())
+        return partials
+
+    monkeypatch.setattr(blocks.ClusterBlocks, "_partial_sums", count_and_sum)
+    folded = made_up_hours(spark, 12_000).withColumn("fold", (F.col("id") % 5).cast("int"))
+    candidates = TreeSettings(0.3, 2, 4), TreeSettings(0.5, 2, 9)
+    learner = functools.partial(TreeLearner, candidates, keep_models=True, keep_progress=False)
+    in_tasks, on_cluster = (
+        fit_models(folded, learner(replicate_rows=limit), n_folds=5).drop("progress")
+        for limit in (12_000, 0)
+    )
+    assert_same_rows(on_cluster, in_tasks)
+    # Three tasks share five folds, of which two straddle a border. Each fold has two runs.
+    assert sent == [[[2, 2], [2, 2, 2], [2, 2]]] * 2
+
+
+@pytest.mark.parametrize("n_candidates", [1, 2])
+def test_folds_of_large_groups_get_the_same_trees_as_inside_tasks(spark, n_candidates):
+    keys = {"fold": (F.col("id") % 3).cast("int"), "system_id": F.col("id") % 2}
+    folded = made_up_hours(spark, 2_000).withColumns(keys)
+    candidates = (TreeSettings(0.3, 2, 4), TreeSettings(0.5, 1, 6))[:n_candidates]
+    learner = functools.partial(TreeLearner, candidates, keep_models=True, keep_progress=False)
+    in_tasks, on_cluster = (
+        fit_models(folded, learner(task_rows=limit), n_folds=3, by="system_id").drop("progress")
+        for limit in (10_000, 100)
+    )
+    assert_same_rows(on_cluster, in_tasks)
+
+
 def made_up_block(n_rows, n_candidates):
     """A block of made-up rows with two inputs, and the problem that holds a fifth of it out."""
     rng = np.random.default_rng(0)
