@@ -2,8 +2,11 @@
 
 import functools
 import json
+import os
 import pickle
+import socket
 import tracemalloc
+from contextlib import closing
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +31,7 @@ from pedalcast.models.tuning import cross_validate
 from pedalcast.operators.metrics import regression_metrics
 from pedalcast.operators.splits import assign_folds
 from pedalcast.plans import catalog, training
-from pedalcast.runtime import shared_folder
+from pedalcast.runtime import shared_folder, ship_package
 from pedalcast.schema import COUNT, SAMPLE, TRAIN, VALIDATION
 from tests import brute_force
 from tests.brute_force import boost, counts, deviance
@@ -277,6 +280,23 @@ def test_folds_of_large_groups_get_the_same_trees_as_inside_tasks(spark, n_candi
     assert_same_rows(on_cluster, in_tasks)
 
 
+def test_a_task_sends_its_sums_without_waiting_for_acknowledgements(spark):
+    def connections(block, question):
+        """How many of the worker's TCP connections delay short answers, and how many do not."""
+        found = np.zeros(2)
+        for number in [int(path.name) for path in Path("/dev/fd").iterdir() if path.is_socket()]:
+            with socket.socket(fileno=os.dup(number)) as one:
+                if one.family != socket.AF_UNIX:
+                    found[int(one.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY) > 0)] += 1
+        return found
+
+    ship_package(spark)
+    rows = spark.range(2, numPartitions=2).select(F.lit(0).alias(blocks.GROUP))
+    with closing(blocks.ClusterBlocks(rows, {0: len})) as packed:
+        delaying, prompt = packed.total(connections, {0: None}, 2)[0]
+    assert delaying == 0 and prompt >= 2
+
+
 def made_up_block(n_rows, n_candidates):
     """A block of made-up rows with two inputs, and the problem that holds a fifth of it out."""
     rng = np.random.default_rng(0)
